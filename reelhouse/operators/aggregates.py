@@ -33,4 +33,5 @@ def weighted_mean(value: str, weight: str):
     w = F.col(weight).cast("decimal(20,0)")
     num = F.sum(F.when(v.isNotNull() & w.isNotNull(), v * w))
     den = F.sum(F.when(v.isNotNull() & w.isNotNull(), w))
-    return F.when(den != 0, (num / den).cast("double"))
+    # The sums are exact decimals; only the final ratio is a double.
+    return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -89,10 +89,18 @@ def dim_role(title_principals_silver: DataFrame, name_profession_silver: DataFra
 def dim_person(name_profession_silver: DataFrame, person_knownfor_title_silver: DataFrame) -> DataFrame:
     """People with a profession: greatest name, sorted profession and known-for lists."""
     item = trim_spaces("profession")
-    with_prof = name_profession_silver.where(item.isNotNull() & (item != ""))
-    people = with_prof.groupBy("person_id").agg(
-        F.max("primary_name").alias("person_name"),
-        F.concat_ws(",", F.array_sort(F.collect_set(item))).alias("profession"),
+    present = item.isNotNull() & (item != "")
+    # The name is the greatest over all of the person's rows; only people
+    # with at least one non-blank profession are kept.
+    people = (
+        name_profession_silver.groupBy("person_id")
+        .agg(
+            F.max("primary_name").alias("person_name"),
+            F.concat_ws(",", F.array_sort(F.collect_set(F.when(present, item)))).alias("profession"),
+            F.max(present.cast("int")).alias("__has_profession"),
+        )
+        .where(F.col("__has_profession") == 1)
+        .drop("__has_profession")
     )
     known = (
         person_knownfor_title_silver.where(F.col("known_for_title").isNotNull())
