@@ -2,7 +2,8 @@
 
 CSV text must round-trip: NULL is written as an unquoted empty field and the
 empty string as ``""``; quotes are escaped by doubling them; leading and
-trailing spaces are kept (Spark's writer trims them by default).
+trailing spaces are kept (Spark's writer trims them by default). The reader
+maps only an unquoted empty field to NULL, so ``""`` comes back as ``''``.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ CSV_WRITE_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\r\n",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Never produced by the writer: an unquoted empty field is the only NULL.
+_UNQUOTED_EMPTY = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": _UNQUOTED_EMPTY,
+    "emptyValue": "",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -61,7 +66,7 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def write_clean_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write comma CSV with a header, CRLF line ends and minimal quoting."""
+    """Write comma CSV with a header and quotes only where needed."""
     out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
