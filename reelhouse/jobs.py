@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import profiling
-from reelhouse.operators.quality import split_duplicates
+from reelhouse.operators.quality import count_copies, split_counted
 from reelhouse.plans import analytics, audits, gold, prep
 from reelhouse.plans.refresh import export_extracts as _export_extracts
 from reelhouse.plans.refresh import warehouse_refresh as _warehouse_refresh
@@ -40,7 +40,7 @@ def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
 
 
 def _written(spark: SparkSession, label: str, df: DataFrame, layer: str) -> DataFrame:
-    return materialize(df, f"{new_run_dir(spark, label)}/{label}", layer)
+    return materialize(df, f"{new_run_dir(spark, label)}/{layer}/{label}")
 
 
 # -- prep -------------------------------------------------------------------
@@ -105,10 +105,7 @@ bronze_title_principals = _bronze("title_principals")
 def _table(name: str, doc: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
         wh = Warehouse(spark, raw_dir)
-        df = wh.table(name)
-        if name in ("dim_year",) or name.endswith("_silver"):
-            df = _written(spark, name, df, "silver" if name.endswith("_silver") else "gold")
-        return df
+        return _written(spark, name, wh.table(name), "silver" if name.endswith("_silver") else "gold")
 
     job.__name__ = name
     job.__doc__ = doc
@@ -317,17 +314,22 @@ def person_professions_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows, distinct rows and surplus rows per feed and file; writes both splits per feed."""
+    """Rows, distinct rows and surplus rows per feed and file; writes both splits per feed.
+
+    Each feed's rows are counted per distinct row once and stored; the
+    report, the unique rows and the surplus copies all derive from that.
+    """
     wh = _wh(spark, raw_dir)
     out_dir = new_run_dir(spark, "duplicate_lines")
     reports = None
     for table in FEED_TABLES:
         feed = table.removesuffix("_raw")
         raw = wh.raw(feed)
-        unique, surplus = split_duplicates(raw)
+        counted = materialize(count_copies(raw, raw.columns, "__copies"), f"{out_dir}/{feed}_counted")
+        unique, surplus = split_counted(counted, "__copies")
         unique.write.mode("overwrite").parquet(f"{out_dir}/{feed}_unique")
         surplus.write.mode("overwrite").parquet(f"{out_dir}/{feed}_surplus")
-        report = audits.duplicate_lines(raw, table)
+        report = audits.duplicate_lines_from_counts(counted, table, "__copies")
         reports = report if reports is None else reports.unionByName(report)
     return materialize(reports, f"{out_dir}/report")
 

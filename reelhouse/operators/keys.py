@@ -8,8 +8,9 @@ while keeping the work spread out:
    keys before the shuffle);
 2. range-partition them on the key order and sort within each partition;
 3. record each row's partition id and position inside its partition, and
-   checkpoint the result - range bounds are sampled, so a recomputation
-   could draw different partitions and the numbering must not change;
+   write the result as a table in the shared folder - range bounds are
+   sampled, so a recomputation could draw different partitions and the
+   numbering must not change; the stored table also cuts the lineage;
 4. add the number of tuples in all earlier partitions (a table with one row
    per partition, so broadcasting it is bounded by the partition count);
 5. join the key back to the input rows with NULL-safe equality.
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.sources.workspace import shared_dir
+from reelhouse.sources.workspace import new_run_dir
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
@@ -49,6 +50,13 @@ def _ranked(keys: DataFrame, order_cols: Sequence[str], num_partitions: int | No
     )
 
 
+def _freeze(ranked: DataFrame) -> DataFrame:
+    """Store the numbered rows once and read them back."""
+    path = new_run_dir(ranked.sparkSession, "dense-key")
+    ranked.write.parquet(path)
+    return ranked.sparkSession.read.parquet(path)
+
+
 def _with_offsets(ranked: DataFrame, name: str) -> DataFrame:
     counts = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,28 +76,33 @@ def dense_key(
     name: str,
     distinct_input: bool = False,
     num_partitions: int | None = None,
+    not_null: bool = False,
 ) -> DataFrame:
     """Add ``name``: the dense rank of ``order_cols`` over the whole DataFrame.
 
     Set ``distinct_input`` when the rows are already unique on ``order_cols``;
-    the rows are then ranked directly and no join back is needed.
+    the rows are then ranked directly and no join back is needed. Set
+    ``not_null`` when no key column can be NULL, so the join back can use
+    plain equality.
     """
     order_cols = list(order_cols)
-    shared_dir(df.sparkSession)
     if distinct_input:
-        ranked = _ranked(df, order_cols, num_partitions).checkpoint(eager=True)
-        return _with_offsets(ranked, name)
-    keys = df.select(*order_cols).distinct()
-    ranked = _ranked(keys, order_cols, num_partitions).checkpoint(eager=True)
+        return _with_offsets(_freeze(_ranked(df, order_cols, num_partitions)), name)
+    # The rows are read twice (distinct keys, then the join back); storing
+    # them once keeps their upstream joins from running twice.
+    rows = _freeze(df)
+    keys = rows.select(*order_cols).distinct()
+    ranked = _freeze(_ranked(keys, order_cols, num_partitions))
     numbered = _with_offsets(ranked, name)
     renamed = numbered.select(
         *[F.col(c).alias(f"__k_{c}") for c in order_cols], F.col(name)
     )
     cond = None
     for c in order_cols:
-        term = df[c].eqNullSafe(renamed[f"__k_{c}"])
+        left, right = rows[c], renamed[f"__k_{c}"]
+        term = (left == right) if not_null else left.eqNullSafe(right)
         cond = term if cond is None else cond & term
-    joined = df.join(renamed, cond, "inner")
+    joined = rows.join(renamed, cond, "inner")
     return joined.drop(*[f"__k_{c}" for c in order_cols])
 
 

@@ -44,6 +44,14 @@ def expand_copies(counted: DataFrame, n_col: str, chunk: int = COPY_CHUNK) -> Da
     return out.drop("__chunk", "__size", "__i", n_col)
 
 
+def split_counted(counted: DataFrame, n_col: str) -> tuple[DataFrame, DataFrame]:
+    """Unique rows and surplus copies from the output of :func:`count_copies`."""
+    cols = [c for c in counted.columns if c != n_col]
+    unique = counted.select(*cols)
+    surplus = expand_copies(counted.withColumn(n_col, F.col(n_col) - 1), n_col)
+    return unique, surplus.select(*cols)
+
+
 def split_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into the first copy of each row and the surplus copies.
 
@@ -53,10 +61,7 @@ def split_duplicates(df: DataFrame, keys: Sequence[str] | None = None) -> tuple[
     """
     cols = df.columns
     if keys is None or list(keys) == cols:
-        counted = count_copies(df, cols, "__copies")
-        unique = counted.drop("__copies")
-        surplus = expand_copies(counted.withColumn("__copies", F.col("__copies") - 1), "__copies")
-        return unique, surplus.select(*cols)
+        return split_counted(count_copies(df, cols, "__copies"), "__copies")
     keys = list(keys)
     rest = [c for c in cols if c not in keys]
     first = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__first"))

@@ -68,9 +68,13 @@ def person_professions_audit(name_profession_silver: DataFrame) -> DataFrame:
 
 def duplicate_lines(raw: DataFrame, feed: str) -> DataFrame:
     """Rows, distinct rows and surplus rows per landed file (all columns compared)."""
-    copies = count_copies(raw, raw.columns, "__copies")
+    return duplicate_lines_from_counts(count_copies(raw, raw.columns, "__copies"), feed, "__copies")
+
+
+def duplicate_lines_from_counts(copies: DataFrame, feed: str, n_col: str) -> DataFrame:
+    """The duplicate report from one row per distinct row and its copy count."""
     return copies.groupBy("source_file_name").agg(
-        F.sum("__copies").cast("bigint").alias("rows"),
+        F.sum(n_col).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select(
         F.lit(feed).alias("feed"),

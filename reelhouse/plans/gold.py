@@ -222,7 +222,9 @@ def fact_title_credit(
         .join(roles, "category")
         .join(years, "__year")
     )
-    keyed = dense_key(credits, ["title_key", "person_key", "role_key", "year_key"], "title_credit_id")
+    keyed = dense_key(
+        credits, ["title_key", "person_key", "role_key", "year_key"], "title_credit_id", not_null=True
+    )
     return keyed.select(
         "title_credit_id", "title_key", "person_key", "role_key", "year_key",
         F.col("ordering").alias("credit_order"), "characters",
@@ -234,7 +236,7 @@ def fact_title_rating(title_rating_silver: DataFrame, dim_title_df: DataFrame, d
     titles = dim_title_df.select("title_id", "title_key", F.col("year").alias("__year"))
     years = F.broadcast(dim_year_df.select(F.col("year").alias("__year"), "year_key"))
     ratings = title_rating_silver.join(titles, "title_id").join(years, "__year")
-    keyed = dense_key(ratings, ["title_key"], "rating_id")
+    keyed = dense_key(ratings, ["title_key"], "rating_id", not_null=True)
     return keyed.select("rating_id", "title_key", "year_key", "average_rating", "num_votes")
 
 

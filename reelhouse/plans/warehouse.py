@@ -2,10 +2,10 @@
 
 :class:`Warehouse` builds each table on first use from its inputs and keeps
 the resulting DataFrame, so one job reuses a dimension instead of rebuilding
-it. Tables with surrogate keys and the title history are written to Parquet
-under the warehouse root and read back; that stores the expensive work once
-and cuts the lineage, so a lost executor only recomputes from the last
-written table. With ``write_all`` every silver and gold table is written too.
+it. Surrogate keys are frozen in stored tables as they are computed, which
+stores the expensive work once and cuts the lineage, so a lost executor only
+recomputes from the last stored table. With ``write_all`` every silver and
+gold table is written under the warehouse root and read back.
 
 Bronze is either the streaming ingest of the landed feeds (see
 :meth:`Warehouse.ingest_bronze`) or, for one-off analytics, the prep job
@@ -41,12 +41,9 @@ GOLD_TABLES = [
     "bridge_title_genre", "bridge_title_region_language",
 ]
 
-# Tables always written: keyed tables and the history they are built from.
-CUT_POINTS = {
-    "dim_genre", "dim_role", "dim_person", "dim_title_history", "dim_title",
-    "fact_title_credit", "fact_title_rating", "bridge_title_genre",
-    "bridge_title_region_language", "fact_title_crew", "dim_language", "dim_region",
-}
+# Surrogate keys are always frozen in stored tables (see dense_key), which
+# already cuts the lineage of every keyed table; other tables are written
+# only when the warehouse publishes them.
 
 LAYERS = {name: "silver" for name in SILVER_TABLES} | {name: "gold" for name in GOLD_TABLES}
 
@@ -119,8 +116,8 @@ class Warehouse:
         """Build (once) and return a silver or gold table by name."""
         if name not in self._built:
             df = self._builders()[name]()
-            if self.write_all or name in CUT_POINTS:
-                df = materialize(df, f"{self.tables_dir}/{name}", LAYERS.get(name, "gold"))
+            if self.write_all:
+                df = materialize(df, f"{self.tables_dir}/{LAYERS.get(name, 'gold')}/{name}")
             self._built[name] = df
         return self._built[name]
 

@@ -39,24 +39,16 @@ CSV_READ_OPTIONS = {
 }
 
 
-def materialize(
-    df: DataFrame, path: str, layer: str | None = None, partition_by: list[str] | None = None
-) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite a Parquet table at ``path`` and return it read back.
 
     Reading back cuts the lineage, so later jobs start from stored data and a
-    lost executor never forces the whole upstream plan to run again. ``layer``
-    (``silver``, ``gold``) is recorded in a small side folder next to the data.
+    lost executor never forces the whole upstream plan to run again.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if layer:
-        spark = df.sparkSession
-        spark.createDataFrame([(layer,)], "quality string").write.mode("overwrite").json(
-            f"{path}_properties"
-        )
     return df.sparkSession.read.parquet(path)
 
 
