@@ -20,6 +20,24 @@ def collapse_list(df: DataFrame, keys: Sequence[str], col: str, out: str | None
     )
 
 
+def rollup_entity(
+    df: DataFrame,
+    key: str,
+    pick: dict[str, str],
+    sets: dict[str, str],
+) -> DataFrame:
+    """One row per entity: the greatest value of each ``pick`` column and
+    sorted, de-duplicated comma lists of each ``sets`` column.
+
+    ``pick`` and ``sets`` map output names to input columns. NULL items are
+    ignored; an entity with none gets ``''``.
+    """
+    return df.groupBy(key).agg(
+        *[F.max(c).alias(out) for out, c in pick.items()],
+        *[F.concat_ws(",", F.array_sort(F.collect_set(c))).alias(out) for out, c in sets.items()],
+    )
+
+
 def classify_source(df: DataFrame, key: str, tag: str, out: str, both: str = "both") -> DataFrame:
     """Label each key with its single tag, or ``both`` when several tags hold it."""
     return df.groupBy(key).agg(

@@ -23,3 +23,4 @@ def complete_code_list(codes: DataFrame, observed: DataFrame, key: str, observed
     """Append observed codes missing from the list, with NULL in the other columns."""
     extra = missing_keys(observed, codes, observed_col, key).select(F.col(observed_col).alias(key))
     return codes.unionByName(extra, allowMissingColumns=True)
+

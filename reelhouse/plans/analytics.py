@@ -165,6 +165,25 @@ def adult_share_by_year(m: DataFrame) -> DataFrame:
     ).withColumn("adult_share", F.col("adult_movies") / F.col("movies"))
 
 
+def year_over_year(per_year: DataFrame, measure: str, year: str = "year") -> DataFrame:
+    """Add the previous calendar year's value, the change and the relative change.
+
+    The previous value is NULL when the year before has no row, so a gap is
+    never bridged; the relative change is NULL when the previous value is
+    NULL or 0. A self-join on ``year - 1`` keeps this parallel, unlike a
+    window over all years.
+    """
+    prev = per_year.select((F.col(year) + 1).alias(year), F.col(measure).alias(f"previous_{measure}"))
+    out = per_year.join(prev, year, "left")
+    change = F.col(measure) - F.col(f"previous_{measure}")
+    return out.select(
+        *per_year.columns,
+        F.col(f"previous_{measure}"),
+        change.alias("change"),
+        F.when(F.col(f"previous_{measure}") != 0, change / F.col(f"previous_{measure}")).alias("relative_change"),
+    )
+
+
 def votes_year_over_year(m: DataFrame) -> DataFrame:
     """Current movie votes per year with the change from the previous calendar year."""
     per_year = (
@@ -172,15 +191,8 @@ def votes_year_over_year(m: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(F.sum("num_votes").cast("bigint").alias("total_votes"))
     )
-    prev = per_year.select((F.col("year") + 1).alias("year"), F.col("total_votes").alias("previous_votes"))
-    out = per_year.join(prev, "year", "left")
-    change = F.col("total_votes") - F.col("previous_votes")
-    return out.select(
-        "year",
-        "total_votes",
-        "previous_votes",
-        change.alias("change"),
-        F.when(F.col("previous_votes") != 0, change / F.col("previous_votes")).alias("relative_change"),
+    return year_over_year(per_year, "total_votes").withColumnRenamed(
+        "previous_total_votes", "previous_votes"
     )
 
 

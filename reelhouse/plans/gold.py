@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import trim_spaces
-from reelhouse.operators.aggregates import classify_source
+from reelhouse.operators.aggregates import classify_source, rollup_entity
 from reelhouse.operators.history import keep_changes, validity_intervals
 from reelhouse.operators.joins import keep_known, loose_key
 from reelhouse.operators.keys import dense_key
-from reelhouse.operators.sets import union_tagged
+from reelhouse.operators.sets import complete_code_list, union_tagged
 
 # The year dimension spans this many years ending at the as-of year.
 YEAR_SPAN = 151
@@ -102,12 +102,11 @@ def dim_person(name_profession_silver: DataFrame, person_knownfor_title_silver:
         .where(F.col("__has_profession") == 1)
         .drop("__has_profession")
     )
-    known = (
-        person_knownfor_title_silver.where(F.col("known_for_title").isNotNull())
-        .select("person_id", "known_for_title")
-        .distinct()
-        .groupBy("person_id")
-        .agg(F.concat_ws(",", F.array_sort(F.collect_list("known_for_title"))).alias("known_for_titles"))
+    known = rollup_entity(
+        person_knownfor_title_silver.select("person_id", "known_for_title"),
+        "person_id",
+        pick={},
+        sets={"known_for_titles": "known_for_title"},
     )
     joined = people.join(known, "person_id", "left").withColumn(
         "known_for_titles", F.coalesce("known_for_titles", F.lit(""))
@@ -136,10 +135,7 @@ def dim_region(region_codes: DataFrame, title_akas_silver: DataFrame) -> DataFra
 
 
 def _complete(listed: DataFrame, akas: DataFrame, observed: str, code: str, name: str) -> DataFrame:
-    seen = akas.select(F.col(observed).alias(code)).where(F.col(code).isNotNull()).distinct()
-    known = listed.select(code).where(F.col(code).isNotNull())
-    extra = seen.join(known, code, "left_anti").select(code, F.lit(None).cast("string").alias(name))
-    return listed.unionByName(extra)
+    return complete_code_list(listed, akas, code, observed).select(code, name)
 
 
 def dim_title_history(title_basics_silver: DataFrame, title_episode_silver: DataFrame) -> DataFrame:
