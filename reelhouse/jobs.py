@@ -226,6 +226,16 @@ def weighted_rating_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.weighted_rating_by_region(m, wh.title_akas_silver)
 
 
+def weighted_rating_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Vote-weighted movie rating per release year."""
+    return analytics.weighted_rating_by_year(_movies(spark, raw_dir)[1])
+
+
+def movies_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Movies per release year and the change from the previous year."""
+    return analytics.movies_year_over_year(_movies(spark, raw_dir)[1])
+
+
 def votes_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Current movie votes per year and the change from the previous year."""
     return analytics.votes_year_over_year(_movies(spark, raw_dir)[1])

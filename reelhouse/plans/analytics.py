@@ -99,6 +99,11 @@ def weighted_rating_by_genre(m: DataFrame) -> DataFrame:
     return _weighted(title_genres(m), ["genre"])
 
 
+def weighted_rating_by_year(m: DataFrame) -> DataFrame:
+    """Vote-weighted rating of movies per release year (movies without a year left out)."""
+    return _weighted(m.where(F.col("year").isNotNull()), ["year"])
+
+
 def weighted_rating_by_region(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
     """Vote-weighted rating of movies per release region."""
     return _weighted(release_codes(m, title_akas_silver, "region", "region_code"), ["region_code"])
@@ -196,6 +201,12 @@ def votes_year_over_year(m: DataFrame) -> DataFrame:
     )
 
 
+def movies_year_over_year(m: DataFrame) -> DataFrame:
+    """Movies per release year with the change from the previous calendar year."""
+    per_year = m.where(F.col("year").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("movies"))
+    return year_over_year(per_year, "movies")
+
+
 def releases_by_region(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
     """Distinct movies per release region."""
     rel = release_codes(m, title_akas_silver, "region", "region_code")

@@ -37,7 +37,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -68,22 +70,49 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str]) -> Counter:
+def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     df = df[columns].astype(object)
-    return Counter(tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None))
+    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
+
+
+def _sort_key(row: tuple) -> tuple:
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, float(f"{v:.6g}")))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame) -> str:
-    """Empty when the two results hold the same rows, else a short description."""
+    """Empty when the two results hold the same rows, else a short description.
+
+    Rows are compared as multisets: both sides are sorted and compared pairwise,
+    numbers with a relative tolerance of 1e-9.
+    """
     cols = list(spark_pdf.columns)
     if sorted(cols) != sorted(duck_pdf.columns):
         return f"columns differ: {cols} vs {list(duck_pdf.columns)}"
-    a, b = rows(spark_pdf, cols), rows(duck_pdf, cols)
-    if a == b:
+    a = sorted(rows(spark_pdf, cols), key=_sort_key)
+    b = sorted(rows(duck_pdf, cols), key=_sort_key)
+    if len(a) != len(b):
+        ca, cb = Counter(map(_sort_key, a)), Counter(map(_sort_key, b))
+        return (
+            f"rows {len(a)} vs {len(b)}; only spark {list((ca - cb).elements())[:5]}; "
+            f"only duckdb {list((cb - ca).elements())[:5]}"
+        )
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
+    if not bad:
         return ""
-    only_a = list((a - b).elements())[:5]
-    only_b = list((b - a).elements())[:5]
-    return (
-        f"rows {sum(a.values())} vs {sum(b.values())}; "
-        f"only spark {only_a}; only duckdb {only_b}"
-    )
+    return f"{len(bad)} rows differ, e.g. spark {bad[0][0]} vs duckdb {bad[0][1]}"
