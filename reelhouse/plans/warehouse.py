@@ -24,7 +24,7 @@ from reelhouse.sources.feeds import read_raw, read_raw_code_list
 from reelhouse.sources.schemas import FEEDS, feed_schema
 from reelhouse.sources.sinks import materialize
 from reelhouse.sources.workspace import new_run_dir
-from reelhouse.streaming.ingest import ingest_files
+from reelhouse.streaming.ingest import finish_ingest, start_ingest
 
 # Catalogue snapshot date used when no other is given.
 DEFAULT_AS_OF = dt.date(2025, 12, 6)
@@ -91,18 +91,31 @@ class Warehouse:
 
     def ingest_bronze(self, feed: str) -> DataFrame:
         """Stream newly landed rows of a feed into its bronze table and return the table."""
-        dest = f"{self.root}/bronze/{feed}_bronze"
-        ingest_files(
-            self.spark,
-            self.raw_dir,
-            feed_schema(feed),
-            dest,
-            f"{self.root}/_checkpoints/{feed}_bronze",
-            transform=prep.PREP_JOBS[feed],
-            file_glob=f"{feed}_raw.parquet",
-        )
-        self._bronze[feed] = self.spark.read.parquet(dest)
-        return self._bronze[feed]
+        return self.ingest_all_bronze([feed])[feed]
+
+    def ingest_all_bronze(self, feeds: list[str] | None = None) -> dict[str, DataFrame]:
+        """Ingest several feeds with concurrently running streams; return their bronze tables."""
+        feeds = list(feeds or FEEDS)
+        started = {
+            feed: start_ingest(
+                self.spark,
+                self.raw_dir,
+                feed_schema(feed),
+                self._bronze_path(feed),
+                f"{self.root}/_checkpoints/{feed}_bronze",
+                transform=prep.PREP_JOBS[feed],
+                file_glob=f"{feed}_raw.parquet",
+            )
+            for feed in feeds
+        }
+        for query in started.values():
+            finish_ingest(query)
+        for feed in feeds:
+            self._bronze[feed] = self.spark.read.parquet(self._bronze_path(feed))
+        return {feed: self._bronze[feed] for feed in feeds}
+
+    def _bronze_path(self, feed: str) -> str:
+        return f"{self.root}/bronze/{feed}_bronze"
 
     def bronze(self, feed: str) -> DataFrame:
         """Bronze rows of a feed: the ingested table when present, else prep of the landed rows."""

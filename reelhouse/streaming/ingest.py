@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 
 def with_lineage(df: DataFrame, load_ts: Column | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def read_landed(
     return reader.load(src_dir)
 
 
-def ingest_files(
+def start_ingest(
     spark: SparkSession,
     src_dir: str,
     schema: T.StructType,
@@ -61,15 +62,16 @@ def ingest_files(
     file_glob: str | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-) -> int:
-    """Append rows of files not yet ingested into the Parquet table ``dest``.
+) -> StreamingQuery:
+    """Start appending rows of files not yet ingested into the Parquet table ``dest``.
 
-    Returns the number of micro-batches that ran (0 when nothing was new).
+    The query processes everything landed so far and then stops; several
+    feeds can be started together and awaited afterwards.
     """
     stream = read_landed(spark, src_dir, schema, file_glob, fmt, max_files_per_trigger)
     if transform is not None:
         stream = transform(stream)
-    query = (
+    return (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -77,5 +79,29 @@ def ingest_files(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def finish_ingest(query: StreamingQuery) -> int:
+    """Wait for a started ingest; return the number of micro-batches that read rows."""
     query.awaitTermination()
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+
+
+def ingest_files(
+    spark: SparkSession,
+    src_dir: str,
+    schema: T.StructType,
+    dest: str,
+    checkpoint: str,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
+    file_glob: str | None = None,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> int:
+    """Append rows of files not yet ingested into the Parquet table ``dest``.
+
+    Returns the number of micro-batches that ran (0 when nothing was new).
+    """
+    return finish_ingest(
+        start_ingest(spark, src_dir, schema, dest, checkpoint, transform, file_glob, fmt, max_files_per_trigger)
+    )
