@@ -110,3 +110,24 @@ def dense_key_window(df: DataFrame, order_cols: Sequence[str], name: str) -> Dat
     """Single-task reference form of :func:`dense_key`, for small inputs and tests."""
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+
+
+def running_total(df: DataFrame, order_cols: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to this one in key order.
+
+    Rows must be unique on ``order_cols``. The rows are range-partitioned and
+    stored like :func:`dense_key`; each partition sums its own rows (a window
+    bounded by the partition) and adds the totals of all earlier partitions.
+    """
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranked = _freeze(_ranked(df, list(order_cols), None))
+    within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranked.groupBy(_PID).agg(F.sum(weight).alias("__part_total"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, F.coalesce(F.sum("__part_total").over(before), F.lit(0)).alias("__offset"))
+    return (
+        ranked.withColumn("__local", F.sum(weight).over(within))
+        .join(F.broadcast(offsets), _PID)
+        .withColumn(name, F.col("__offset") + F.col("__local"))
+        .drop(_PID, _POS, "__offset", "__local")
+    )

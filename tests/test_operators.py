@@ -63,6 +63,23 @@ def test_exact_median_brute_force(spark):
     assert got == {0: 0.0, 1: 1.5, 2: 3.0}
 
 
+def test_exact_median_without_groups_and_with_null_group(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [(rnd.choice([None, "a", "b"]), float(rnd.randint(-50, 50))) for _ in range(301)]
+    df = spark.createDataFrame(values, "g string, x double")
+    got = {r.g: r.median for r in profiling.exact_median(df, ["g"], "x").collect()}
+    for g in {v[0] for v in values}:
+        xs = sorted(v[1] for v in values if v[0] == g)
+        n = len(xs)
+        want = (xs[(n - 1) // 2] + xs[n // 2]) / 2
+        assert got[g] == want
+    whole = profiling.exact_median(df, [], "x").first()["median"]
+    xs = sorted(v[1] for v in values)
+    assert whole == (xs[150] + xs[150]) / 2
+
+
 def test_approx_summary_close_to_exact(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     exact = {(r.feed, r.column_name): r for r in jobs.field_summary(spark, folder).collect()}
