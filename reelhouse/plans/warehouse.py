@@ -15,6 +15,7 @@ applied directly to the landed rows; both hold exactly the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,8 @@ class Warehouse:
         self.write_all = write_all
         self._built: dict[str, DataFrame] = {}
         self._bronze: dict[str, DataFrame] = {}
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     # -- inputs -----------------------------------------------------------
 
@@ -126,12 +129,18 @@ class Warehouse:
     # -- table registry ---------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        """Build (once) and return a silver or gold table by name."""
-        if name not in self._built:
-            df = self._builders()[name]()
-            if self.write_all:
-                df = materialize(df, f"{self.tables_dir}/{LAYERS.get(name, 'gold')}/{name}")
-            self._built[name] = df
+        """Build (once) and return a silver or gold table by name.
+
+        Safe to call from several threads: each table is built by one of them.
+        """
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._built:
+                df = self._builders()[name]()
+                if self.write_all:
+                    df = materialize(df, f"{self.tables_dir}/{LAYERS.get(name, 'gold')}/{name}")
+                self._built[name] = df
         return self._built[name]
 
     def __getattr__(self, name: str) -> DataFrame:
