@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -328,20 +329,26 @@ def duplicate_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Each feed's rows are counted per distinct row once and stored; the
     report, the unique rows and the surplus copies all derive from that.
+    The feeds are independent, so their jobs are submitted together.
     """
     wh = _wh(spark, raw_dir)
     out_dir = new_run_dir(spark, "duplicate_lines")
-    reports = None
-    for table in FEED_TABLES:
+
+    def one_feed(table: str) -> DataFrame:
         feed = table.removesuffix("_raw")
         raw = wh.raw(feed)
         counted = materialize(count_copies(raw, raw.columns, "__copies"), f"{out_dir}/{feed}_counted")
         unique, surplus = split_counted(counted, "__copies")
         unique.write.mode("overwrite").parquet(f"{out_dir}/{feed}_unique")
         surplus.write.mode("overwrite").parquet(f"{out_dir}/{feed}_surplus")
-        report = audits.duplicate_lines_from_counts(counted, table, "__copies")
-        reports = report if reports is None else reports.unionByName(report)
-    return materialize(reports, f"{out_dir}/report")
+        return audits.duplicate_lines_from_counts(counted, table, "__copies")
+
+    with ThreadPoolExecutor(max_workers=len(FEED_TABLES)) as pool:
+        reports = list(pool.map(one_feed, FEED_TABLES))
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
+    return materialize(report, f"{out_dir}/report")
 
 
 def _cells(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -379,6 +386,7 @@ def record_hash(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct titles per stage from raw feed to facts, and the loss per stage."""
     wh = _wh(spark, raw_dir)
+    wh.prepare(["fact_title_rating", "fact_title_credit"])
     return audits.title_reconcile_counts(
         wh.raw("title_basics"), wh.title_basics_silver, wh.dim_title, wh.fact_title_rating, wh.fact_title_credit
     )
@@ -401,6 +409,8 @@ def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
         "dim_year", "dim_genre", "dim_role", "dim_person", "dim_title", "dim_language", "dim_region",
         "fact_title_credit", "fact_title_rating", "bridge_title_genre", "bridge_title_region_language",
     ]
+    wh.prepare(["dim_genre", "dim_role", "dim_person", "dim_title", "dim_language", "dim_region"])
+    wh.prepare(["fact_title_credit", "fact_title_rating", "bridge_title_genre", "bridge_title_region_language"])
     return audits.check_constraints({n: wh.table(n) for n in names})
 
 

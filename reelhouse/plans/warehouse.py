@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,16 @@ GOLD_TABLES = [
 
 LAYERS = {name: "silver" for name in SILVER_TABLES} | {name: "gold" for name in GOLD_TABLES}
 
+# Keyed inputs of each table. Inputs that are not built yet are started
+# together, so independent key assignments run at the same time.
+KEYED_INPUTS = {
+    "fact_title_credit": ["dim_title", "dim_person", "dim_role"],
+    "fact_title_rating": ["dim_title"],
+    "bridge_title_genre": ["dim_title", "dim_genre"],
+    "bridge_title_region_language": ["dim_title", "dim_region", "dim_language"],
+    "fact_title_crew": ["dim_title", "dim_person"],
+}
+
 
 class Warehouse:
     """Lazily built catalogue tables over one folder of landed feeds.
@@ -133,6 +144,7 @@ class Warehouse:
 
         Safe to call from several threads: each table is built by one of them.
         """
+        self.prepare(KEYED_INPUTS.get(name, []))
         with self._guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
@@ -143,6 +155,15 @@ class Warehouse:
                 self._built[name] = df
         return self._built[name]
 
+    def prepare(self, names: list[str]) -> None:
+        """Build the given tables, submitting their Spark jobs at the same time."""
+        missing = [n for n in names if n not in self._built]
+        if len(missing) > 1:
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(self.table, missing))
+        elif missing:
+            self.table(missing[0])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
