@@ -54,7 +54,7 @@ def _freeze(ranked: DataFrame) -> DataFrame:
     """Store the numbered rows once and read them back."""
     path = new_run_dir(ranked.sparkSession, "dense-key")
     ranked.write.parquet(path)
-    return ranked.sparkSession.read.parquet(path)
+    return ranked.sparkSession.read.schema(ranked.schema).parquet(path)
 
 
 def _with_offsets(ranked: DataFrame, name: str) -> DataFrame:

@@ -101,16 +101,23 @@ def reconcile_counts(stages: Sequence[tuple[str, str | None, DataFrame]], key: s
     ids = {name: frame.select(key).where(F.col(key).isNotNull()).distinct() for name, _, frame in stages}
     rows = None
     for name, parent, _ in stages:
-        titles = ids[name].agg(F.count(F.lit(1)).alias("titles"))
+        here = ids[name].select(key, F.lit(True).alias("__here"))
         if parent is None:
-            lost = titles.select(F.lit(None).cast("bigint").alias("lost"))
+            row = here.agg(
+                F.count(F.lit(1)).alias("titles"), F.lit(None).cast("bigint").alias("lost")
+            )
         else:
-            lost = ids[parent].join(ids[name], key, "left_anti").agg(F.count(F.lit(1)).alias("lost"))
-        row = titles.crossJoin(lost).select(
+            before = ids[parent].select(key, F.lit(True).alias("__before"))
+            both = before.join(here, key, "full")
+            row = both.agg(
+                F.count_if(F.col("__here").isNotNull()).alias("titles"),
+                F.count_if(F.col("__before").isNotNull() & F.col("__here").isNull()).alias("lost"),
+            )
+        row = row.select(
             F.lit(name).alias("stage"),
             F.lit(parent).cast("string").alias("parent_stage"),
             F.col("titles"),
-            F.col("lost"),
+            F.col("lost").cast("bigint").alias("lost"),
         )
         rows = row if rows is None else rows.unionByName(row)
     return rows

@@ -125,7 +125,9 @@ class Warehouse:
         for query in started.values():
             finish_ingest(query)
         for feed in feeds:
-            self._bronze[feed] = self.spark.read.parquet(self._bronze_path(feed))
+            # The explicit schema also reads a bronze table that no file has reached yet.
+            schema = prep.PREP_JOBS[feed](self.spark.createDataFrame([], feed_schema(feed))).schema
+            self._bronze[feed] = self.spark.read.schema(schema).parquet(self._bronze_path(feed))
         return {feed: self._bronze[feed] for feed in feeds}
 
     def _bronze_path(self, feed: str) -> str:

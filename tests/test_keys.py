@@ -44,3 +44,9 @@ def test_only_the_partition_counts_meet_in_one_task(spark):
     # One single-task step: the running total over one count per range partition.
     assert len(single) == 1
     assert "keys=[__key_pid" in plan
+
+
+def test_empty_input_gets_no_keys(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    assert dense_key(empty, ["a", "b"], "k").count() == 0
+    assert dense_key(empty, ["a"], "k", distinct_input=True).count() == 0

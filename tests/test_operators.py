@@ -135,3 +135,16 @@ def test_snapshot_dates_are_utc(spark, data_dir):
     df = jobs.title_snapshot_changes(spark, f"{data_dir}/sf0.001")
     assert set(r.change_type for r in df.collect()) <= {"insert", "update", "delete"}
     assert isinstance(dt.date.today(), dt.date)
+
+
+def test_jobs_accept_empty_feeds(spark, scratch):
+    from reelhouse.sources.schemas import CODE_LIST_SCHEMAS, FEEDS, feed_schema
+
+    for feed in FEEDS:
+        spark.createDataFrame([], feed_schema(feed)).write.parquet(f"{scratch}/{feed}_raw.parquet")
+    for name, schema in CODE_LIST_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}_raw.parquet")
+    assert jobs.bronze_title_basics(spark, scratch).count() == 0
+    assert jobs.field_summary(spark, scratch).count() == 0
+    assert jobs.fact_title_credit(spark, scratch).count() == 0
+    assert jobs.top_rated_movies(spark, scratch).count() == 0
