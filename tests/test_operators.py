@@ -148,3 +148,16 @@ def test_jobs_accept_empty_feeds(spark, scratch):
     assert jobs.field_summary(spark, scratch).count() == 0
     assert jobs.fact_title_credit(spark, scratch).count() == 0
     assert jobs.top_rated_movies(spark, scratch).count() == 0
+
+
+def test_narrow_types_then_cast(spark):
+    rows = [(" 12", "-40000", "x", None), ("\\N", "5", "7", "3000000000"), ("7", None, "y", "1")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    narrowed = profiling.narrow_types(profiling.long_cells(df, ["a", "b", "c", "d"], "t"))
+    kinds = {r.column_name: (r.narrow_type, r.non_missing, r.unparseable, r.min_int, r.max_int) for r in narrowed.collect()}
+    assert kinds["a"] == ("SMALLINT", 2, 0, 7, 12)
+    assert kinds["b"] == ("INT", 2, 0, -40000, 5)
+    assert kinds["c"][0] == "STRING" and kinds["c"][2] == 2
+    assert kinds["d"] == ("BIGINT", 2, 0, 1, 3000000000)
+    typed = profiling.apply_narrow_types(df, narrowed, "t")
+    assert dict(typed.dtypes) == {"a": "smallint", "b": "int", "c": "string", "d": "bigint"}
