@@ -163,12 +163,14 @@ def dim_title_history(title_basics_silver: DataFrame, title_episode_silver: Data
 
 def title_history_changes_only(history: DataFrame) -> DataFrame:
     """Keep a version only when its attributes differ from the previous version."""
-    order = [F.col("version_number")]
-    kept = keep_changes(history, "title_id", order, HISTORY_CHANGE_ATTRIBUTES)
+    # The history's version number follows load time first, so ordering by
+    # (load time, version) keeps the history's order, tie-breaks included.
+    kept = keep_changes(
+        history, "title_id", None, HISTORY_CHANGE_ATTRIBUTES, ts="load_ts", tiebreak=["version_number"]
+    )
     base = kept.drop("effective_start_date", "effective_end_date", "is_current_flag", "version_number")
-    # The original version number keeps the history's order, including its tie-breaks.
     base = kept.select(*base.columns, F.col("version_number").alias("__v"))
-    return validity_intervals(base, "title_id", "load_ts", order=["__v"]).select(*HISTORY_COLUMNS)
+    return validity_intervals(base, "title_id", "load_ts", ["__v"]).select(*HISTORY_COLUMNS)
 
 
 def dim_title(history: DataFrame) -> DataFrame:
@@ -190,8 +192,7 @@ def dim_person_history(prep_name_basics: DataFrame) -> DataFrame:
         .select("person_id", *PERSON_ATTRIBUTES, "load_dt")
         .distinct()
     )
-    order = [F.col(c).asc_nulls_first() for c in ["load_dt", *PERSON_ATTRIBUTES]]
-    kept = keep_changes(rows, "person_id", order, PERSON_ATTRIBUTES)
+    kept = keep_changes(rows, "person_id", None, PERSON_ATTRIBUTES, ts="load_dt", tiebreak=PERSON_ATTRIBUTES)
     out = validity_intervals(kept, "person_id", "load_dt", PERSON_ATTRIBUTES)
     return out.select(
         "person_id", *PERSON_ATTRIBUTES, "effective_start_date", "effective_end_date",
