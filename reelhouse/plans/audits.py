@@ -162,8 +162,10 @@ def _pk(table: str, df: DataFrame, key: str) -> DataFrame:
 def _fk(table: str, df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows with a non-NULL value absent from the parent."""
     ref = parent.select(F.col(parent_col).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    orphans = df.select(col).where(F.col(col).isNotNull()).join(ref, F.col(col) == F.col("__ref"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    # Counting rows per value first collapses hot values before the join.
+    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    orphans = per_value.join(ref, F.col(col) == F.col("__ref"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit(f"fk_{col}").alias("constraint_name"),
         F.lit("foreign_key").alias("constraint_type"),
