@@ -431,3 +431,18 @@ def export_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write headed CSV extracts of the main gold tables and report rows written."""
     wh = _wh(spark, raw_dir)
     return _export_extracts(wh, f"{wh.root}/extracts")
+
+
+def catalogue() -> dict:
+    """Every job of this module by name."""
+    import inspect
+
+    return {
+        name: fn
+        for name, fn in sorted(globals().items())
+        if inspect.isfunction(fn)
+        and fn.__module__ == __name__
+        and not name.startswith("_")
+        and name != "catalogue"
+        and list(inspect.signature(fn).parameters) == ["spark", "raw_dir"]
+    }

@@ -115,10 +115,16 @@ def test_extracts_read_back_equal(spark, data_dir, scratch):
 
 
 def test_refresh_rerun_changes_nothing(spark, data_dir, scratch):
+    from reelhouse.plans.refresh import published_tables
+
     folder = f"{data_dir}/sf0.001"
     first = {r.table_name: r.rows for r in warehouse_refresh(spark, folder, scratch).collect()}
     second = {r.table_name: r.rows for r in warehouse_refresh(spark, folder, scratch).collect()}
     assert first == second
+    published = {r.table_name: (r.path, r.rows) for r in published_tables(spark, scratch).collect()}
+    assert {k: v[1] for k, v in published.items()} == second
+    title_path = published["dim_title"][0]
+    assert spark.read.parquet(title_path).count() == second["dim_title"]
     assert first["bronze_title_basics"] == spark.read.parquet(f"{folder}/title_basics_raw.parquet").count()
     assert first["dim_title"] == jobs.dim_title(spark, folder).count()
 
