@@ -107,7 +107,7 @@ def dense_key(
 
 
 def dense_key_window(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
-    """Single-task reference form of :func:`dense_key`, for small inputs and tests."""
+    """Single-task form of :func:`dense_key` (one unpartitioned window), for small inputs and tests."""
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return df.withColumn(name, F.dense_rank().over(w).cast("int"))
 
