@@ -190,6 +190,11 @@ def runtime_by_decade(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.runtime_by_decade(_movies(spark, raw_dir)[1])
 
 
+def runtime_by_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, mean and median movie runtime per genre."""
+    return analytics.runtime_by_genre(_movies(spark, raw_dir)[1])
+
+
 def adult_share_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Adult and other movie counts and the adult share per year."""
     return analytics.adult_share_by_year(_movies(spark, raw_dir)[1])

@@ -159,6 +159,20 @@ def runtime_by_decade(m: DataFrame) -> DataFrame:
     )
 
 
+def runtime_by_genre(m: DataFrame) -> DataFrame:
+    """Count, mean and exact median movie runtime per genre, each movie once per genre."""
+    per_genre = title_genres(m).select("genre", "title_id", "runtime_minutes").dropDuplicates(["genre", "title_id"])
+    stats = per_genre.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.count("runtime_minutes").alias("timed_movies"),
+        F.avg("runtime_minutes").alias("mean_runtime"),
+    )
+    median = exact_median(per_genre, ["genre"], "runtime_minutes", "median_runtime")
+    return stats.join(median, "genre", "left").select(
+        "genre", "movies", "timed_movies", "mean_runtime", "median_runtime"
+    )
+
+
 def adult_share_by_year(m: DataFrame) -> DataFrame:
     """Adult and other movie counts and the adult share per year."""
     dated = m.where(F.col("year").isNotNull())
