@@ -3,37 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.sources.schemas import CODE_LIST_SCHEMAS, feed_schema
 
 
-def read_feed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    quote: str = "",
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """Scan headed tab-separated feed files as text.
+def parse_tsv_lines(lines: DataFrame, schema: T.StructType, value: str = "value") -> DataFrame:
+    """Turn lines of a headed tab-separated feed into text columns.
+
+    Quotes have no meaning, so a title starting with ``"`` cannot swallow the
+    following columns. Every cell keeps its text: an empty cell is ``''`` and
+    the missing token stays the two characters backslash-N (prep turns it
+    into NULL). A truncated line gives NULL in the cells it lacks; cells
+    beyond the schema are ignored. Header lines (the column names joined by
+    tabs) are dropped, and a carriage return before the line end is removed.
+    """
+    names = [f.name for f in schema.fields]
+    line = F.regexp_replace(F.col(value), "\r\\z", "")
+    cells = F.split(line, "\t", -1)
+    parsed = lines.select("*", cells.alias("__cells"), line.alias("__line")).where(
+        F.col("__line") != F.lit("\t".join(names))
+    )
+    return parsed.select(
+        *[F.get(F.col("__cells"), i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
+        *[c for c in lines.columns if c != value],
+    )
+
+
+def read_feed(spark: SparkSession, path: str, schema: T.StructType, lineage: bool = False) -> DataFrame:
+    """Scan headed tab-separated feed files (UTF-8) as text; see :func:`parse_tsv_lines`.
 
-    ``quote=""`` turns quoting off, so a title starting with ``"`` cannot
-    swallow the following columns. Malformed lines fail the read instead of
-    being dropped silently.
+    With ``lineage`` the rows also get ``load_dt`` (the read time),
+    ``source_file_path`` and ``source_file_name``.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        sep="\t",
-        header=True,
-        quote=quote,
-        encoding=encoding,
-        mode="FAILFAST",
-        nullValue=None,
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    lines = spark.read.text(path)
+    if not lineage:
+        return parse_tsv_lines(lines, schema)
+    with_files = lines.select(
+        "value",
+        F.current_timestamp().alias("load_dt"),
+        F.col("_metadata.file_path").alias("source_file_path"),
+        F.col("_metadata.file_name").alias("source_file_name"),
     )
+    return parse_tsv_lines(with_files, schema)
 
 
 def read_raw(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse.sources.feeds import parse_tsv_lines
+
 
 def with_lineage(df: DataFrame, load_ts: Column | None = None) -> DataFrame:
     """Add ``load_dt``, ``source_file_path`` and ``source_file_name`` from the file metadata.
@@ -30,7 +32,7 @@ def with_lineage(df: DataFrame, load_ts: Column | None = None) -> DataFrame:
         (load_ts if load_ts is not None else F.current_timestamp()).alias("load_dt"),
         F.col("_metadata.file_path").alias("source_file_path"),
         F.col("_metadata.file_name").alias("source_file_name"),
-    )
+    ).drop("_metadata")
 
 
 def read_landed(
@@ -41,15 +43,20 @@ def read_landed(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the files landing in ``src_dir`` with an explicit schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Stream the files landing in ``src_dir`` with an explicit schema.
+
+    ``fmt`` is ``parquet`` for landed tables or ``tsv`` for raw headed
+    tab-separated feed files, which are read as lines and split on tabs.
+    """
+    reader = spark.readStream
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if fmt == "csv":
-        reader = reader.options(sep="\t", header="true", quote="", mode="FAILFAST")
-    return reader.load(src_dir)
+    if fmt == "tsv":
+        lines = reader.format("text").load(src_dir)
+        return parse_tsv_lines(lines.select("value", "_metadata"), schema)
+    return reader.schema(schema).format(fmt).load(src_dir)
 
 
 def start_ingest(

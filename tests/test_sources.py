@@ -45,7 +45,7 @@ def test_stream_tsv_files_with_lineage(spark, scratch):
     def ingest():
         return ingest_files(
             spark, landing, feed_schema("title_basics", with_lineage=False), f"{scratch}/bronze",
-            f"{scratch}/checkpoint", transform=to_bronze, file_glob="*.tsv", fmt="csv",
+            f"{scratch}/checkpoint", transform=to_bronze, file_glob="*.tsv", fmt="tsv",
         )
 
     assert ingest() == 1
@@ -58,6 +58,19 @@ def test_stream_tsv_files_with_lineage(spark, scratch):
     assert bronze.where(F.col("load_dt").isNull()).count() == 0
 
 
+def test_empty_cells_stay_text_and_short_lines_give_null(spark, scratch):
+    header = "titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle\n"
+    # Invented lines: a blank region, then a line cut short before its last column.
+    body = "tt0000001\t1\tA\t\t\\N\t\\N\t\\N\t1\r\ntt0000002\t2\tB\tUS\ten\t\\N\t\\N\n"
+    with open(os.path.join(scratch, "akas.tsv"), "w", encoding="utf-8", newline="") as f:
+        f.write(header + body)
+    rows = {r.titleId: r for r in read_feed(spark, scratch, feed_schema("title_akas", with_lineage=False), lineage=True).collect()}
+    assert rows["tt0000001"].region == ""
+    assert rows["tt0000001"].isOriginalTitle == "1"
+    assert rows["tt0000002"].isOriginalTitle is None
+    assert rows["tt0000002"].source_file_name == "akas.tsv"
+
+
 def test_code_list_infers_types_without_schema(spark, scratch):
     path = os.path.join(scratch, "languages.csv")
     with open(path, "w", encoding="utf-8") as f:
