@@ -170,8 +170,9 @@ def fact_episode_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _movies(spark: SparkSession, raw_dir: str) -> tuple[Warehouse, DataFrame]:
+    # Movie analytics never use surrogate keys, so they skip key assignment.
     wh = _wh(spark, raw_dir)
-    return wh, analytics.movies(wh.dim_title, wh.latest_ratings)
+    return wh, analytics.movies(wh.current_titles, wh.latest_ratings)
 
 
 def top_rated_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -294,20 +295,20 @@ def popular_writers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seasons_vs_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per series: seasons, episodes and episodes per season."""
-    return analytics.seasons_vs_episodes(_wh(spark, raw_dir).dim_title)
+    return analytics.seasons_vs_episodes(_wh(spark, raw_dir).current_titles)
 
 
 def episode_volume_vs_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Series count and their own ratings per band of episode count."""
     wh = _wh(spark, raw_dir)
-    seasons = analytics.seasons_vs_episodes(wh.dim_title)
-    return analytics.episode_volume_vs_rating(seasons, wh.dim_title, wh.latest_ratings)
+    seasons = analytics.seasons_vs_episodes(wh.current_titles)
+    return analytics.episode_volume_vs_rating(seasons, wh.current_titles, wh.latest_ratings)
 
 
 def series_preference_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Votes and weighted rating of series per start year and genre."""
     wh = _wh(spark, raw_dir)
-    return analytics.series_preference_trend(wh.dim_title, wh.latest_ratings)
+    return analytics.series_preference_trend(wh.current_titles, wh.latest_ratings)
 
 
 # -- audits and profiles ----------------------------------------------------

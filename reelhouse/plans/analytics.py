@@ -26,10 +26,15 @@ EPISODE_BANDS = [(1, 9, "1-9"), (10, 49, "10-49"), (50, 199, "50-199"), (200, No
 
 
 def movies(dim_title: DataFrame, latest: DataFrame) -> DataFrame:
-    """Current movies with their current rating (NULL when unrated)."""
-    m = dim_title.where(F.col("title_type") == "movie").select(
-        "title_key", "title_id", "primary_title", "year", "is_adult", "runtime_minutes", "genres"
-    )
+    """Current movies with their current rating (NULL when unrated).
+
+    ``dim_title`` may also be the current titles without surrogate keys; the
+    ``title_key`` column is kept when present.
+    """
+    cols = ["title_id", "primary_title", "year", "is_adult", "runtime_minutes", "genres"]
+    if "title_key" in dim_title.columns:
+        cols = ["title_key", *cols]
+    m = dim_title.where(F.col("title_type") == "movie").select(*cols)
     return m.join(latest.select("title_id", "average_rating", "num_votes"), "title_id", "left")
 
 

@@ -173,6 +173,11 @@ def title_history_changes_only(history: DataFrame) -> DataFrame:
     return validity_intervals(base, "title_id", "load_ts", ["__v"]).select(*HISTORY_COLUMNS)
 
 
+def current_titles(history: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_title` without the surrogate key, for jobs that never use it."""
+    return history.where(F.col("is_current_flag") == 1)
+
+
 def dim_title(history: DataFrame) -> DataFrame:
     """Current version of every title, keyed by title id (text order)."""
     current = history.where(F.col("is_current_flag") == 1)

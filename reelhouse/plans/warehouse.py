@@ -195,6 +195,7 @@ class Warehouse:
             "dim_region": lambda: gold.dim_region(t("prep_region_codes"), t("title_akas_silver")),
             "dim_title_history": lambda: gold.dim_title_history(t("title_basics_silver"), t("title_episode_silver")),
             "dim_title": lambda: gold.dim_title(t("dim_title_history")),
+            "current_titles": lambda: gold.current_titles(t("dim_title_history")),
             "fact_title_credit": lambda: gold.fact_title_credit(
                 t("title_principals_silver"), t("dim_title"), t("dim_person"), t("dim_role"), t("dim_year")
             ),
