@@ -125,6 +125,10 @@ def test_refresh_rerun_changes_nothing(spark, data_dir, scratch):
     assert {k: v[1] for k, v in published.items()} == second
     title_path = published["dim_title"][0]
     assert spark.read.parquet(title_path).count() == second["dim_title"]
+    from reelhouse.plans.refresh import register_published
+
+    assert "fact_title_credit" in register_published(spark, scratch)
+    assert spark.sql("SELECT count(*) FROM fact_title_credit").first()[0] == second["fact_title_credit"]
     assert first["bronze_title_basics"] == spark.read.parquet(f"{folder}/title_basics_raw.parquet").count()
     assert first["dim_title"] == jobs.dim_title(spark, folder).count()
 
