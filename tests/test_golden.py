@@ -116,3 +116,14 @@ def test_second_load_history(wh2):
     assert wh2.bridge_title_genre.count() == 6
     current = wh2.dim_title.where(F.col("title_id") == "tt1").first()
     assert current["runtime_minutes"] == 125 and current["genres"] == "Drama"
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark, wh2):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        history = gold.dim_title_history(wh2.title_basics_silver, wh2.title_episode_silver)
+        starts = {r.effective_start_date for r in history.where("title_id = 'tt1'").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert starts == {dt.date(2025, 1, 1), dt.date(2025, 2, 1)}
