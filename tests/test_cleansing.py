@@ -102,3 +102,13 @@ def test_sets(spark):
     seen = spark.createDataFrame([("US",), ("ZZ",), (None,), ("ZZ",)], "region string")
     done = sets.complete_code_list(codes, seen, "code", "region")
     assert collect(done, "code", "name") == [("US", "United States"), ("ZZ", None), (None, "Nowhere")]
+
+
+def test_explode_then_collapse_gives_sorted_set(spark):
+    lists = [("a", "z,b,b,Á,a"), ("b", None), ("c", "x"), ("d", ",y,")]
+    df = spark.createDataFrame(lists, "k string, l string")
+    back = aggregates.collapse_list(cleansing.explode_list(df, "l", "item"), ["k"], "item")
+    got = dict(collect(back, "k", "item"))
+    for k, l in lists:
+        want = ",".join(sorted(set(l.split(",")))) if l is not None else ""
+        assert got[k] == want

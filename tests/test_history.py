@@ -42,3 +42,18 @@ def test_keep_changes_matches_single_window(spark):
     two = keep_changes(df, "k", None, ["a", "b"], ts="ts", tiebreak=["a", "b"])
     one = keep_changes(df, "k", order, ["a", "b"])
     assert _rows(two, ["k", "ts", "a", "b"]) == _rows(one, ["k", "ts", "a", "b"])
+
+
+def test_intervals_meet_end_to_start(spark):
+    df = _versions(spark, 13)
+    out = validity_intervals(df, "k", "ts", ["a", "b"]).collect()
+    by_key = {}
+    for r in out:
+        by_key.setdefault(r.k, []).append(r)
+    for rows in by_key.values():
+        rows.sort(key=lambda r: r.version_number)
+        assert [r.version_number for r in rows] == list(range(1, len(rows) + 1))
+        for prev, nxt in zip(rows, rows[1:]):
+            assert prev.effective_end_date == nxt.effective_start_date
+            assert prev.is_current_flag == 0
+        assert rows[-1].effective_end_date is None and rows[-1].is_current_flag == 1
