@@ -330,7 +330,7 @@ def person_professions_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.person_professions_audit(_wh(spark, raw_dir).name_profession_silver)
 
 
-def duplicate_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+def duplicate_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows, distinct rows and surplus rows per feed and file; writes both splits per feed.
 
     Each feed's rows are counted per distinct row once and stored; the
@@ -338,7 +338,7 @@ def duplicate_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     The feeds are independent, so their jobs are submitted together.
     """
     wh = _wh(spark, raw_dir)
-    out_dir = new_run_dir(spark, "duplicate_lines")
+    out_dir = out_dir or new_run_dir(spark, "duplicate_lines")
 
     def one_feed(table: str) -> DataFrame:
         feed = table.removesuffix("_raw")
@@ -450,5 +450,5 @@ def catalogue() -> dict:
         and fn.__module__ == __name__
         and not name.startswith("_")
         and name != "catalogue"
-        and list(inspect.signature(fn).parameters) == ["spark", "raw_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "raw_dir"]
     }

@@ -171,3 +171,17 @@ def test_narrow_types_then_cast(spark):
     assert kinds["d"] == ("BIGINT", 2, 0, 1, 3000000000)
     typed = profiling.apply_narrow_types(df, narrowed, "t")
     assert dict(typed.dtypes) == {"a": "smallint", "b": "int", "c": "string", "d": "bigint"}
+
+
+def test_duplicate_outputs_add_back_to_each_feed(spark, data_dir, scratch):
+    folder = f"{data_dir}/odd"
+    report = {(r.feed, r.source_file_name): r for r in jobs.duplicate_lines(spark, folder, out_dir=scratch).collect()}
+    for feed in ["title_basics", "title_principals"]:
+        raw = spark.read.parquet(f"{folder}/{feed}_raw.parquet")
+        unique = spark.read.parquet(f"{scratch}/{feed}_unique")
+        surplus = spark.read.parquet(f"{scratch}/{feed}_surplus")
+        assert unique.count() == raw.distinct().count()
+        both = unique.unionByName(surplus)
+        assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
+        rows = sum(r.rows for (f, _), r in report.items() if f == f"{feed}_raw")
+        assert rows == raw.count()
