@@ -13,6 +13,9 @@ Layers:
 * ``sources``    – schemas, feed readers and table / CSV sinks
 * ``streaming``  – incremental file ingestion with lineage
 * ``plans``      – the catalogue's table jobs, analytics and audits
+* ``jobs``       – one runnable job per query: ``job(spark, landed_folder)``
+
+``python -m reelhouse`` lists and runs jobs and warehouse refreshes.
 """
 
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]

@@ -1,7 +1,7 @@
 """Schemas, readers and writers for catalogue feeds and warehouse tables."""
 
 from reelhouse.sources.schemas import CODE_LIST_SCHEMAS, FEED_COLUMNS, FEEDS, LINEAGE, feed_schema
-from reelhouse.sources.feeds import read_code_list, read_feed, read_raw, read_table
+from reelhouse.sources.feeds import parse_tsv_lines, read_code_list, read_feed, read_raw, read_table
 from reelhouse.sources.sinks import (
     drop_table,
     export_extract,
@@ -20,6 +20,7 @@ __all__ = [
     "export_extract",
     "feed_schema",
     "materialize",
+    "parse_tsv_lines",
     "read_clean_csv",
     "read_code_list",
     "read_feed",
