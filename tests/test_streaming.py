@@ -1,10 +1,11 @@
 """Incremental ingest: each landed file once, reruns add nothing, restarts resume."""
 
 import datetime as dt
+import time
 
 from reelhouse.plans.prep import prep_title_ratings
 from reelhouse.sources.schemas import feed_schema
-from reelhouse.streaming.ingest import ingest_files
+from reelhouse.streaming.ingest import ingest_files, read_landed
 
 UTC = dt.timezone.utc
 
@@ -54,3 +55,31 @@ def test_restart_resumes_from_checkpoint(spark, scratch):
     _ingest(spark, landing, scratch)
     got = sorted(r.title_id for r in spark.read.parquet(f"{scratch}/bronze").collect())
     assert got == ["tt0", "tt1", "tt2", "tt3"]
+
+
+def test_stop_mid_backlog_then_restart_writes_each_row_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(4):
+        _land(spark, landing, f"ratings_{i}", [(f"tt{i}", "5.0", str(i + 1))], dt.datetime(2025, 1, 1 + i, tzinfo=UTC))
+    stream = prep_title_ratings(
+        read_landed(spark, f"{landing}/*", feed_schema("title_ratings"), "*.parquet", max_files_per_trigger=1)
+    )
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch}/checkpoint")
+        .option("path", f"{scratch}/bronze")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        deadline = time.time() + 60
+        while not [p for p in query.recentProgress if p.get("numInputRows", 0) > 0] and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    first = spark.read.parquet(f"{scratch}/bronze").count()
+    assert 1 <= first <= 4
+    _land(spark, landing, "ratings_4", [("tt4", "5.0", "5")], dt.datetime(2025, 1, 5, tzinfo=UTC))
+    _ingest(spark, landing, scratch)
+    got = sorted(r.title_id for r in spark.read.parquet(f"{scratch}/bronze").collect())
+    assert got == ["tt0", "tt1", "tt2", "tt3", "tt4"]
