@@ -110,18 +110,18 @@ class Warehouse:
     def ingest_all_bronze(self, feeds: list[str] | None = None) -> dict[str, DataFrame]:
         """Ingest several feeds with concurrently running streams; return their bronze tables."""
         feeds = list(feeds or FEEDS)
-        started = {
-            feed: start_ingest(
+        started = {}
+        for feed in feeds:
+            src, glob = self._landing(feed)
+            started[feed] = start_ingest(
                 self.spark,
-                self.raw_dir,
+                src,
                 feed_schema(feed),
                 self._bronze_path(feed),
                 f"{self.root}/_checkpoints/{feed}_bronze",
                 transform=prep.PREP_JOBS[feed],
-                file_glob=f"{feed}_raw.parquet",
+                file_glob=glob,
             )
-            for feed in feeds
-        }
         for query in started.values():
             finish_ingest(query)
         for feed in feeds:
@@ -130,6 +130,14 @@ class Warehouse:
             self._bronze[feed] = self.spark.read.schema(schema).parquet(self._bronze_path(feed))
         return {feed: self._bronze[feed] for feed in feeds}
 
+    def _landing(self, feed: str) -> tuple[str, str | None]:
+        """Where a feed's files land: its own folder of files, or one file in ``raw_dir``."""
+        table = f"{self.raw_dir}/{feed}_raw.parquet"
+        files = self.spark.read.schema(feed_schema(feed)).parquet(table).inputFiles()
+        if len(files) == 1 and files[0].rstrip("/").endswith(f"/{feed}_raw.parquet"):
+            return self.raw_dir, f"{feed}_raw.parquet"
+        return table, None
+
     def _bronze_path(self, feed: str) -> str:
         return f"{self.root}/bronze/{feed}_bronze"
 

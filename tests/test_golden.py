@@ -127,3 +127,14 @@ def test_dates_are_utc_whatever_the_session_zone(spark, wh2):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert starts == {dt.date(2025, 1, 1), dt.date(2025, 2, 1)}
+
+
+def test_bronze_ingest_reads_folder_tables(spark, wh):
+    # The tiny catalogue lands each feed as a folder of part files.
+    import tempfile
+
+    fresh = Warehouse(spark, wh.raw_dir, root=tempfile.mkdtemp(prefix="run-"))
+    bronze = fresh.ingest_all_bronze()
+    assert bronze["title_basics"].count() == 7
+    assert bronze["title_principals"].count() == 5
+    assert fresh.ingest_all_bronze()["title_basics"].count() == 7
