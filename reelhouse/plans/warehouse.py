@@ -107,8 +107,14 @@ class Warehouse:
         """Stream newly landed rows of a feed into its bronze table and return the table."""
         return self.ingest_all_bronze([feed])[feed]
 
-    def ingest_all_bronze(self, feeds: list[str] | None = None) -> dict[str, DataFrame]:
-        """Ingest several feeds with concurrently running streams; return their bronze tables."""
+    def ingest_all_bronze(
+        self, feeds: list[str] | None = None, max_files_per_trigger: int | None = None
+    ) -> dict[str, DataFrame]:
+        """Ingest several feeds with concurrently running streams; return their bronze tables.
+
+        ``max_files_per_trigger`` splits a large backlog of landed files into
+        several micro-batches, each committed on its own.
+        """
         feeds = list(feeds or FEEDS)
         started = {}
         for feed in feeds:
@@ -121,6 +127,7 @@ class Warehouse:
                 f"{self.root}/_checkpoints/{feed}_bronze",
                 transform=prep.PREP_JOBS[feed],
                 file_glob=glob,
+                max_files_per_trigger=max_files_per_trigger,
             )
         for query in started.values():
             finish_ingest(query)
