@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         df = jobs.catalogue()[args.job](spark, args.landed_dir)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
     else:

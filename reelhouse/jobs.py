@@ -345,8 +345,8 @@ def duplicate_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
         raw = wh.raw(feed)
         counted = materialize(count_copies(raw, raw.columns, "__copies"), f"{out_dir}/{feed}_counted")
         unique, surplus = split_counted(counted, "__copies")
-        unique.write.mode("overwrite").parquet(f"{out_dir}/{feed}_unique")
-        surplus.write.mode("overwrite").parquet(f"{out_dir}/{feed}_surplus")
+        unique.write.parquet(f"{out_dir}/{feed}_unique")
+        surplus.write.parquet(f"{out_dir}/{feed}_surplus")
         return audits.duplicate_lines_from_counts(counted, table, "__copies")
 
     with ThreadPoolExecutor(max_workers=len(FEED_TABLES)) as pool:
@@ -403,8 +403,8 @@ def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     out_dir = new_run_dir(spark, "quality_gate")
     gated = materialize(audits.title_quality_gate(wh.raw("title_basics")), f"{out_dir}/judged")
-    gated.where(F.col("passed")).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    gated.where(~F.col("passed")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    gated.where(F.col("passed")).write.parquet(f"{out_dir}/clean")
+    gated.where(~F.col("passed")).write.parquet(f"{out_dir}/quarantine")
     return gated
 
 

@@ -40,12 +40,13 @@ CSV_READ_OPTIONS = {
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table at ``path`` and return it read back.
+    """Write a new Parquet table at ``path`` and return it read back.
 
     Reading back cuts the lineage, so later jobs start from stored data and a
-    lost executor never forces the whole upstream plan to run again.
+    lost executor never forces the whole upstream plan to run again. The
+    write fails if ``path`` already exists: nothing is ever replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,13 +61,16 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def write_clean_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write comma CSV with a header and quotes only where needed."""
+    """Write comma CSV with a header and quotes only where needed to a new folder.
+
+    The write fails if ``path`` exists; earlier output is never deleted.
+    """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def export_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Overwrite a headed CSV extract and return the rows written."""
+    """Write a headed CSV extract to a new folder and return the rows written."""
     write_clean_csv(df, path, single_file=single_file)
     return df.sparkSession.read.options(**CSV_READ_OPTIONS).csv(path).count()
 

@@ -105,8 +105,10 @@ def test_export_round_trip_keeps_null_empty_and_spaces(spark, scratch):
 def test_extracts_read_back_equal(spark, data_dir, scratch):
     wh = Warehouse(spark, f"{data_dir}/sf0.001", root=scratch)
     report = {r.extract: r.rows for r in export_extracts(wh, f"{scratch}/extracts").collect()}
-    again = {r.extract: r.rows for r in export_extracts(wh, f"{scratch}/extracts").collect()}
+    again = {r.extract: r.rows for r in export_extracts(wh, f"{scratch}/rerun").collect()}
     assert report == again
+    with pytest.raises(Exception):
+        export_extracts(wh, f"{scratch}/extracts")
     for name, n in report.items():
         table = wh.table(name)
         assert n == table.count()
