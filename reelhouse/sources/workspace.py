@@ -37,5 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder for one job run, grouped under ``<shared>/reelhouse``.
+
+    Keeping every run of this library in one subfolder lets a retention
+    policy on the shared folder find and expire them together.
+    """
+    return f"{shared_dir(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
