@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import INT_PATTERN, is_missing, parse_int, trim_spaces
+from reelhouse.functions.text import is_missing, parse_int, trim_spaces
 from reelhouse.operators import profiling
 from reelhouse.operators.changes import snapshot_changes
 from reelhouse.operators.joins import missing_keys
@@ -234,15 +234,17 @@ def title_snapshot_changes(prep_title_basics: DataFrame, old_at: dt.datetime, ne
 
 
 __all__ = [
-    "INT_PATTERN",
     "audit_early_or_undated_titles",
     "audit_orphan_codes",
     "check_constraints",
     "duplicate_lines",
+    "duplicate_lines_from_counts",
     "feed_cells",
     "person_professions_audit",
     "title_quality_gate",
+    "title_quality_rules",
     "title_record_hash",
     "title_reconcile_counts",
     "title_snapshot_changes",
+    "title_state_at",
 ]
