@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import stored
-from reelhouse.llm.words import NOT_BLANK, find_words, mix, slices
+from reelhouse.llm.words import byte_class, find_words, mix, slices
 
 ORDER = 4
 #: N-grams share this many places in the model of each order, which bounds what every task holds.
 PLACES = 1 << 22
 UNKNOWN = "und"
+#: Bytes that letters are made of, once A-Z are lower-cased; some other non-ASCII characters too.
+_MAYBE_LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
 #: Nats a letter costs that no training text had.
 _UNSEEN = -12.0
 
@@ -153,7 +155,7 @@ def _look_up(arrays: tuple[np.ndarray, np.ndarray], places: np.ndarray) -> np.nd
 @functools.cache
 def _letters() -> np.ndarray:
     """The lower-case code point of every letter; a space for everything else."""
-    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 32 for i in range(0x110000)], dtype=np.int64)
+    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 32 for i in range(0x110000)], dtype=np.int32)
 
 
 class _Events(NamedTuple):
@@ -170,19 +172,19 @@ class _Events(NamedTuple):
 
 def _word_events(texts: pa.Array) -> tuple[_Events, np.ndarray, np.ndarray]:
     """The events of the distinct words; for each word of the batch, its text and its distinct word."""
-    words = find_words(texts, NOT_BLANK)
+    words = find_words(texts, _MAYBE_LETTERS)
     if not len(words.begin):
-        return _Events(np.zeros((0, ORDER), np.int64), np.zeros(0, np.int64)), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data = np.where(NOT_BLANK[words.data], words.data, np.uint8(32))
-    # Arrow wants the words end to end, so each takes the blanks before it along.
-    bounds = np.append(words.begin[:1], words.end).astype(np.int32)
-    distinct = pa.Array.from_buffers(pa.binary(), len(words.end), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
+        return _Events(np.zeros((0, ORDER), np.int32), np.zeros(0, np.int64)), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    # Arrow wants the words end to end.
+    bounds = np.append(0, np.cumsum(words.end - words.begin)).astype(np.int32)
+    data = pa.py_buffer(words.data[_MAYBE_LETTERS[words.data]])
+    distinct = pa.Array.from_buffers(pa.binary(), len(words.end), [None, pa.py_buffer(bounds), data]).dictionary_encode()
     text = (b"\n" + b"\n".join(distinct.dictionary.to_pylist()) + b"\n").decode("utf-8", "replace")
     raw = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     codes = _letters()[raw]
     letter = codes != 32
     at = np.flatnonzero(letter | np.append(False, letter[:-1]))
-    grams = np.full((len(at), ORDER), 32, dtype=np.int64)
+    grams = np.full((len(at), ORDER), 32, dtype=np.int32)
     grams[:, -1] = codes[at]
     inside = np.ones(len(at), dtype=bool)
     for k in range(1, ORDER):
@@ -200,15 +202,22 @@ def _number(grams: np.ndarray) -> np.ndarray:
     return total
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct gram first occurs, and for every gram which distinct one it is."""
+    packed = np.zeros(len(grams), dtype=np.uint64)
+    for k in range(ORDER):
+        packed = mix(packed + grams[:, k].astype(np.uint64))
+    return np.unique(packed, return_index=True, return_inverse=True)[1:]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch, "text"):
+        for rows in slices(batch, "text", 4 << 20):
             languages = rows.column("lang").dictionary_encode()
             events, texts, words = _word_events(rows.column("text"))
             if not len(events.word):
                 continue
-            packed = mix(mix(events.grams[:, 0].astype(np.uint64) << np.uint64(32) | events.grams[:, 1].astype(np.uint64)) + (events.grams[:, 2].astype(np.uint64) << np.uint64(32) | events.grams[:, 3].astype(np.uint64)))
-            _, sample, gram = np.unique(packed, return_index=True, return_inverse=True)
+            sample, gram = _distinct(events.grams)
             names = np.array(["".join(map(chr, row)) for row in events.grams[sample].tolist()], dtype=object)
             language = languages.indices.to_numpy(zero_copy_only=False)[texts]
             for i, name in enumerate(languages.dictionary.to_pylist()):
@@ -233,15 +242,15 @@ def _event_scores(grams: np.ndarray, model: Model) -> np.ndarray:
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     for batch in batches:
-        for rows in slices(batch, "text"):
+        for rows in slices(batch, "text", 4 << 20):
             n = rows.num_rows
             events, texts, words = _word_events(rows.column("text"))
             distinct = int(words.max(initial=-1)) + 1
             scores = np.zeros((distinct, len(model.languages)))
-            for k in range(0, len(events.word), 1 << 18):
-                part = _event_scores(events.grams[k : k + (1 << 18)], model)
-                for i in range(len(model.languages)):
-                    scores[:, i] += np.bincount(events.word[k : k + (1 << 18)], weights=part[:, i], minlength=distinct)
+            sample, gram = _distinct(events.grams)
+            known = _event_scores(events.grams[sample], model)
+            for i in range(len(model.languages)):
+                scores[:, i] = np.bincount(events.word, weights=known[gram, i], minlength=distinct)
             count = lambda of_word: np.bincount(texts, weights=of_word[words], minlength=n)
             letters = count(np.bincount(events.word[events.grams[:, -1] != 32], minlength=distinct))
             scored = np.maximum(count(np.bincount(events.word, minlength=distinct)), 1)

@@ -5,8 +5,10 @@ by its hash in one coordinate, which keeps the least value; from round 128 on
 all shingles go to one coordinate after the other, so none stays empty. Two
 sketches agree in a coordinate with the probability of the sets' similarity.
 Documents whose sketches agree in a whole band of four coordinates are
-compared by sketch, and pairs that may pass by their full shingle sets. At a
-similarity of 0.75 about one pair in 200,000 shares no band.
+compared by sketch; those that may be similar enough form a family, and within
+it the full shingle sets decide. At a similarity of 0.75 about one pair in
+200,000 shares no band. Neither step gives a row for each similar pair: a group
+is passed on as a tree of links, however large it is.
 
 Documents with equal shingle sets are one from the start: only the one with
 the smallest id is compared.
@@ -14,7 +16,7 @@ the smallest id is compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,10 @@ from reelhouse.llm.words import NOT_BLANK, distinct_grams, find_words, mix, slic
 
 COORDINATES = 128
 BAND = 4
-#: Members of one band value that are compared in one go; larger groups are compared block by block.
-BLOCK = 1024
-#: Of 128 coordinates: below the first, a similarity of 0.75 is out of the question (4.5 standard deviations);
-#: from the second on it is all but certain, and one chain of links stands for a group.
-MAYBE, SURELY = 74, 114
+#: Members of a group that are compared in one go, and their shingles; larger groups are compared block by block.
+BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
+#: With fewer equal coordinates of 128 a similarity of 0.75 is out of the question (4.5 standard deviations).
+MAYBE = 74
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -74,37 +75,32 @@ def _similar_pairs(documents: DataFrame, alone: DataFrame, words: int, percent:
     """Links ``a``, ``b`` between documents with different sets, enough to join all that belong together."""
     members = alone.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # A bucket of one block is compared as it is; with more, each pair of blocks meets once.
-    placed = (
-        members.join(shared, "bucket")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
-    candidates = (
-        placed.join(alone.select("doc_id", "sketch"), "doc_id")
-        .withColumn("cell", F.xxhash64("bucket", "low", "high"))
-        .repartition("cell")
-        .sortWithinPartitions("cell", "doc_id")
-        .select("cell", "doc_id", "sketch")
-        .mapInArrow(_compare_sketches, "a long, b long")
-        .distinct()
-    )
-    candidates = stored(candidates, "candidates")
+    buckets = members.join(shared.select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks")), "bucket")
+    sketches = _in_cells(buckets.withColumnRenamed("bucket", "group")).join(alone.select("doc_id", "sketch"), "doc_id")
+    maybe = _sorted_by_cell(sketches, "sketch").mapInArrow(lambda batches: _each_cell(batches, _alike_by_sketch), "a long, b long")
+
+    families = stored(components(maybe).select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "families")
+    sized = families.join(alone.select("doc_id", "n_shingles"), "doc_id")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    placed = _in_cells(families.join(sized.groupBy("group").agg(blocks.alias("blocks")), "group"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    wanted = candidates.select(F.col("a").alias("doc_id")).unionByName(candidates.select(F.col("b").alias("doc_id"))).distinct()
-    texts = stored(match(texts, stored(wanted, "wanted"), "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id"]), "candidate-texts")
-    return (
-        candidates.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-        .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(lambda batches: _confirm(batches, words, percent), "a long, b long")
+    texts = stored(match(texts, families.select("doc_id"), "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id"]), "family-texts")
+    return _sorted_by_cell(placed.join(texts, "doc_id"), "text").mapInArrow(
+        lambda batches: _each_cell(batches, lambda rows: _alike_by_text(rows, words, percent)), "a long, b long"
     )
 
 
+def _in_cells(grouped: DataFrame) -> DataFrame:
+    """Split each ``group`` into its number of ``blocks`` so that every two blocks meet in one ``cell``."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return grouped.withColumn("own", own).withColumn("other", other).select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+
+
+def _sorted_by_cell(placed: DataFrame, column: str) -> DataFrame:
+    return placed.repartition("cell").sortWithinPartitions("cell", "doc_id").select("cell", "doc_id", column)
+
+
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     found = find_words(texts, NOT_BLANK)
     return distinct_grams(*text_grams(word_hashes(found), found.first, words))
@@ -158,63 +154,69 @@ def fill_coordinates(grams: np.ndarray, owners: np.ndarray, n: int) -> np.ndarra
     return sketch.reshape(n, COORDINATES)
 
 
-def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each cell; cells come one after the other and may reach into the next batch."""
-    rest: pa.Table | None = None
+def _each_cell(batches: Iterator[pa.RecordBatch], alike: Callable[[pa.Table], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Link the members of each cell by ``alike``; cells lie one after the other and may reach into the next batch."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = (pa.concat_tables([rest, rows]) if rest is not None else rows).combine_chunks()
-        cells = rows.column("cell").to_numpy()
-        last = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0
-        rest = rows.slice(last)
-        yield from _compare_cells(rows.slice(0, last))
-    if rest is not None:
-        yield from _compare_cells(rest)
-
-
-def _compare_cells(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    if not rows.num_rows:
-        return
+        cells = batch.column("cell").to_numpy()
+        if not len(cells):
+            continue
+        last = int(np.searchsorted(cells, cells[-1]))
+        if last:
+            yield _links(pa.Table.from_batches([*rest, batch.slice(0, last)]), alike)
+            rest = []
+        elif rest and rest[0].column("cell")[0].as_py() != cells[0]:
+            yield _links(pa.Table.from_batches(rest), alike)
+            rest = []
+        rest.append(batch.slice(last))
+    if rest:
+        yield _links(pa.Table.from_batches(rest), alike)
+
+
+def _links(rows: pa.Table, alike: Callable[[pa.Table], np.ndarray]) -> pa.RecordBatch:
+    """For each cell in ``rows`` a tree of links over every group of members that are alike, directly or through others."""
+    rows = rows.combine_chunks()
     cells, ids = rows.column("cell").to_numpy(), rows.column("doc_id").to_numpy()
-    marks = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-    sizes = np.diff(np.append(starts, len(cells)))
-    two = starts[sizes == 2]
-    near = (marks[two] == marks[two + 1]).sum(axis=1) >= MAYBE
-    found = [np.stack([two[near], two[near] + 1], axis=1)]
-    for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
-        found.append(start + _links_of_cell(marks[start : start + size]))
-    pairs = np.concatenate(found)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
-
-
-def _links_of_cell(marks: np.ndarray) -> np.ndarray:
-    """Pairs to confirm: a tree over each group of surely similar members, and every doubtful pair between groups."""
-    n = len(marks)
-    agree = np.stack([(marks == row).sum(axis=1, dtype=np.int16) for row in marks])
-    group, pairs = np.full(n, -1), []
-    for root in range(n):
-        if group[root] >= 0:
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    pairs: list[tuple[int, int]] = []
+    for start, size in zip(starts.tolist(), np.diff(np.append(starts, len(cells))).tolist(), strict=True):
+        if size < 2:
             continue
-        group[root], front = root, [root]
-        while front:
-            node = front.pop()
-            more = np.flatnonzero((agree[node] >= SURELY) & (group < 0))
-            group[more] = root
-            front.extend(more.tolist())
-            pairs += [(node, other) for other in more.tolist()]
-    doubtful = np.argwhere(np.triu((agree >= MAYBE) & (group[:, None] != group[None, :])))
-    return np.concatenate([np.array(pairs, dtype=np.int64).reshape(-1, 2), doubtful])
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch, "text_a", 4 << 20):
-            n = rows.num_rows
-            grams_a, owners_a = _shingles(rows.column("text_a"), words)
-            grams_b, owners_b = _shingles(rows.column("text_b"), words)
-            _, owners = distinct_grams(np.concatenate([grams_a, grams_b]), np.concatenate([owners_a, owners_b]))
-            union = np.bincount(owners, minlength=n)
-            common = np.bincount(owners_a, minlength=n) + np.bincount(owners_b, minlength=n) - union
-            linked = pa.array((100 * common >= percent * union) & (union > 0))
-            yield pa.RecordBatch.from_arrays([rows.column("a").filter(linked), rows.column("b").filter(linked)], ["a", "b"])
+        near = alike(rows.slice(start, size))
+        free = np.ones(size, dtype=bool)
+        for root in range(size):
+            if not free[root]:
+                continue
+            free[root], front = False, [root]
+            while front:
+                node = front.pop()
+                more = np.flatnonzero(near[node] & free)
+                free[more] = False
+                front.extend(more.tolist())
+                pairs += [(start + node, start + other) for other in more.tolist()]
+    linked = np.array(pairs, dtype=np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked[:, 0]]), pa.array(ids[linked[:, 1]])], ["a", "b"])
+
+
+def _alike_by_sketch(rows: pa.Table) -> np.ndarray:
+    marks = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    return np.stack([(marks == row).sum(axis=1) >= MAYBE for row in marks])
+
+
+def _alike_by_text(rows: pa.Table, words: int, percent: int) -> np.ndarray:
+    """Which texts have sets that are similar enough, from a count of common shingles for every two of them."""
+    n = rows.num_rows
+    grams, owners = _shingles(rows.column("text").combine_chunks(), words)
+    sizes = np.bincount(owners, minlength=n)
+    _, column, holders = np.unique(grams, return_inverse=True, return_counts=True)
+    several = holders[column] > 1
+    column, owners = np.unique(column[several], return_inverse=True)[1], owners[several]
+    order = np.argsort(column, kind="stable")
+    column, owners = column[order], owners[order]
+    common = np.zeros((n, n), dtype=np.float32)  # counts stay far below 2**24, so they are exact
+    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(column, [first, first + 4096])
+        held = np.zeros((n, 4096), dtype=np.float32)
+        held[owners[a:b], column[a:b] - first] = 1
+        common += held @ held.T
+    return 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))

@@ -1,10 +1,10 @@
 """Token ids of whole batches of texts from a public tokenizer's file.
 
 A text's ids are those of its pieces in a row, where a piece is a run of white
-space and the run of other characters after it: no token of a tokenizer that
-splits at white space reaches from one piece into the next. So each distinct
-piece of a batch goes through the tokenizer once, which on prose is a small
-part of the text.
+space and the run of other characters after it, further cut where punctuation
+follows a letter: no token of a tokenizer that splits at white space and at
+punctuation reaches from one piece into the next. So each distinct piece goes
+through the tokenizer once, and each process remembers the latest ones.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from reelhouse.llm.words import text_bytes
+from reelhouse.llm.words import Words, byte_class, text_bytes, word_hashes
 
 #: Stands between pieces that are encoded as one text; a control character that no merge rule holds.
 _MARK = "\x01"
+#: Pieces that a process remembers; then it starts afresh.
+_MEMORY = 1_000_000
+_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
+_PUNCTUATION = byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 
 
 class TokenIds(NamedTuple):
@@ -53,7 +57,7 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int | None = None) ->
     pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data))
     distinct = pieces.dictionary_encode()
     codes = distinct.indices.to_numpy(zero_copy_only=False)
-    known = _encode_pieces(distinct.dictionary.to_pylist(), tokenizer)
+    known = _remembered(tokenizer).look_up(distinct.dictionary)
     lengths = known.length[codes]
     piece_ends = np.concatenate([[0], np.cumsum(lengths)])
     ids = known.ids[np.repeat(known.start[codes] - piece_ends[:-1], lengths) + np.arange(piece_ends[-1])]
@@ -64,7 +68,7 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int | None = None) ->
 
 
 def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Every text's start, and every space or line feed after a character that is surely not white space.
+    """Every text's start, every space or line feed after what is surely no white space, and punctuation after a letter.
 
     Where the character before may be Unicode white space there is no cut;
     the piece is then longer, which changes nothing but the time.
@@ -75,6 +79,7 @@ def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         solid = (before > 0x20) & (before < 0x7F)
         solid[1:] |= (before[1:] >= 0x80) & (before[:-1] >= 0xC3) & (before[:-1] < 0xE0)
         cut[1:] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & solid
+        cut[1:] |= _PUNCTUATION[data[1:]] & _LETTER[before]
     begins = bounds[:-1]
     cut[begins[begins < len(data)]] = True
     return np.flatnonzero(cut)
@@ -88,6 +93,47 @@ class _Pieces(NamedTuple):
     length: np.ndarray
 
 
+class _Memory:
+    """Pieces by hash, with a check of their length and outer bytes, and their ids."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.checks = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.known = _Pieces(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def look_up(self, pieces: pa.Array) -> _Pieces:
+        """The ids of distinct pieces; those not known yet are encoded."""
+        bounds, data = text_bytes(pieces)
+        keys = word_hashes(Words(data, bounds[:-1], bounds[1:], bounds))
+        checks = np.diff(bounds) << 16 | data[bounds[:-1]].astype(np.int64) << 8 | data[bounds[1:] - 1]
+        fresh = ~self._find(keys, checks)[1]
+        if fresh.any():
+            if len(self.keys) + int(fresh.sum()) > _MEMORY:
+                self.forget()
+                fresh[:] = True
+            new = _encode_pieces(pieces.filter(pa.array(fresh)).to_pylist(), self.tokenizer)
+            order = np.argsort(all_keys := np.concatenate([self.keys, keys[fresh]]), kind="stable")
+            self.keys, self.checks = all_keys[order], np.concatenate([self.checks, checks[fresh]])[order]
+            start = np.concatenate([self.known.start, new.start + len(self.known.ids)])[order]
+            self.known = _Pieces(np.concatenate([self.known.ids, new.ids]), start, np.concatenate([self.known.length, new.length])[order])
+        at = self._find(keys, checks)[0]
+        return _Pieces(self.known.ids, self.known.start[at], self.known.length[at])
+
+    def _find(self, keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, (self.keys[at] == keys) & (self.checks[at] == checks)
+
+
+@functools.lru_cache(maxsize=2)
+def _remembered(tokenizer: Tokenizer) -> _Memory:
+    return _Memory(tokenizer)
+
+
 def _encode_pieces(pieces: list[str], tokenizer: Tokenizer) -> _Pieces:
     """Encode distinct pieces: most of them joined by marks as one text, the odd ones singly."""
     joinable = [i for i, p in enumerate(pieces) if p[:1] in (" ", "\n") and not p[-1].isspace() and _MARK not in p]
