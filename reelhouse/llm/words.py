@@ -7,6 +7,7 @@ Hashes are 64-bit, seeded and equal on every machine.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts take about ``max_bytes``, so that memory stays bounded.
 
     No row is split: a text longer than ``max_bytes`` comes alone.
@@ -57,6 +58,15 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    _give_back()
+
+
+def _give_back() -> None:
+    """Return freed memory to the system: Python processes live through many tasks and share the executor's limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
