@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import match, stored
+from reelhouse.llm.tables import match, small_batches, stored
 from reelhouse.llm.words import ALPHANUMERIC, distinct_grams, find_words, gram_hashes, slices, text_grams, word_hashes
 
 WINDOW = 13
@@ -37,6 +37,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     comma-joined ids) and ``contaminated`` (at least a twentieth of the words
     are hit). Rows that share an id share the hits of the one with most.
     """
+    small_batches(documents.sparkSession)
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL").distinct(), "items")
     marks = stored(items.mapInArrow(_item_marks, "item_id string, text string, words int, mark long"), "item-marks")
     short = sorted(row[0] for row in marks.select("words").distinct().collect() if row[0] < WINDOW)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import stored
+from reelhouse.llm.tables import small_batches, stored
 from reelhouse.llm.words import byte_class, find_words, mix, slices
 
 ORDER = 4
@@ -54,6 +54,7 @@ def train(documents: DataFrame) -> Model:
     ``PLACES`` entries for each language. Without any letters in the table the
     model has no language.
     """
+    small_batches(documents.sparkSession)
     counted = documents.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(_count_grams, "lang string, gram string, n long")
     grams = stored(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "char-grams")
     languages = [row[0] for row in grams.select("lang").distinct().orderBy("lang").collect()]

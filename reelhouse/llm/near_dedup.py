@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
-from reelhouse.llm.tables import match, stored
+from reelhouse.llm.tables import match, small_batches, stored
 from reelhouse.llm.words import NOT_BLANK, distinct_grams, find_words, mix, slices, text_grams, word_hashes
 
 COORDINATES = 128
@@ -45,6 +45,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     smallest id reachable by links) and ``kept`` (true for that document).
     Rows that repeat an id share its component. An empty table gives no rows.
     """
+    small_batches(documents.sparkSession)
     sketched = stored(
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
             lambda batches: _sketch(batches, words),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import stored
+from reelhouse.llm.tables import small_batches, stored
 from reelhouse.llm.tokens import encode, load, read_vocabulary
 from reelhouse.llm.words import slices
 
@@ -52,6 +52,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: Capacity = C
     the document's ids, ``ids_crc32`` of them, ``sequence_id`` and ``offset``
     in the sequence. Repeated rows are packed each on its own.
     """
+    small_batches(documents.sparkSession)
     rules = read_vocabulary(vocabulary)
     cut = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         lambda batches: _pieces(batches, rules, capacity.tokens, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long"

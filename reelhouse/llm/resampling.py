@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import match, stored
+from reelhouse.llm.tables import match, small_batches, stored
 from reelhouse.llm.words import NOT_BLANK, find_words, gram_hashes, slices, word_hashes
 
 BUCKETS = 10_000
@@ -32,6 +32,7 @@ def resample(documents: DataFrame, targets: DataFrame, share: float = 0.5, seed:
     weights tie at the threshold are all selected, which only repeated rows
     do. Returns ``doc_id``, ``log_weight``, ``noisy_weight`` and ``selected``.
     """
+    small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marked = stored(targets.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("target", F.lit(True)), "targets")
     counted = match(texts, marked, "doc_id", "left", row_bytes=32).select("text", F.coalesce("target", F.lit(False)).alias("target"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.sources.sinks import materialize
@@ -12,6 +12,17 @@ from reelhouse.sources.workspace import new_run_dir
 BROADCAST_BYTES = 32 << 20
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session hand texts to Python in batches of ``rows`` at most.
+
+    Spark's default of 10,000 documents takes much of an executor's memory
+    outside the heap, both in the JVM and in Python. A lower setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared storage and read it back.
 

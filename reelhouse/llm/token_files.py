@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.packed_ints import pack, unpack
+from reelhouse.llm.tables import small_batches
 from reelhouse.llm.tokens import encode, load, read_vocabulary
 from reelhouse.llm.words import slices
 from reelhouse.sources.workspace import new_run_dir
@@ -34,6 +35,7 @@ def write_token_file(documents: DataFrame, path: str, vocabulary: str, end_id: i
     ascending ``doc_id`` order, null first; rows that share an id are ordered
     by a hash of the text. Returns the written pages.
     """
+    small_batches(documents.sparkSession)
     rules = read_vocabulary(vocabulary)
     ordered = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
