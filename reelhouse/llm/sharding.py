@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.tables import match
 from reelhouse.sources.workspace import new_run_dir
 
 
@@ -54,7 +55,7 @@ def read_shards(written: DataFrame) -> DataFrame:
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("size"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select("shard", (F.col("start") + F.col("place")).alias("slot"), "doc_id", "text")
+    return match(written, starts, ["shard", "bucket"], "inner").select("shard", (F.col("start") + F.col("place")).alias("slot"), "doc_id", "text")
 
 
 def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
