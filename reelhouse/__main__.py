@@ -13,6 +13,7 @@ rows. ``refresh`` ingests new files, rebuilds silver and gold under
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from reelhouse import jobs
 from reelhouse.plans.refresh import warehouse_refresh
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="ingest and rebuild the warehouse")
     refresh.add_argument("landed_dir")
     refresh.add_argument("warehouse_dir")
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, help="date whose year is the last of the year dimension; today if omitted")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
     else:
-        warehouse_refresh(spark, args.landed_dir, args.warehouse_dir).show(100, truncate=False)
+        warehouse_refresh(spark, args.landed_dir, args.warehouse_dir, as_of=args.as_of).show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -26,7 +26,7 @@ from reelhouse.sources.workspace import new_run_dir
 
 UTC = dt.timezone.utc
 
-# Catalogue states compared by the snapshot change report.
+# Catalogue states compared by the snapshot change report; the later one also ends the year dimension.
 SNAPSHOT_OLD = dt.datetime(2025, 3, 1, tzinfo=UTC)
 SNAPSHOT_NEW = dt.datetime(2025, 12, 6, tzinfo=UTC)
 
@@ -37,7 +37,7 @@ FEED_TABLES = [f"{f}_raw" for f in [
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse(spark, raw_dir)
+    return Warehouse(spark, raw_dir, as_of=SNAPSHOT_NEW.date())
 
 
 def _written(spark: SparkSession, label: str, df: DataFrame, layer: str) -> DataFrame:
@@ -238,6 +238,11 @@ def weighted_rating_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.weighted_rating_by_year(_movies(spark, raw_dir)[1])
 
 
+def rating_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Vote-weighted movie rating per release year and the change from the previous year."""
+    return analytics.rating_year_over_year(_movies(spark, raw_dir)[1])
+
+
 def movies_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Movies per release year and the change from the previous year."""
     return analytics.movies_year_over_year(_movies(spark, raw_dir)[1])
@@ -402,10 +407,10 @@ def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Judge raw title rows; write passing rows and quarantined rows with rule names."""
     wh = _wh(spark, raw_dir)
     out_dir = new_run_dir(spark, "quality_gate")
-    gated = materialize(audits.title_quality_gate(wh.raw("title_basics")), f"{out_dir}/judged")
-    gated.where(F.col("passed")).write.parquet(f"{out_dir}/clean")
-    gated.where(~F.col("passed")).write.parquet(f"{out_dir}/quarantine")
-    return gated
+    gated = materialize(audits.judged_titles(wh.raw("title_basics")), f"{out_dir}/judged")
+    gated.where(F.col("passed")).drop("passed", "failed_rules").write.parquet(f"{out_dir}/clean")
+    gated.where(~F.col("passed")).drop("passed").write.parquet(f"{out_dir}/quarantine")
+    return audits.verdicts(gated)
 
 
 def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -430,7 +435,7 @@ def title_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest, rebuild silver and gold, publish, and report each table's rows."""
-    return _warehouse_refresh(spark, raw_dir, new_run_dir(spark, "refresh"))
+    return _warehouse_refresh(spark, raw_dir, new_run_dir(spark, "refresh"), as_of=SNAPSHOT_NEW.date())
 
 
 def export_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:

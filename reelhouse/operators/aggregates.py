@@ -46,10 +46,8 @@ def classify_source(df: DataFrame, key: str, tag: str, out: str, both: str = "bo
 
 
 def weighted_mean(value: str, weight: str):
-    """``sum(value * weight) / sum(weight)`` summed exactly as decimals; NULL for zero weight."""
-    v = F.col(value).try_cast("decimal(24,4)")
-    w = F.col(weight).cast("decimal(20,0)")
-    num = F.sum(F.when(v.isNotNull() & w.isNotNull(), v * w))
-    den = F.sum(F.when(v.isNotNull() & w.isNotNull(), w))
-    # The sums are exact decimals; only the final ratio is a double.
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
+    """``sum(value * weight) / sum(weight)`` in doubles, without rounding; NULL for zero weight."""
+    v, w = F.col(value).cast("double"), F.col(weight).cast("double")
+    both = v.isNotNull() & w.isNotNull()
+    total = F.sum(F.when(both, w))
+    return F.when(total != 0, F.sum(F.when(both, v * w)) / total)

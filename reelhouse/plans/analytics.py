@@ -220,6 +220,18 @@ def votes_year_over_year(m: DataFrame) -> DataFrame:
     )
 
 
+def rating_year_over_year(m: DataFrame) -> DataFrame:
+    """Vote-weighted rating per release year with the change from the previous calendar year.
+
+    A change below 1e-9 is given as 0: it comes from the order of addition.
+    """
+    per_year = weighted_rating_by_year(m).select("year", "weighted_rating")
+    out = year_over_year(per_year, "weighted_rating").withColumnRenamed("previous_weighted_rating", "previous_rating")
+    change = F.when(F.abs("change") < 1e-9, 0.0).otherwise(F.col("change"))
+    relative = F.when(F.col("previous_rating") != 0, change / F.col("previous_rating"))
+    return out.withColumns({"change": change, "relative_change": relative})
+
+
 def movies_year_over_year(m: DataFrame) -> DataFrame:
     """Movies per release year with the change from the previous calendar year."""
     per_year = m.where(F.col("year").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("movies"))

@@ -116,12 +116,14 @@ def title_quality_rules(raw: DataFrame) -> dict[str, Column]:
     }
 
 
-def title_quality_gate(raw: DataFrame) -> DataFrame:
-    """Every raw title row with its failed rule names and a pass flag."""
-    gated = quality_gate(raw, title_quality_rules(raw), "failed_rules")
-    return gated.select(
-        F.col("tconst").alias("title_id"), "load_dt", "source_file_name", "passed", "failed_rules"
-    )
+def judged_titles(raw: DataFrame) -> DataFrame:
+    """Every raw title row, whole, with its failed rule names and a pass flag."""
+    return quality_gate(raw, title_quality_rules(raw), "failed_rules")
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """Which title row passed, and the rules that the others failed."""
+    return judged.select(F.col("tconst").alias("title_id"), "load_dt", "source_file_name", "passed", "failed_rules")
 
 
 def title_reconcile_counts(
@@ -241,7 +243,8 @@ __all__ = [
     "duplicate_lines_from_counts",
     "feed_cells",
     "person_professions_audit",
-    "title_quality_gate",
+    "judged_titles",
+    "verdicts",
     "title_quality_rules",
     "title_record_hash",
     "title_reconcile_counts",

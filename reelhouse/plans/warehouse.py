@@ -29,7 +29,6 @@ from reelhouse.sources.workspace import new_run_dir
 from reelhouse.streaming.ingest import finish_ingest, start_ingest
 
 # Catalogue snapshot date used when no other is given.
-DEFAULT_AS_OF = dt.date(2025, 12, 6)
 
 SILVER_TABLES = [
     "name_profession_silver", "person_knownfor_title_silver", "title_basics_silver",
@@ -74,7 +73,7 @@ class Warehouse:
         spark: SparkSession,
         raw_dir: str,
         root: str | None = None,
-        as_of: dt.date = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         write_all: bool = False,
         tables_dir: str | None = None,
     ) -> None:
@@ -82,7 +81,7 @@ class Warehouse:
         self.raw_dir = raw_dir
         self.root = root or new_run_dir(spark, "warehouse")
         self.tables_dir = tables_dir or f"{self.root}/tables"
-        self.as_of = as_of
+        self.as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
         self.write_all = write_all
         self._built: dict[str, DataFrame] = {}
         self._bronze: dict[str, DataFrame] = {}
