@@ -105,7 +105,7 @@ bronze_title_principals = _bronze("title_principals")
 
 def _table(name: str, doc: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        wh = Warehouse(spark, raw_dir)
+        wh = _wh(spark, raw_dir)
         return _written(spark, name, wh.table(name), "silver" if name.endswith("_silver") else "gold")
 
     job.__name__ = name
@@ -286,16 +286,19 @@ def multi_profession_people(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.multi_profession_people(_wh(spark, raw_dir).dim_person)
 
 
+def _popular_crew(wh: Warehouse, role: str) -> DataFrame:
+    people = gold.people(wh.name_profession_silver)
+    return analytics.popular_crew(wh.crew_members, wh.current_titles, people, wh.latest_ratings, role)
+
+
 def popular_directors(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top twenty directors by total current votes of their movies."""
-    wh = _wh(spark, raw_dir)
-    return analytics.popular_crew(wh.fact_title_crew, wh.dim_title, wh.dim_person, wh.latest_ratings, "director")
+    return _popular_crew(_wh(spark, raw_dir), "director")
 
 
 def popular_writers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top twenty writers by total current votes of their movies."""
-    wh = _wh(spark, raw_dir)
-    return analytics.popular_crew(wh.fact_title_crew, wh.dim_title, wh.dim_person, wh.latest_ratings, "writer")
+    return _popular_crew(_wh(spark, raw_dir), "writer")
 
 
 def seasons_vs_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -32,55 +32,15 @@ def validity_intervals(
     end: str = "effective_end_date",
     current: str = "is_current_flag",
     version: str = "version_number",
-    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number versions and give each a half-open validity interval.
 
     Versions are ordered by ``ts`` and then ``tiebreak`` (ascending, NULLs
     first). The start is the UTC date of ``ts``; the end is the next
     version's start (NULL for the newest, which gets the current flag 1).
-
-    The work is split in two levels so that no window holds all versions of
-    an entity: one window per entity runs over its distinct load instants
-    only (one row per instant, so it is bounded by the number of loads), and
-    one window per (entity, instant) orders the rows loaded at that instant.
-    ``order`` replaces the ordering entirely and uses one window per entity.
+    Input that is already partitioned by ``key`` is not shuffled again.
     """
-    if order is not None:
-        return _single_window_intervals(df, key, ts, order, start, end, current, version)
-    loads = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("__rows"))
-    by_load = Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_first())
-    earlier = by_load.rowsBetween(Window.unboundedPreceding, -1)
-    loads = loads.select(
-        F.col(key).alias("__k"),
-        F.col(ts).alias("__t"),
-        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"),
-        F.lead(utc_date(F.col(ts))).over(by_load).alias("__next_start"),
-        F.lead(F.lit(1)).over(by_load).isNull().alias("__last_load"),
-    )
-    within = Window.partitionBy(key, ts).orderBy(*_order(tiebreak)) if tiebreak else Window.partitionBy(key, ts).orderBy(F.lit(0))
-    rows = df.select(
-        "*",
-        F.row_number().over(within).alias("__rn"),
-        F.lead(F.lit(1)).over(within).isNull().alias("__last_in_load"),
-    )
-    joined = rows.join(
-        loads, rows[key].eqNullSafe(loads["__k"]) & rows[ts].eqNullSafe(loads["__t"]), "inner"
-    )
-    start_date = utc_date(F.col(ts))
-    return joined.select(
-        *df.columns,
-        start_date.alias(start),
-        F.when(~F.col("__last_in_load"), start_date).otherwise(F.col("__next_start")).alias(end),
-        F.when(F.col("__last_in_load") & F.col("__last_load"), 1).otherwise(0).alias(current),
-        (F.col("__before") + F.col("__rn")).cast("int").alias(version),
-    )
-
-
-def _single_window_intervals(
-    df: DataFrame, key: str, ts: str, order: Sequence[str], start: str, end: str, current: str, version: str
-) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*_order(order))
+    w = Window.partitionBy(key).orderBy(*_order([ts, *tiebreak]))
     start_date = utc_date(F.col(ts))
     return df.select(
         "*",
@@ -91,12 +51,6 @@ def _single_window_intervals(
     )
 
 
-def version_number(df: DataFrame, key: str, order: Sequence[str], name: str = "version_number") -> DataFrame:
-    """Number an entity's rows from 1 in ``order``."""
-    w = Window.partitionBy(key).orderBy(*_order(order))
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
-
-
 def same_as_previous(key: str, order: Sequence[Column], attrs: Sequence[str]) -> Column:
     """True when every attribute equals the previous row's (NULL equal to NULL)."""
     w = Window.partitionBy(key).orderBy(*order)
@@ -106,54 +60,7 @@ def same_as_previous(key: str, order: Sequence[Column], attrs: Sequence[str]) ->
     return cond
 
 
-def keep_changes(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column] | None,
-    attrs: Sequence[str],
-    ts: str | None = None,
-    tiebreak: Sequence[str] = (),
-) -> DataFrame:
-    """Drop rows whose attributes repeat the previous row of the same key.
-
-    With ``ts`` the rows are ordered by ``ts`` then ``tiebreak`` in two
-    levels, as in :func:`validity_intervals`: the previous row is found
-    inside the same load instant, or for a load's first row, from the last
-    row of the entity's previous load instant (a window over one row per
-    instant). Without ``ts``, one window per key follows ``order``.
-    """
-    if ts is None:
-        return (
-            df.withColumn("__same", same_as_previous(key, order, attrs))
-            .where(~F.col("__same"))
-            .drop("__same")
-        )
-    within = Window.partitionBy(key, ts).orderBy(*_order(tiebreak)) if tiebreak else Window.partitionBy(key, ts).orderBy(F.lit(0))
-    rows = df.select(
-        "*",
-        F.row_number().over(within).alias("__rn"),
-        F.lead(F.lit(1)).over(within).isNull().alias("__last_in_load"),
-        *[F.lag(F.col(a)).over(within).alias(f"__p_{a}") for a in attrs],
-    )
-    lasts = rows.where(F.col("__last_in_load")).select(
-        F.col(key).alias("__k"), F.col(ts).alias("__t"), *[F.col(a).alias(f"__l_{a}") for a in attrs]
-    )
-    by_load = Window.partitionBy("__k").orderBy(F.col("__t").asc_nulls_first())
-    previous_load = lasts.select(
-        "__k",
-        "__t",
-        F.lag(F.lit(1)).over(by_load).isNotNull().alias("__has_prev"),
-        *[F.lag(F.col(f"__l_{a}")).over(by_load).alias(f"__q_{a}") for a in attrs],
-    )
-    joined = rows.join(
-        previous_load,
-        rows[key].eqNullSafe(previous_load["__k"]) & rows[ts].eqNullSafe(previous_load["__t"]),
-        "inner",
-    )
-    later = F.col("__rn") > 1
-    same = F.when(later, F.lit(True)).otherwise(F.col("__has_prev"))
-    for a in attrs:
-        same = same & F.when(later, F.col(a).eqNullSafe(F.col(f"__p_{a}"))).otherwise(
-            F.col(a).eqNullSafe(F.col(f"__q_{a}"))
-        )
-    return joined.where(~same).select(*df.columns)
+def keep_changes(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
+    """Drop rows whose attributes repeat those of the previous row of the same key in ``order``."""
+    same = same_as_previous(key, _order(order), attrs)
+    return df.withColumn("__same", same).where(~F.col("__same")).drop("__same")

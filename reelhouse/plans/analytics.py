@@ -8,9 +8,8 @@ Shared definitions:
 * a movie's *release regions* (languages) are the distinct validated codes of
   its alternate titles over all loads.
 
-Group measures first reduce to one row per (group, title), so a title that
-reaches a group several ways still counts once. Vote-weighted ratings are
-summed as decimals, so the result does not depend on the order of addition.
+Titles, their genres and their release codes are distinct before they are
+grouped, so a title counts once per group without another shuffle.
 """
 
 from __future__ import annotations
@@ -28,12 +27,9 @@ EPISODE_BANDS = [(1, 9, "1-9"), (10, 49, "10-49"), (50, 199, "50-199"), (200, No
 def movies(dim_title: DataFrame, latest: DataFrame) -> DataFrame:
     """Current movies with their current rating (NULL when unrated).
 
-    ``dim_title`` may also be the current titles without surrogate keys; the
-    ``title_key`` column is kept when present.
+    ``dim_title`` may also be the current titles without surrogate keys.
     """
     cols = ["title_id", "primary_title", "year", "is_adult", "runtime_minutes", "genres"]
-    if "title_key" in dim_title.columns:
-        cols = ["title_key", *cols]
     m = dim_title.where(F.col("title_type") == "movie").select(*cols)
     return m.join(latest.select("title_id", "average_rating", "num_votes"), "title_id", "left")
 
@@ -54,8 +50,7 @@ def release_codes(titles: DataFrame, title_akas_silver: DataFrame, code: str, ou
 
 
 def _performance(grouped: DataFrame, keys: list[str]) -> DataFrame:
-    per_title = grouped.select(*keys, "title_id", "average_rating", "num_votes").dropDuplicates([*keys, "title_id"])
-    return per_title.groupBy(*keys).agg(
+    return grouped.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("average_rating").alias("rated_movies"),
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
@@ -87,11 +82,7 @@ def movie_performance_by_region(m: DataFrame, title_akas_silver: DataFrame) -> D
 
 
 def _weighted(grouped: DataFrame, keys: list[str]) -> DataFrame:
-    rated = (
-        grouped.where(F.col("average_rating").isNotNull())
-        .select(*keys, "title_id", "average_rating", "num_votes")
-        .dropDuplicates([*keys, "title_id"])
-    )
+    rated = grouped.where(F.col("average_rating").isNotNull())
     return rated.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rated_movies"),
         F.sum("num_votes").cast("bigint").alias("total_votes"),
@@ -166,13 +157,13 @@ def runtime_by_decade(m: DataFrame) -> DataFrame:
 
 def runtime_by_genre(m: DataFrame) -> DataFrame:
     """Count, mean and exact median movie runtime per genre, each movie once per genre."""
-    per_genre = title_genres(m).select("genre", "title_id", "runtime_minutes").dropDuplicates(["genre", "title_id"])
+    per_genre = title_genres(m)
     stats = per_genre.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"),
         F.count("runtime_minutes").alias("timed_movies"),
         F.avg("runtime_minutes").alias("mean_runtime"),
     )
-    median = exact_median(per_genre, ["genre"], "runtime_minutes", "median_runtime")
+    median = exact_median(per_genre.select("genre", "runtime_minutes"), ["genre"], "runtime_minutes", "median_runtime")
     return stats.join(median, "genre", "left").select(
         "genre", "movies", "timed_movies", "mean_runtime", "median_runtime"
     )
@@ -241,20 +232,20 @@ def movies_year_over_year(m: DataFrame) -> DataFrame:
 def releases_by_region(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
     """Distinct movies per release region."""
     rel = release_codes(m, title_akas_silver, "region", "region_code")
-    return rel.groupBy("region_code").agg(F.count_distinct("title_id").alias("movies"))
+    return rel.groupBy("region_code").agg(F.count(F.lit(1)).alias("movies"))
 
 
 def releases_by_language(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
     """Distinct movies per release language."""
     rel = release_codes(m, title_akas_silver, "language", "language_code")
-    return rel.groupBy("language_code").agg(F.count_distinct("title_id").alias("movies"))
+    return rel.groupBy("language_code").agg(F.count(F.lit(1)).alias("movies"))
 
 
 def regional_dominance_by_decade(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
     """Each region's share and rank of movie releases per decade."""
     dated = m.where(F.col("year").isNotNull()).withColumn("decade", _decade(F.col("year")))
     rel = release_codes(dated, title_akas_silver, "region", "region_code")
-    counts = rel.groupBy("decade", "region_code").agg(F.count_distinct("title_id").alias("movies"))
+    counts = rel.groupBy("decade", "region_code").agg(F.count(F.lit(1)).alias("movies"))
     by_decade = Window.partitionBy("decade")
     ranked = Window.partitionBy("decade").orderBy(F.col("movies").desc())
     return counts.select(
@@ -303,31 +294,25 @@ def multi_profession_people(dim_person: DataFrame) -> DataFrame:
 
 
 def popular_crew(
-    fact_title_crew: DataFrame,
-    dim_title: DataFrame,
-    dim_person: DataFrame,
-    latest: DataFrame,
-    role: str,
-    k: int = 20,
+    crew: DataFrame, current_titles: DataFrame, people: DataFrame, latest: DataFrame, role: str, k: int = 20
 ) -> DataFrame:
     """Top ``k`` people in a crew role by total current votes of their movies.
 
     ``orderBy(...).limit(k)`` runs as a per-partition top-k followed by a
     merge of ``k`` rows per partition, never a global sort.
     """
-    films = movies(dim_title, latest).select("title_key", "average_rating", "num_votes")
-    credits = (
-        fact_title_crew.where(F.col("crew_role") == role)
-        .select("title_key", "person_key")
-        .distinct()
-        .join(films, "title_key")
-    )
-    per_person = credits.groupBy("person_key").agg(
-        F.count_distinct("title_key").alias("movies"),
-        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
-        weighted_mean("average_rating", "num_votes").alias("weighted_rating"),
+    films = movies(current_titles, latest).select("title_id", "average_rating", "num_votes")
+    per_person = (
+        crew.where(F.col("crew_role") == role)
+        .join(films, "title_id")
+        .groupBy("person_id")
+        .agg(
+            F.count(F.lit(1)).alias("movies"),
+            F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+            weighted_mean("average_rating", "num_votes").alias("weighted_rating"),
+        )
     )
-    named = per_person.join(dim_person.select("person_key", "person_id", "person_name"), "person_key")
+    named = per_person.join(people.select("person_id", "person_name"), "person_id")
     top = named.orderBy(F.col("total_votes").desc(), F.col("person_id").asc()).limit(k)
     w = Window.orderBy(F.col("total_votes").desc(), F.col("person_id").asc())
     return top.select(
@@ -341,7 +326,7 @@ def seasons_vs_episodes(dim_title: DataFrame) -> DataFrame:
     episodes = dim_title.where(F.col("parent_title_id").isNotNull())
     per_series = episodes.groupBy("parent_title_id").agg(
         F.count_distinct("season_number").alias("seasons"),
-        F.count_distinct("title_id").alias("episodes"),
+        F.count(F.lit(1)).alias("episodes"),
     )
     parents = dim_title.select(F.col("title_id").alias("parent_title_id"), F.col("primary_title").alias("series_title"))
     return per_series.join(parents, "parent_title_id", "left").select(
@@ -386,7 +371,7 @@ def fact_episode_metrics(dim_title: DataFrame, latest: DataFrame) -> DataFrame:
     )
     rated = episodes.join(latest.select("title_id", "average_rating", "num_votes"), "title_id", "left")
     per_season = rated.groupBy("parent_title_id", "season_number").agg(
-        F.count_distinct("title_id").alias("episodes"),
+        F.count(F.lit(1)).alias("episodes"),
         F.count("average_rating").alias("rated_episodes"),
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
         F.avg("average_rating").alias("mean_rating"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import trim_spaces
 from reelhouse.operators.aggregates import classify_source, rollup_entity
-from reelhouse.operators.history import keep_changes, validity_intervals
+from reelhouse.operators.history import keep_changes, utc_date, validity_intervals
 from reelhouse.operators.joins import keep_known, loose_key
 from reelhouse.operators.keys import dense_key
 from reelhouse.operators.sets import complete_code_list, union_tagged
@@ -27,10 +27,12 @@ TITLE_ATTRIBUTES = [
     "title_type", "primary_title", "original_title", "is_adult", "year", "runtime_minutes",
 ]
 
+EPISODE_ATTRIBUTES = ["parent_title_id", "season_number", "episode_number"]
+
 # Tie-break order of versions loaded at the same instant.
 HISTORY_TIEBREAK = [
     "genres", "runtime_minutes", "primary_title", "original_title", "title_type", "is_adult",
-    "year", "parent_title_id", "season_number", "episode_number",
+    "year", *EPISODE_ATTRIBUTES,
 ]
 
 HISTORY_COLUMNS = [
@@ -86,13 +88,11 @@ def dim_role(title_principals_silver: DataFrame, name_profession_silver: DataFra
     )
 
 
-def dim_person(name_profession_silver: DataFrame, person_knownfor_title_silver: DataFrame) -> DataFrame:
-    """People with a profession: greatest name, sorted profession and known-for lists."""
+def people(name_profession_silver: DataFrame) -> DataFrame:
+    """People with at least one non-blank profession: greatest name over all rows, sorted professions."""
     item = trim_spaces("profession")
     present = item.isNotNull() & (item != "")
-    # The name is the greatest over all of the person's rows; only people
-    # with at least one non-blank profession are kept.
-    people = (
+    return (
         name_profession_silver.groupBy("person_id")
         .agg(
             F.max("primary_name").alias("person_name"),
@@ -102,13 +102,17 @@ def dim_person(name_profession_silver: DataFrame, person_knownfor_title_silver:
         .where(F.col("__has_profession") == 1)
         .drop("__has_profession")
     )
+
+
+def dim_person(name_profession_silver: DataFrame, person_knownfor_title_silver: DataFrame) -> DataFrame:
+    """People with a profession: greatest name, sorted profession and known-for lists."""
     known = rollup_entity(
         person_knownfor_title_silver.select("person_id", "known_for_title"),
         "person_id",
         pick={},
         sets={"known_for_titles": "known_for_title"},
     )
-    joined = people.join(known, "person_id", "left").withColumn(
+    joined = people(name_profession_silver).join(known, "person_id", "left").withColumn(
         "known_for_titles", F.coalesce("known_for_titles", F.lit(""))
     )
     return dense_key(joined, ["person_id"], "person_key", distinct_input=True).select(
@@ -138,6 +142,20 @@ def _complete(listed: DataFrame, akas: DataFrame, observed: str, code: str, name
     return complete_code_list(listed, akas, code, observed).select(code, name)
 
 
+def _title_versions(title_basics_silver: DataFrame) -> DataFrame:
+    """One row per title, attributes and load instant, with its genres collapsed into one list.
+
+    Rows are dealt by title first, so every later step on the versions of a
+    title (collapsing, joining episodes, numbering) finds them in one place.
+    """
+    by_title = title_basics_silver.where(F.col("title_id").isNotNull()).repartition("title_id")
+    return (
+        by_title.groupBy("title_id", *TITLE_ATTRIBUTES, "load_dt")
+        .agg(F.concat_ws(",", F.array_sort(F.collect_set("genre"))).alias("genres"))
+        .withColumnRenamed("load_dt", "load_ts")
+    )
+
+
 def dim_title_history(title_basics_silver: DataFrame, title_episode_silver: DataFrame) -> DataFrame:
     """Type-2 title history: one version per title and load, no change detection.
 
@@ -146,41 +164,50 @@ def dim_title_history(title_basics_silver: DataFrame, title_episode_silver: Data
     versions). Versions are ordered by load instant, then by the remaining
     columns so that ties resolve the same way on every run.
     """
-    keys = ["title_id", *TITLE_ATTRIBUTES, "load_dt"]
-    collapsed = title_basics_silver.groupBy(*keys).agg(
-        F.concat_ws(",", F.array_sort(F.collect_set("genre"))).alias("genres")
-    )
-    episodes = title_episode_silver.select(
-        "title_id", "parent_title_id", "season_number", "episode_number"
-    ).where(F.col("title_id").isNotNull())
-    joined = (
-        collapsed.where(F.col("title_id").isNotNull())
-        .join(episodes, "title_id", "left")
-        .withColumnRenamed("load_dt", "load_ts")
-    )
+    episodes = title_episode_silver.where(F.col("title_id").isNotNull()).select("title_id", *EPISODE_ATTRIBUTES)
+    joined = _title_versions(title_basics_silver).join(episodes, "title_id", "left")
     return validity_intervals(joined, "title_id", "load_ts", HISTORY_TIEBREAK).select(*HISTORY_COLUMNS)
 
 
 def title_history_changes_only(history: DataFrame) -> DataFrame:
     """Keep a version only when its attributes differ from the previous version."""
-    # The history's version number follows load time first, so ordering by
-    # (load time, version) keeps the history's order, tie-breaks included.
-    kept = keep_changes(
-        history, "title_id", None, HISTORY_CHANGE_ATTRIBUTES, ts="load_ts", tiebreak=["version_number"]
+    kept = keep_changes(history, "title_id", ["version_number"], HISTORY_CHANGE_ATTRIBUTES)
+    base = kept.select(
+        "title_id", *HISTORY_CHANGE_ATTRIBUTES, "load_ts", F.col("version_number").alias("__v")
     )
-    base = kept.drop("effective_start_date", "effective_end_date", "is_current_flag", "version_number")
-    base = kept.select(*base.columns, F.col("version_number").alias("__v"))
+    # The history's version number follows load time first and holds its tie-breaks.
     return validity_intervals(base, "title_id", "load_ts", ["__v"]).select(*HISTORY_COLUMNS)
 
 
-def current_titles(history: DataFrame) -> DataFrame:
-    """The rows of :func:`dim_title` without the surrogate key, for jobs that never use it."""
-    return history.where(F.col("is_current_flag") == 1)
+def current_titles(title_basics_silver: DataFrame, title_episode_silver: DataFrame) -> DataFrame:
+    """The current rows of :func:`dim_title_history`, without building the history.
+
+    A title's last version is its greatest one in the history's order, joined
+    with the greatest of its episode rows; ``max`` over a struct finds both.
+    Its version number is the number of versions times that of episode rows.
+    """
+    own = [c for c in HISTORY_TIEBREAK if c not in EPISODE_ATTRIBUTES]
+    latest = _title_versions(title_basics_silver).groupBy("title_id").agg(
+        F.max(F.struct("load_ts", *own)).alias("__v"), F.count(F.lit(1)).alias("__versions")
+    )
+    episodes = (
+        title_episode_silver.where(F.col("title_id").isNotNull())
+        .groupBy("title_id")
+        .agg(F.max(F.struct(*EPISODE_ATTRIBUTES)).alias("__e"), F.count(F.lit(1)).alias("__episodes"))
+    )
+    return latest.join(episodes, "title_id", "left").select(
+        "title_id",
+        "__v.*",
+        *[F.col(f"__e.{c}").alias(c) for c in EPISODE_ATTRIBUTES],
+        utc_date(F.col("__v.load_ts")).alias("effective_start_date"),
+        F.lit(None).cast("date").alias("effective_end_date"),
+        F.lit(1).alias("is_current_flag"),
+        (F.col("__versions") * F.coalesce("__episodes", F.lit(1))).cast("int").alias("version_number"),
+    ).select(*HISTORY_COLUMNS)
 
 
-def dim_title(history: DataFrame) -> DataFrame:
+def dim_title(current: DataFrame) -> DataFrame:
     """Current version of every title, keyed by title id (text order)."""
-    current = history.where(F.col("is_current_flag") == 1)
     keyed = dense_key(current, ["title_id"], "title_key", distinct_input=True)
     return keyed.select(
         "title_key", "season_number", "episode_number", "parent_title_id", "title_id",
@@ -195,9 +222,10 @@ def dim_person_history(prep_name_basics: DataFrame) -> DataFrame:
     rows = (
         prep_name_basics.where(F.col("person_id").isNotNull())
         .select("person_id", *PERSON_ATTRIBUTES, "load_dt")
+        .repartition("person_id")
         .distinct()
     )
-    kept = keep_changes(rows, "person_id", None, PERSON_ATTRIBUTES, ts="load_dt", tiebreak=PERSON_ATTRIBUTES)
+    kept = keep_changes(rows, "person_id", ["load_dt", *PERSON_ATTRIBUTES], PERSON_ATTRIBUTES)
     out = validity_intervals(kept, "person_id", "load_dt", PERSON_ATTRIBUTES)
     return out.select(
         "person_id", *PERSON_ATTRIBUTES, "effective_start_date", "effective_end_date",
@@ -214,13 +242,13 @@ def fact_title_credit(
 ) -> DataFrame:
     """One row per credit whose title, person, role and year resolve; the id ranks the four keys."""
     titles = dim_title_df.select("title_id", "title_key", F.col("year").alias("__year"))
-    people = dim_person_df.select("person_id", "person_key")
+    persons = dim_person_df.select("person_id", "person_key")
     roles = dim_role_df.select(F.col("role_name").alias("category"), "role_key")
     years = F.broadcast(dim_year_df.select(F.col("year").alias("__year"), "year_key"))
     credits = (
         title_principals_silver.select("title_id", "person_id", "category", "ordering", "characters")
         .join(titles, "title_id")
-        .join(people, "person_id")
+        .join(persons, "person_id")
         .join(roles, "category")
         .join(years, "__year")
     )
@@ -281,25 +309,23 @@ def bridge_title_region_language(
     return keyed.select("title_region_language_key", "title_key", "region_code", "language_code")
 
 
-def fact_title_crew(
-    title_director_silver: DataFrame,
-    title_writer_silver: DataFrame,
-    dim_title_df: DataFrame,
-    dim_person_df: DataFrame,
-) -> DataFrame:
-    """Distinct (title, person, crew role) for directors and writers that resolve."""
-    items = union_tagged(
+def crew_members(title_director_silver: DataFrame, title_writer_silver: DataFrame) -> DataFrame:
+    """Distinct (title id, person id, crew role) of listed directors and writers."""
+    return union_tagged(
         [
             (title_director_silver.select("title_id", F.col("director_id").alias("person_id")), "director"),
             (title_writer_silver.select("title_id", F.col("writer_id").alias("person_id")), "writer"),
         ],
         "crew_role",
     ).where(F.col("person_id").isNotNull() & F.col("title_id").isNotNull()).distinct()
+
+
+def fact_title_crew(crew: DataFrame, dim_title_df: DataFrame, dim_person_df: DataFrame) -> DataFrame:
+    """The :func:`crew_members` whose title and person resolve, by their keys."""
     return (
-        items.join(dim_title_df.select("title_id", "title_key"), "title_id")
+        crew.join(dim_title_df.select("title_id", "title_key"), "title_id")
         .join(dim_person_df.select("person_id", "person_key"), "person_id")
         .select("title_key", "person_key", "crew_role")
-        .distinct()
     )
 
 

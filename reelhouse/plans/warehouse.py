@@ -28,8 +28,6 @@ from reelhouse.sources.sinks import materialize
 from reelhouse.sources.workspace import new_run_dir
 from reelhouse.streaming.ingest import finish_ingest, start_ingest
 
-# Catalogue snapshot date used when no other is given.
-
 SILVER_TABLES = [
     "name_profession_silver", "person_knownfor_title_silver", "title_basics_silver",
     "title_director_silver", "title_writer_silver", "title_episode_silver",
@@ -166,8 +164,8 @@ class Warehouse:
         with lock:
             if name not in self._built:
                 df = self._builders()[name]()
-                if self.write_all:
-                    df = materialize(df, f"{self.tables_dir}/{LAYERS.get(name, 'gold')}/{name}")
+                if self.write_all and name in LAYERS:
+                    df = materialize(df, f"{self.tables_dir}/{LAYERS[name]}/{name}")
                 self._built[name] = df
         return self._built[name]
 
@@ -208,8 +206,8 @@ class Warehouse:
             "dim_language": lambda: gold.dim_language(t("prep_language_codes"), t("title_akas_silver")),
             "dim_region": lambda: gold.dim_region(t("prep_region_codes"), t("title_akas_silver")),
             "dim_title_history": lambda: gold.dim_title_history(t("title_basics_silver"), t("title_episode_silver")),
-            "dim_title": lambda: gold.dim_title(t("dim_title_history")),
-            "current_titles": lambda: gold.current_titles(t("dim_title_history")),
+            "dim_title": lambda: gold.dim_title(t("current_titles")),
+            "current_titles": self._current_titles,
             "fact_title_credit": lambda: gold.fact_title_credit(
                 t("title_principals_silver"), t("dim_title"), t("dim_person"), t("dim_role"), t("dim_year")
             ),
@@ -218,11 +216,13 @@ class Warehouse:
             "bridge_title_region_language": lambda: gold.bridge_title_region_language(
                 t("title_akas_silver"), t("dim_title"), t("dim_region"), t("dim_language")
             ),
-            "fact_title_crew": lambda: gold.fact_title_crew(
-                t("title_director_silver"), t("title_writer_silver"), t("dim_title"), t("dim_person")
-            ),
+            "crew_members": lambda: gold.crew_members(t("title_director_silver"), t("title_writer_silver")),
+            "fact_title_crew": lambda: gold.fact_title_crew(t("crew_members"), t("dim_title"), t("dim_person")),
             "latest_ratings": lambda: gold.latest_ratings(self.bronze("title_ratings")),
         }
 
-    def all_feeds(self) -> list[str]:
-        return list(FEEDS)
+    def _current_titles(self) -> DataFrame:
+        """Current title rows: read from the written history if there is one, else built without it."""
+        if self.write_all:
+            return self.table("dim_title_history").where("is_current_flag = 1")
+        return gold.current_titles(self.table("title_basics_silver"), self.table("title_episode_silver"))

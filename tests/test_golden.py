@@ -118,6 +118,18 @@ def test_second_load_history(wh2):
     assert current["runtime_minutes"] == 125 and current["genres"] == "Drama"
 
 
+def test_current_titles_are_the_last_versions_of_the_history(wh2):
+    columns = wh2.dim_title_history.columns
+    last = wh2.dim_title_history.where("is_current_flag = 1")
+    assert sorted(map(str, wh2.current_titles.select(columns).collect())) == sorted(map(str, last.collect()))
+
+
+def test_history_and_current_titles_read_each_feed_once(wh2):
+    for table in (wh2.dim_title_history, wh2.current_titles):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 2
+
+
 def test_dates_are_utc_whatever_the_session_zone(spark, wh2):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

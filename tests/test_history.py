@@ -1,11 +1,9 @@
-"""Two-level history operators equal their single-window definitions."""
+"""History operators equal a plain ordering of each entity's versions in Python."""
 
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
-from reelhouse.operators.history import _single_window_intervals, keep_changes, validity_intervals
+from reelhouse.operators.history import keep_changes, validity_intervals
 
 UTC = dt.timezone.utc
 
@@ -20,28 +18,45 @@ def _versions(spark, seed):
     return spark.createDataFrame(rows, "k string, ts timestamp, a string, b int")
 
 
-def _rows(df, cols):
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
+def _nulls_first(*values):
+    return tuple((v is not None, v) if v is not None else (False,) for v in values)
+
+
+def _ordered(df):
+    """Each key's rows in the order of load time, then ``a`` and ``b``."""
+    by_key = {}
+    for r in df.collect():
+        by_key.setdefault(r.k, []).append((r.ts, r.a, r.b))
+    return {k: sorted(rows, key=lambda r: _nulls_first(*r)) for k, rows in by_key.items()}
+
+
+def _as_multiset(rows):
+    return sorted(rows, key=str)
 
 
-def test_intervals_match_single_window(spark):
+def test_intervals_match_a_plain_ordering(spark):
     df = _versions(spark, 11)
-    two = validity_intervals(df, "k", "ts", ["a", "b"])
-    one = _single_window_intervals(
-        df, "k", "ts", ["ts", "a", "b"], "effective_start_date", "effective_end_date", "is_current_flag", "version_number"
-    )
-    cols = ["k", "ts", "a", "b", "effective_start_date", "effective_end_date", "is_current_flag", "version_number"]
-    assert _rows(two, cols) == _rows(one, cols)
-    current = two.where("is_current_flag = 1").groupBy("k").count()
-    assert current.where(F.col("count") != 1).count() == 0
-
-
-def test_keep_changes_matches_single_window(spark):
-    df = _versions(spark, 12).distinct()
-    order = [F.col(c).asc_nulls_first() for c in ["ts", "a", "b"]]
-    two = keep_changes(df, "k", None, ["a", "b"], ts="ts", tiebreak=["a", "b"])
-    one = keep_changes(df, "k", order, ["a", "b"])
-    assert _rows(two, ["k", "ts", "a", "b"]) == _rows(one, ["k", "ts", "a", "b"])
+    expected = []
+    for k, rows in _ordered(df).items():
+        for i, (ts, a, b) in enumerate(rows):
+            last = i == len(rows) - 1
+            end = None if last else rows[i + 1][0].date()
+            expected.append((k, ts, a, b, ts.date(), end, int(last), i + 1))
+    got = [tuple(r) for r in validity_intervals(df, "k", "ts", ["a", "b"]).collect()]
+    assert _as_multiset(got) == _as_multiset(expected)
+
+
+def test_keep_changes_matches_a_plain_ordering(spark):
+    df = _versions(spark, 12)
+    expected = []
+    for k, rows in _ordered(df).items():
+        previous = None
+        for ts, a, b in rows:
+            if previous != (a, b):
+                expected.append((k, ts, a, b))
+            previous = (a, b)
+    got = [tuple(r) for r in keep_changes(df, "k", ["ts", "a", "b"], ["a", "b"]).collect()]
+    assert _as_multiset(got) == _as_multiset(expected)
 
 
 def test_intervals_meet_end_to_start(spark):
