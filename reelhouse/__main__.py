@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("landed_dir")
     refresh.add_argument("warehouse_dir")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat, help="date whose year is the last of the year dimension; today if omitted")
+    refresh.add_argument("--text-dir", help="folder with raw tab-separated files in one subfolder per feed")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(args.show, truncate=False)
     else:
-        warehouse_refresh(spark, args.landed_dir, args.warehouse_dir, as_of=args.as_of).show(100, truncate=False)
+        warehouse_refresh(spark, args.landed_dir, args.warehouse_dir, as_of=args.as_of, text_dir=args.text_dir).show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -2,27 +2,31 @@
 
 Each job takes a ``SparkSession`` and the folder holding the landed
 ``<feed>_raw.parquet`` tables and returns a DataFrame. Jobs that the
-warehouse persists (silver and gold tables, bronze ingests, extracts, audit
-outputs) write their tables under a fresh folder inside the session's shared
-folder (``spark.checkpoint.dir``) and return what they wrote, read back.
+warehouse persists (silver and gold tables, extracts, audit outputs) write
+their tables under a fresh folder inside the session's shared folder
+(``spark.checkpoint.dir``) and return what they wrote, read back. Bronze
+ingests and the refresh keep a lasting folder there and go on from where the
+last run ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import profiling
 from reelhouse.operators.quality import count_copies, split_counted
-from reelhouse.plans import analytics, audits, gold, prep
+from reelhouse.plans import analytics, audits, collaboration, gold, prep
 from reelhouse.plans.refresh import export_extracts as _export_extracts
 from reelhouse.plans.refresh import warehouse_refresh as _warehouse_refresh
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.sources.schemas import FEEDS
 from reelhouse.sources.sinks import materialize
-from reelhouse.sources.workspace import new_run_dir
+from reelhouse.sources.workspace import lasting_dir, new_run_dir
 
 UTC = dt.timezone.utc
 
@@ -30,10 +34,7 @@ UTC = dt.timezone.utc
 SNAPSHOT_OLD = dt.datetime(2025, 3, 1, tzinfo=UTC)
 SNAPSHOT_NEW = dt.datetime(2025, 12, 6, tzinfo=UTC)
 
-FEED_TABLES = [f"{f}_raw" for f in [
-    "title_basics", "name_basics", "title_crew", "title_episode", "title_ratings",
-    "title_akas", "title_principals",
-]]
+FEED_TABLES = [f"{feed}_raw" for feed in FEEDS]
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -82,12 +83,15 @@ def prep_region_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _bronze(feed: str):
-    def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        wh = _wh(spark, raw_dir)
-        return wh.ingest_bronze(feed)
+    def job(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+        root = root or lasting_dir(spark, f"bronze_{feed}", [f"{raw_dir}/{feed}_raw.parquet"])
+        return Warehouse(spark, raw_dir, root=root).ingest_bronze(feed)
 
     job.__name__ = f"bronze_{feed}"
-    job.__doc__ = f"Stream the landed {feed.replace('_', ' ')} files into their bronze table."
+    job.__doc__ = (
+        f"Stream newly landed {feed.replace('_', ' ')} files into their bronze table.\n\n"
+        "The table and its progress stay in ``root``, by default a folder that belongs to the landed table."
+    )
     return job
 
 
@@ -243,6 +247,12 @@ def rating_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.rating_year_over_year(_movies(spark, raw_dir)[1])
 
 
+def rating_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every title's ratings over time, with votes gained and the title details then in force."""
+    wh = _wh(spark, raw_dir)
+    return analytics.rating_history(wh.bronze("title_ratings"), wh.dim_title_history)
+
+
 def movies_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Movies per release year and the change from the previous year."""
     return analytics.movies_year_over_year(_movies(spark, raw_dir)[1])
@@ -286,6 +296,19 @@ def multi_profession_people(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.multi_profession_people(_wh(spark, raw_dir).dim_person)
 
 
+def person_careers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per credited person: titles, first and last year, and the role held in most titles."""
+    wh = _wh(spark, raw_dir)
+    return analytics.person_careers(wh.fact_title_credit, wh.dim_person, wh.dim_role)
+
+
+def collaboration_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fewest shared movies between each credited person and the one with the most movies."""
+    wh = _wh(spark, raw_dir)
+    movies = wh.current_titles.where("title_type = 'movie'")
+    return collaboration.collaboration_distance(wh.title_principals_silver, movies, new_run_dir(spark, "collaboration"))
+
+
 def _popular_crew(wh: Warehouse, role: str) -> DataFrame:
     people = gold.people(wh.name_profession_silver)
     return analytics.popular_crew(wh.crew_members, wh.current_titles, people, wh.latest_ratings, role)
@@ -306,6 +329,11 @@ def seasons_vs_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.seasons_vs_episodes(_wh(spark, raw_dir).current_titles)
 
 
+def missing_episodes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs of episode numbers missing from each season of each series."""
+    return analytics.missing_episodes(_wh(spark, raw_dir).current_titles)
+
+
 def episode_volume_vs_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Series count and their own ratings per band of episode count."""
     wh = _wh(spark, raw_dir)
@@ -365,6 +393,13 @@ def duplicate_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     return materialize(report, f"{out_dir}/report")
 
 
+def load_change_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per landed file of every feed: how many records were new, changed or merely resent."""
+    wh = _wh(spark, raw_dir)
+    reports = [audits.load_changes(wh.raw(feed), feed) for feed in FEEDS]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _cells(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return audits.feed_cells({t: wh.raw(t.removesuffix("_raw")) for t in FEED_TABLES})
@@ -436,9 +471,13 @@ def title_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -- refresh and extracts ---------------------------------------------------
 
 
-def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Ingest, rebuild silver and gold, publish, and report each table's rows."""
-    return _warehouse_refresh(spark, raw_dir, new_run_dir(spark, "refresh"), as_of=SNAPSHOT_NEW.date())
+def warehouse_refresh(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest what has newly landed, rebuild silver and gold, publish, and report each table's rows.
+
+    The warehouse stays in ``root``, by default a folder that belongs to the landed tables.
+    """
+    root = root or lasting_dir(spark, "warehouse", [f"{raw_dir}/{table}.parquet" for table in FEED_TABLES])
+    return _warehouse_refresh(spark, raw_dir, root, as_of=SNAPSHOT_NEW.date())
 
 
 def export_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -398,3 +398,85 @@ def series_preference_trend(dim_title: DataFrame, latest: DataFrame) -> DataFram
         F.sum("num_votes").cast("bigint").alias("total_votes"),
         weighted_mean("average_rating", "num_votes").alias("weighted_rating"),
     )
+
+
+def rating_history(prep_title_ratings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every title's ratings over time, with the votes gained and the title details then in force.
+
+    One row per title and load instant; of several, the one with the greatest
+    file name, votes and rating. Ratings and title versions are merged into
+    one timeline per title, so no range join is needed: a rating takes the
+    last version loaded up to its own instant, or NULLs if there is none.
+    """
+    complete = F.col("title_id").isNotNull() & F.col("average_rating").isNotNull() & F.col("num_votes").isNotNull()
+    ratings = (
+        prep_title_ratings.where(complete)
+        .groupBy("title_id", "load_dt")
+        .agg(F.max(F.struct("source_file_name", "num_votes", "average_rating")).alias("rating"))
+        .select("title_id", "load_dt", "rating", F.lit(True).alias("is_rating"))
+    )
+    details = F.struct(F.col("version_number").alias("title_version"), "primary_title", "genres")
+    versions = history.where(F.col("load_ts").isNotNull()).select(
+        "title_id", F.col("load_ts").alias("load_dt"), F.lit(False).alias("is_rating"), details.alias("details")
+    )
+    timeline = ratings.unionByName(versions, allowMissingColumns=True).repartition("title_id")
+    in_force = Window.partitionBy("title_id").orderBy("load_dt", "is_rating", "details.title_version")
+    loads = Window.partitionBy("title_id", "is_rating").orderBy("load_dt")
+    rating = F.col("rating.average_rating")
+    votes = F.col("rating.num_votes")
+    return (
+        timeline.withColumn("details", F.last("details", ignorenulls=True).over(in_force))
+        .where("is_rating")
+        .select(
+            "title_id",
+            "load_dt",
+            rating.alias("average_rating"),
+            votes.alias("num_votes"),
+            (votes - F.lag(votes).over(loads)).alias("votes_gained"),
+            (rating - F.lag(rating).over(loads)).alias("rating_change"),
+            "details.*",
+        )
+    )
+
+
+def missing_episodes(current_titles: DataFrame) -> DataFrame:
+    """Runs of episode numbers that no episode of a season has, below the season's greatest number."""
+    season = ["parent_title_id", "season_number"]
+    numbers = (
+        current_titles.where(F.col("parent_title_id").isNotNull() & F.col("season_number").isNotNull() & (F.col("episode_number") >= 1))
+        .select(*season, "episode_number")
+        .distinct()
+    )
+    previous = F.coalesce(F.lag("episode_number").over(Window.partitionBy(*season).orderBy("episode_number")), F.lit(0))
+    gaps = numbers.withColumn("previous", previous).where("episode_number > previous + 1")
+    series = current_titles.select(F.col("title_id").alias("parent_title_id"), F.col("primary_title").alias("series_title"))
+    return gaps.join(series, "parent_title_id", "left").select(
+        "parent_title_id",
+        "series_title",
+        "season_number",
+        (F.col("previous") + 1).alias("first_missing"),
+        (F.col("episode_number") - 1).alias("last_missing"),
+        (F.col("episode_number") - F.col("previous") - 1).cast("bigint").alias("missing"),
+    )
+
+
+def person_careers(credits: DataFrame, dim_person: DataFrame, dim_role: DataFrame) -> DataFrame:
+    """Per credited person: titles, first and last year, and the role held in most titles.
+
+    ``credits`` are rows of the credit fact, whose year key is the year. Role
+    keys follow the order of role names, so the smallest key settles ties.
+    """
+    held = credits.select("person_key", "title_key", "year_key", "role_key").distinct()
+    careers = held.groupBy("person_key", "title_key", "year_key").agg(F.lit(1)).groupBy("person_key").agg(
+        F.count(F.lit(1)).alias("titles"), F.min("year_key").alias("first_year"), F.max("year_key").alias("last_year")
+    )
+    per_role = held.groupBy("person_key", "role_key").agg(F.count(F.lit(1)).alias("n"))
+    main = per_role.groupBy("person_key").agg(F.max(F.struct("n", -F.col("role_key"))).alias("main")).select(
+        "person_key", F.col("main.n").alias("main_role_titles"), (-F.col("main.col2")).alias("role_key")
+    )
+    return (
+        careers.join(main, "person_key")
+        .join(dim_person.select("person_key", "person_id", "person_name"), "person_key")
+        .join(dim_role.select("role_key", F.col("role_name").alias("main_role")), "role_key")
+        .select("person_id", "person_name", "titles", "first_year", "last_year", "main_role", "main_role_titles")
+    )

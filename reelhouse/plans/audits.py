@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_missing, parse_int, trim_spaces
@@ -251,3 +251,37 @@ __all__ = [
     "title_snapshot_changes",
     "title_state_at",
 ]
+
+
+def load_changes(raw: DataFrame, feed: str) -> DataFrame:
+    """Per landed file of a feed: rows, and how many records were new, changed or merely resent.
+
+    A record is all rows of a file with the same id (and ordering, where the
+    feed has one). Its content is the set of its distinct rows, compared by
+    two 64-bit hashes and their number, so a record of any size is one row.
+    """
+    load = ["load_dt", "source_file_name"]
+    data = [c for c in raw.columns if c not in load]
+    key = [data[0], *[c for c in data[1:] if c == "ordering"]]
+    # Hashes skip NULLs; the flags tell which cells they were in.
+    cells = [*data, *[F.col(c).isNull() for c in data]]
+    lines = raw.groupBy(*load, *data).agg(F.count(F.lit(1)).alias("copies"))
+    content = F.struct(
+        F.count(F.lit(1)).alias("lines"),
+        F.bit_xor(F.xxhash64(F.lit(1), *cells)).alias("first"),
+        F.bit_xor(F.xxhash64(F.lit(2), *cells)).alias("second"),
+    )
+    records = lines.groupBy(*load, *key).agg(F.sum("copies").alias("copies"), content.alias("content"))
+    before = F.lag("content").over(Window.partitionBy(*key).orderBy(*load))
+    return (
+        records.withColumn("before", before)
+        .groupBy(*load)
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("before").isNull()).alias("new_records"),
+            F.count_if(F.col("before") != F.col("content")).alias("changed_records"),
+            F.count_if(F.col("before") == F.col("content")).alias("unchanged_records"),
+        )
+        .select(F.lit(feed).alias("feed"), "*")
+    )

@@ -22,7 +22,7 @@ from reelhouse.sources.schemas import LINEAGE
 
 
 def _lineage(df: DataFrame) -> list[str]:
-    return [c for c in LINEAGE if c in df.columns]
+    return [c for c in [*LINEAGE, "source_file_path"] if c in df.columns]
 
 
 def prep_title_basics(raw: DataFrame) -> DataFrame:

@@ -20,13 +20,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.plans import gold, prep, silver
 from reelhouse.sources.feeds import read_raw, read_raw_code_list
 from reelhouse.sources.schemas import FEEDS, feed_schema
 from reelhouse.sources.sinks import materialize
-from reelhouse.sources.workspace import new_run_dir
-from reelhouse.streaming.ingest import finish_ingest, start_ingest
+from reelhouse.sources.workspace import landed_file, new_run_dir
+from reelhouse.streaming.ingest import finish_ingest, start_ingest, with_lineage
 
 SILVER_TABLES = [
     "name_profession_silver", "person_knownfor_title_silver", "title_basics_silver",
@@ -63,7 +65,8 @@ class Warehouse:
     ``raw_dir`` holds ``<feed>_raw.parquet`` tables; ``root`` receives the
     written tables (a fresh folder under the session's shared folder when
     omitted). ``as_of`` fixes the year dimension so results do not follow the
-    wall clock.
+    wall clock. With ``text_dir`` the feeds are taken from raw tab-separated
+    files in ``<text_dir>/<feed>/`` and only the code lists from ``raw_dir``.
     """
 
     def __init__(
@@ -74,6 +77,7 @@ class Warehouse:
         as_of: dt.date | None = None,
         write_all: bool = False,
         tables_dir: str | None = None,
+        text_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.raw_dir = raw_dir
@@ -81,6 +85,7 @@ class Warehouse:
         self.tables_dir = tables_dir or f"{self.root}/tables"
         self.as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
         self.write_all = write_all
+        self.text_dir = text_dir
         self._built: dict[str, DataFrame] = {}
         self._bronze: dict[str, DataFrame] = {}
         self._guard = threading.Lock()
@@ -119,28 +124,39 @@ class Warehouse:
             started[feed] = start_ingest(
                 self.spark,
                 src,
-                feed_schema(feed),
+                self._landed_schema(feed),
                 self._bronze_path(feed),
                 f"{self.root}/_checkpoints/{feed}_bronze",
-                transform=prep.PREP_JOBS[feed],
+                transform=self._to_bronze(feed),
                 file_glob=glob,
+                fmt="tsv" if self.text_dir else "parquet",
                 max_files_per_trigger=max_files_per_trigger,
             )
         for query in started.values():
             finish_ingest(query)
         for feed in feeds:
             # The explicit schema also reads a bronze table that no file has reached yet.
-            schema = prep.PREP_JOBS[feed](self.spark.createDataFrame([], feed_schema(feed))).schema
+            landed = self.spark.createDataFrame([], self._landed_schema(feed))
+            if self.text_dir:
+                landed = landed.withColumns({"load_dt": F.current_timestamp(), "source_file_path": F.lit(""), "source_file_name": F.lit("")})
+            schema = prep.PREP_JOBS[feed](landed).schema
             self._bronze[feed] = self.spark.read.schema(schema).parquet(self._bronze_path(feed))
         return {feed: self._bronze[feed] for feed in feeds}
 
     def _landing(self, feed: str) -> tuple[str, str | None]:
         """Where a feed's files land: its own folder of files, or one file in ``raw_dir``."""
+        if self.text_dir:
+            return f"{self.text_dir}/{feed}", None
         table = f"{self.raw_dir}/{feed}_raw.parquet"
-        files = self.spark.read.schema(feed_schema(feed)).parquet(table).inputFiles()
-        if len(files) == 1 and files[0].rstrip("/").endswith(f"/{feed}_raw.parquet"):
-            return self.raw_dir, f"{feed}_raw.parquet"
-        return table, None
+        return (self.raw_dir, f"{feed}_raw.parquet") if landed_file(self.spark, table) else (table, None)
+
+    def _to_bronze(self, feed: str) -> Callable[[DataFrame], DataFrame]:
+        clean = prep.PREP_JOBS[feed]
+        return (lambda lines: clean(with_lineage(lines))) if self.text_dir else clean
+
+    def _landed_schema(self, feed: str) -> StructType:
+        # Text files have no lineage columns; the ingest adds them.
+        return feed_schema(feed, with_lineage=not self.text_dir)
 
     def _bronze_path(self, feed: str) -> str:
         return f"{self.root}/bronze/{feed}_bronze"

@@ -8,6 +8,7 @@ of its own, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -43,3 +44,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     policy on the shared folder find and expire them together.
     """
     return f"{shared_dir(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def landed_file(spark: SparkSession, path: str) -> str | None:
+    """Name, length and change time of ``path`` if it is a single file; None for a folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return None if status.isDirectory() else f"{path} {status.getLen()} {status.getModificationTime()}"
+
+
+def lasting_dir(spark: SparkSession, label: str, landed: list[str]) -> str:
+    """The folder that belongs to ``label`` over the landed tables, the same on every run.
+
+    A landed folder is known by its path, as files are added to it. A single
+    file never grows: if it is replaced, what was read of it before no longer
+    holds, so the new file gets a new folder.
+    """
+    known = "\n".join(landed_file(spark, path) or path for path in landed)
+    return f"{shared_dir(spark)}/reelhouse/{label}-{hashlib.sha256(known.encode()).hexdigest()[:16]}"
