@@ -22,6 +22,7 @@ from reelhouse.operators import profiling
 from reelhouse.operators.quality import count_copies, split_counted
 from reelhouse.plans import analytics, audits, collaboration, gold, prep
 from reelhouse.plans.refresh import export_extracts as _export_extracts
+from reelhouse.plans.refresh import warehouse_backfill as _warehouse_backfill
 from reelhouse.plans.refresh import warehouse_refresh as _warehouse_refresh
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.schemas import FEEDS
@@ -34,6 +35,9 @@ UTC = dt.timezone.utc
 SNAPSHOT_OLD = dt.datetime(2025, 3, 1, tzinfo=UTC)
 SNAPSHOT_NEW = dt.datetime(2025, 12, 6, tzinfo=UTC)
 
+# Days after which the backfill rebuilds the warehouse.
+BACKFILL_DATES = [dt.date(2025, 3, 31), dt.date(2025, 6, 30), dt.date(2025, 12, 6), dt.date(2027, 1, 1)]
+
 FEED_TABLES = [f"{feed}_raw" for feed in FEEDS]
 
 
@@ -480,6 +484,14 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, root: str | None = None
     return _warehouse_refresh(spark, raw_dir, root, as_of=SNAPSHOT_NEW.date())
 
 
+def warehouse_backfill(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Replay four dated refreshes, each with the loads known by then, and report every table's rows after each.
+
+    The warehouse is built in ``root``, by default a new folder.
+    """
+    return _warehouse_backfill(spark, raw_dir, root or new_run_dir(spark, "backfill"), BACKFILL_DATES)
+
+
 def export_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write headed CSV extracts of the main gold tables and report rows written."""
     wh = _wh(spark, raw_dir)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.plans import gold, prep, silver
 from reelhouse.sources.feeds import read_raw, read_raw_code_list
-from reelhouse.sources.schemas import FEEDS, feed_schema
+from reelhouse.sources.schemas import FEEDS, LINEAGE, feed_schema
 from reelhouse.sources.sinks import materialize
 from reelhouse.sources.workspace import landed_file, new_run_dir
 from reelhouse.streaming.ingest import finish_ingest, start_ingest, with_lineage
@@ -143,6 +143,29 @@ class Warehouse:
             self._bronze[feed] = self.spark.read.schema(schema).parquet(self._bronze_path(feed))
         return {feed: self._bronze[feed] for feed in feeds}
 
+    def take_loads(self, until: dt.date) -> dict[str, DataFrame]:
+        """Append to bronze what was loaded by the end of ``until`` (UTC) and is not there yet.
+
+        A load is a source file at one load time. Which loads were taken is
+        read from bronze itself, so progress and rows cannot disagree. Use it
+        instead of the streaming ingest, not beside it in one ``root``.
+        """
+        end = dt.datetime.combine(until + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+        def take(feed: str) -> DataFrame:
+            rows, path = self.prep(feed), self._bronze_path(feed)
+            self.spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(path)
+            bronze = self.spark.read.schema(rows.schema)
+            # Stored, the list has a known size, by which Spark decides whether to broadcast it.
+            taken = materialize(bronze.parquet(path).select(*LINEAGE).distinct(), new_run_dir(self.spark, "taken-loads"))
+            new = rows.where(F.col("load_dt") < F.lit(end)).join(taken, LINEAGE, "left_anti")
+            new.select(*rows.columns).write.mode("append").parquet(path)
+            return bronze.parquet(path)
+
+        with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+            self._bronze |= dict(zip(FEEDS, pool.map(take, FEEDS)))
+        return dict(self._bronze)
+
     def _landing(self, feed: str) -> tuple[str, str | None]:
         """Where a feed's files land: its own folder of files, or one file in ``raw_dir``."""
         if self.text_dir:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,20 +31,29 @@ def parse_tsv_lines(lines: DataFrame, schema: T.StructType, value: str = "value"
     )
 
 
+def landed_name() -> Column:
+    """Name of the text file a line came from.
+
+    A file written in parts is a folder of ``part-`` files, called ``name`` or ``column=name``.
+    """
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"([^/=]+)/part-[^/]*\z", 1)
+    return F.when(folder != "", folder).otherwise(F.col("_metadata.file_name"))
+
+
 def read_feed(spark: SparkSession, path: str, schema: T.StructType, lineage: bool = False) -> DataFrame:
     """Scan headed tab-separated feed files (UTF-8) as text; see :func:`parse_tsv_lines`.
 
     With ``lineage`` the rows also get ``load_dt`` (the read time),
     ``source_file_path`` and ``source_file_name``.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
     if not lineage:
         return parse_tsv_lines(lines, schema)
     with_files = lines.select(
         "value",
         F.current_timestamp().alias("load_dt"),
         F.col("_metadata.file_path").alias("source_file_path"),
-        F.col("_metadata.file_name").alias("source_file_name"),
+        landed_name().alias("source_file_name"),
     )
     return parse_tsv_lines(with_files, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.sources.feeds import parse_tsv_lines
+from reelhouse.sources.feeds import landed_name, parse_tsv_lines
 
 
 def with_lineage(df: DataFrame, load_ts: Column | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def with_lineage(df: DataFrame, load_ts: Column | None = None) -> DataFrame:
         "*",
         (load_ts if load_ts is not None else F.current_timestamp()).alias("load_dt"),
         F.col("_metadata.file_path").alias("source_file_path"),
-        F.col("_metadata.file_name").alias("source_file_name"),
+        landed_name().alias("source_file_name"),
     ).drop("_metadata")
 
 
@@ -54,7 +54,7 @@ def read_landed(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "tsv":
-        lines = reader.format("text").load(src_dir)
+        lines = reader.format("text").option("recursiveFileLookup", "true").load(src_dir)
         return parse_tsv_lines(lines.select("value", "_metadata"), schema)
     return reader.schema(schema).format(fmt).load(src_dir)
 

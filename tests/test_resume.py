@@ -4,7 +4,8 @@ import datetime as dt
 import os
 
 from reelhouse import jobs
-from reelhouse.plans.refresh import register_published, warehouse_refresh
+from reelhouse.plans.refresh import register_published, warehouse_backfill, warehouse_refresh
+from reelhouse.plans.text_feeds import ingest_text_feeds
 from reelhouse.sources.schemas import FEED_COLUMNS, feed_schema
 from tests.catalogue import FEEDS, land
 
@@ -63,3 +64,38 @@ def test_refresh_from_text_files(spark, scratch):
 
     _write_text(f"{scratch}/text", "title_basics", "later.tsv", [r"tt8|movie|New|New|0|2020|\N|90|Drama"])
     assert refresh()["bronze_title_basics"] == 8
+
+
+def test_backfill_takes_each_load_once(spark, scratch):
+    folder = land(spark, f"{scratch}/landed", second_load=True)
+    dates = [dt.date(2025, 1, 15), dt.date(2025, 2, 1), dt.date(2025, 2, 1), dt.date(2030, 1, 1)]
+    report = warehouse_backfill(spark, folder, f"{scratch}/warehouse", dates).collect()
+
+    def rows(table):
+        return [r.rows for r in report if r.table_name == table]
+
+    # The second load comes on the second date; the film of 2030 counts only once the years reach it.
+    assert rows("bronze_title_basics") == [7, 9, 9, 9]
+    assert rows("dim_title_history") == [6, 8, 8, 8]
+    assert rows("bronze_title_ratings") == [6, 6, 6, 6]
+    assert rows("fact_title_rating") == [3, 3, 3, 4]
+
+
+def test_text_feeds_report_what_arrived(spark, scratch):
+    text = f"{scratch}/text"
+    for feed in FEEDS:
+        _write_text(text, feed, "empty.tsv", [])
+    # A quote, a missing year, a blank cell, a repeated line and one without its last cell.
+    lines = [r'nm1|"Ann |1970|\N||tt1', r'nm1|"Ann |1970|\N||tt1', r"nm2|Zoë|\N|\N|x"]
+    _write_text(text, "name_basics", "people.tsv", lines)
+    # A large file may be a folder of parts.
+    os.makedirs(f"{text}/name_basics/big.tsv")
+    for part in "01":
+        with open(f"{text}/name_basics/big.tsv/part-{part}", "w", encoding="utf-8") as f:
+            f.write(f"nm{part}\tB\t1\t2\tc\td\n")
+
+    want = {("name_basics", "people.tsv", 3, 2, 5, 37), ("name_basics", "big.tsv", 2, 2, 0, 16)}
+    for _ in range(2):
+        assert {tuple(r) for r in ingest_text_feeds(spark, text, f"{scratch}/warehouse").collect()} == want
+        bronze = spark.read.parquet(f"{scratch}/warehouse/bronze/name_basics_bronze")
+        assert sorted(r.source_file_name for r in bronze.collect()) == ["big.tsv"] * 2 + ["people.tsv"] * 3
