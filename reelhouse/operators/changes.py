@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def change_type(in_old: Column, in_new: Column, same: Column) -> Column:
+    """``insert``, ``delete`` or ``update``; NULL for a key that stayed the same or is in neither snapshot."""
+    return (
+        F.when(~in_old & in_new, F.lit("insert"))
+        .when(in_old & ~in_new, F.lit("delete"))
+        .when(in_old & in_new & ~same, F.lit("update"))
+    )
+
+
 def snapshot_changes(
     old: DataFrame, new: DataFrame, keys: Sequence[str], attrs: Sequence[str], out: str = "change_type"
 ) -> DataFrame:
@@ -24,9 +33,5 @@ def snapshot_changes(
     same = F.lit(True)
     for a in attrs:
         same = same & F.col(f"__o_{a}").eqNullSafe(F.col(f"__n_{a}"))
-    kind = (
-        F.when(F.col("__in_old").isNull(), F.lit("insert"))
-        .when(F.col("__in_new").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
-    )
+    kind = change_type(F.col("__in_old").isNotNull(), F.col("__in_new").isNotNull(), same)
     return j.select(*keys, kind.alias(out)).where(F.col(out).isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_missing, parse_int, trim_spaces
 from reelhouse.operators import profiling
-from reelhouse.operators.changes import snapshot_changes
+from reelhouse.operators.changes import change_type
 from reelhouse.operators.joins import missing_keys
 from reelhouse.operators.quality import count_copies, quality_gate, reconcile_counts, with_record_hash
 from reelhouse.sources.schemas import FEED_COLUMNS
@@ -215,24 +215,27 @@ SNAPSHOT_ATTRIBUTES = [
 ]
 
 
-def title_state_at(prep_title_basics: DataFrame, at: dt.datetime) -> DataFrame:
-    """The catalogue's title rows as of instant ``at`` (newest load not after it).
+def _newest_by(at: dt.datetime) -> Column:
+    """Aggregate: the newest of a title's rows loaded by ``at``, NULL if there is none.
 
-    Ties go to the greatest file name, then the greatest attributes; a
-    ``max`` over a struct does this as one partial aggregation per title.
+    Ties go to the greatest file name, then the greatest attributes.
     """
-    rows = prep_title_basics.where(F.col("load_dt") <= F.lit(at).cast("timestamp"))
-    best = rows.groupBy("title_id").agg(
-        F.max(F.struct("load_dt", "source_file_name", *SNAPSHOT_ATTRIBUTES)).alias("__s")
-    )
+    row = F.struct("load_dt", "source_file_name", *SNAPSHOT_ATTRIBUTES)
+    return F.max(F.when(F.col("load_dt") <= F.lit(at).cast("timestamp"), row))
+
+
+def title_state_at(prep_title_basics: DataFrame, at: dt.datetime) -> DataFrame:
+    """The catalogue's title rows as of instant ``at`` (newest load not after it)."""
+    best = prep_title_basics.groupBy("title_id").agg(_newest_by(at).alias("__s")).where("__s IS NOT NULL")
     return best.select("title_id", *[F.col(f"__s.{a}").alias(a) for a in SNAPSHOT_ATTRIBUTES])
 
 
 def title_snapshot_changes(prep_title_basics: DataFrame, old_at: dt.datetime, new_at: dt.datetime) -> DataFrame:
-    """Titles inserted, updated or deleted between two instants."""
-    old = title_state_at(prep_title_basics, old_at)
-    new = title_state_at(prep_title_basics, new_at)
-    return snapshot_changes(old, new, ["title_id"], SNAPSHOT_ATTRIBUTES)
+    """Titles inserted, updated or deleted between two instants, from one pass over the rows."""
+    states = prep_title_basics.groupBy("title_id").agg(_newest_by(old_at).alias("old"), _newest_by(new_at).alias("new"))
+    attributes = [F.struct(*[F.col(f"{state}.{a}") for a in SNAPSHOT_ATTRIBUTES]) for state in ("old", "new")]
+    change = change_type(F.col("old").isNotNull(), F.col("new").isNotNull(), attributes[0].eqNullSafe(attributes[1]))
+    return states.select("title_id", change.alias("change_type")).where("change_type IS NOT NULL")
 
 
 __all__ = [

@@ -8,7 +8,8 @@ maps only an unquoted empty field to NULL, so ``""`` comes back as ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_WRITE_OPTIONS = {
@@ -70,9 +71,10 @@ def write_clean_csv(df: DataFrame, path: str, single_file: bool = False) -> None
 
 
 def export_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write a headed CSV extract to a new folder and return the rows written."""
-    write_clean_csv(df, path, single_file=single_file)
-    return df.sparkSession.read.options(**CSV_READ_OPTIONS).csv(path).count()
+    """Write a headed CSV extract to a new folder and return the rows written, counted on the way."""
+    written = Observation()
+    write_clean_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), path, single_file=single_file)
+    return written.get["rows"]
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
