@@ -61,13 +61,15 @@ def train(documents: DataFrame) -> Model:
 
     by_order = {ORDER: grams}
     for order in range(ORDER - 1, 0, -1):  # a shorter gram counts once for each letter seen before it
-        by_order[order] = by_order[order + 1].groupBy("lang", F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n"))
+        by_order[order] = stored(by_order[order + 1].groupBy("lang", F.substring("gram", 2, order).alias("gram")).agg(F.count("*").alias("n")), f"char-grams-{order}")
     shorter, tables = None, []
     for order in range(1, ORDER + 1):
-        rows = by_order[order].withColumn("context", F.substring("gram", 1, order - 1))
-        language, context = Window.partitionBy("lang"), Window.partitionBy("lang", "context")
-        once, twice = F.count_if(F.col("n") == 1).over(language), F.count_if(F.col("n") == 2).over(language)
-        rows = rows.withColumn("discount", F.when(once + twice > 0, F.least(F.lit(0.95), F.greatest(F.lit(0.1), once / (once + 2 * twice)))).otherwise(0.5))
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = F.when(once + twice > 0, F.least(F.lit(0.95), F.greatest(F.lit(0.1), once / (once + 2 * twice)))).otherwise(0.5)
+        # One row for each language.
+        discounts = by_order[order].groupBy("lang").agg(discount.alias("discount"))
+        rows = by_order[order].join(F.broadcast(discounts), "lang").withColumn("context", F.substring("gram", 1, order - 1))
+        context = Window.partitionBy("lang", "context")
         rows = rows.withColumn("total", F.sum("n").over(context)).withColumn("backoff", F.col("discount") * F.count("*").over(context) / F.col("total"))
         own = (F.col("n") - F.col("discount")) / F.col("total")
         if shorter is None:
