@@ -3,8 +3,8 @@
 One model per language gives the probability of a letter after up to three
 letters of the same word. All models stand side by side in arrays sorted by
 the n-gram's hash. A text gets the language with the lowest cross-entropy per
-letter, and is rejected if that is clearly higher than for any training text of
-the language.
+letter, and is rejected if that is clearly higher than is usual for labelled
+texts of the language that the models have not seen.
 
 Letters are lower-cased, and whatever is no letter only ends a word, so a
 word's score depends on nothing but the word. Each distinct word of a batch is
@@ -83,8 +83,8 @@ def train(documents: DataFrame) -> Model:
     return Model(languages, [arrays("gram", "p", k) for k in range(ORDER)], [arrays("context", "backoff", k) for k in range(ORDER)])
 
 
-def predict(documents: DataFrame, model: Model) -> DataFrame:
-    """Score every whole ``text``; other columns than ``doc_id`` are neither read nor returned.
+def predict(documents: DataFrame, model: Model, labelled: bool = False) -> DataFrame:
+    """Score every whole ``text``; other columns than ``doc_id`` are neither read nor returned, but for ``lang`` if ``labelled``.
 
     Returns ``doc_id``, ``lang_pred`` (``und`` for a null text or one without
     letters, or if the model has no language), ``score`` (0 to 1, how far the
@@ -92,22 +92,33 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
     ``letters``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.select("doc_id", "text").mapInArrow(
-        lambda batches: _score(batches, shared.value), "doc_id long, lang_pred string, score double, entropy double, letters long"
+    label = ["lang"] if labelled else []
+    return documents.select("doc_id", "text", *label).mapInArrow(
+        lambda batches: _score(batches, shared.value, label), ", ".join(["doc_id long, lang_pred string, score double, entropy double, letters long", *[f"{x} string" for x in label]])
     )
 
 
-def with_rejection(predicted: DataFrame, trained_on: Column, slack: float = 1.5) -> DataFrame:
-    """Add ``rejected``: no language, or an entropy over every training text's by more than ``slack``.
+def with_rejection(predicted: DataFrame, unseen: Column, quantile: float = 0.95, slack: float = 1.5) -> DataFrame:
+    """Add ``rejected``: no language, or an entropy over what is usual in the language by more than ``slack``.
 
-    Training texts are those that ``trained_on`` holds for. Their greatest
-    entropy in each language is the limit there, so that texts as odd as
-    something in the training set stay.
+    Usual is the ``quantile`` of the entropies of the texts that ``unseen``
+    holds for and whose label ``lang`` is the predicted language. The models
+    must not have learned from them. A few odd texts among them therefore move
+    no limit, however large the corpus is. A language without such texts takes
+    the quantile of all languages; if no language has any, only texts without
+    a language are rejected.
     """
-    # One row for each language.
-    limits = predicted.filter(trained_on).groupBy("lang_pred").agg(F.max("entropy").alias("limit"))
-    strange = (F.col("lang_pred") == UNKNOWN) | F.coalesce(F.col("entropy") > F.col("limit") + slack, F.lit(False))
-    return predicted.join(F.broadcast(limits), "lang_pred", "left").withColumn("rejected", strange).drop("limit")
+    # Steps of a thousandth keep the values to be counted few, however many texts there are.
+    usual = F.percentile(F.round("entropy", 3), quantile).alias("usual")
+    # One row for each language, and one for all.
+    limits = predicted.filter(unseen & (F.col("lang") == F.col("lang_pred"))).rollup("lang_pred").agg(usual).collect()
+    by_language = {row.lang_pred: row.usual for row in limits}
+    limit = F.lit(by_language.pop(None, None)).cast("double")
+    if by_language:
+        known = F.create_map(*[F.lit(x) for pair in by_language.items() for x in pair])
+        limit = F.coalesce(F.try_element_at(known, F.col("lang_pred")), limit)
+    strange = (F.col("lang_pred") == UNKNOWN) | F.coalesce(F.col("entropy") > limit + slack, F.lit(False))
+    return predicted.withColumn("rejected", strange)
 
 
 def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
@@ -118,11 +129,12 @@ def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
 def identify_languages(documents: DataFrame) -> DataFrame:
     """Train on three quarters of the labelled documents and predict every one.
 
+    The quarter held out also says which entropy is usual in each language.
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``rejected``.
     """
     model = train(documents.filter(~held_out(F.col("doc_id"))))
-    predicted = stored(predict(documents, model).withColumn("held_out", held_out(F.col("doc_id"))), "languages")
-    return with_rejection(predicted, ~F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+    predicted = stored(predict(documents, model, labelled=True).withColumn("held_out", held_out(F.col("doc_id"))), "languages")
+    return with_rejection(predicted, F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def _step(total, code):
@@ -242,7 +254,7 @@ def _event_scores(grams: np.ndarray, model: Model) -> np.ndarray:
     return total
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model: Model, label: list[str]) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     for batch in batches:
         for rows in slices(batch, "text"):
@@ -269,6 +281,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
                     pa.array(np.where(known, ahead, 0.0)),
                     pa.array(np.where(known, -total.max(axis=1) / scored, 0.0)),
                     pa.array(letters.astype(np.int64)),
+                    *[rows.column(x) for x in label],
                 ],
-                ["doc_id", "lang_pred", "score", "entropy", "letters"],
+                ["doc_id", "lang_pred", "score", "entropy", "letters", *label],
             )

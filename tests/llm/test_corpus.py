@@ -162,6 +162,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) and 0 <= r.score <= 1 for i, r in got.items())
 
 
+def test_odd_texts_are_rejected_held_out_or_not(spark):
+    # A made-up language, and made-up gibberish in other letters without a label; a single odd text is labelled and held out.
+    say = lambda letters, i: " ".join("".join(np.random.default_rng(i * 99 + k).choice(list(letters), 5)) for k in range(30))
+    odd = lambda i: say("zyxwvqkj", i)
+    rows = [(i, say("aeioubdg", i), "one") for i in range(200)] + [(i, odd(i), "one" if i == 1004 else None) for i in range(1000, 1012)]
+    got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [i for i in range(1000, 1012) if got[i].held_out] == [1004, 1006, 1010]
+    assert {i for i, r in got.items() if r.rejected} == set(range(1000, 1012))
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     good = [(i, " ".join(np.random.default_rng(i).choice(WORDS[:50], 40))) for i in range(100)]
     bad = [(i, " ".join(np.random.default_rng(i).choice(WORDS[50:], 40))) for i in range(100, 200)]
