@@ -34,7 +34,7 @@ def lines_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     drops = stored(repeated_lines(docs), "dropped-lines")
     text = without_lines(F.col("text"), F.col("dropped"))
     cleaned = match(docs, drops, "doc_id", "left", row_bytes=128).withColumn("text", text)
-    cleaned = cleaned.filter("dropped IS NULL OR trim(text) <> ''").withColumn("n_chars", F.when(F.col("dropped").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    cleaned = cleaned.filter(F.col("dropped").isNull() | F.col("text").rlike(r"\S")).withColumn("n_chars", F.when(F.col("dropped").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(docs.columns)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import match, stored
 
-#: Shorter lines, such as headings and greetings, say little on their own and stay.
+#: In shorter lines, such as headings and greetings, another word often means another thing; only equal ones repeat.
 MIN_WORDS = 5
 
 
@@ -23,10 +23,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """The lines to drop: ``doc_id`` and ``dropped``, their sorted places in the text from 0.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Lines end at line
-    feeds, words are what stands between single spaces, and lines of fewer
-    than ``min_words`` words are left alone. A line goes if an equal one, or
-    one within one word, comes earlier by ``doc_id`` and place; null ids come
-    first. Null and empty texts have no lines to drop. Rows that share an id
+    feeds, and words are what stands between single spaces. A line goes if an
+    equal one, or one within one word, comes earlier by ``doc_id`` and place;
+    null ids come first. Lines of fewer than ``min_words`` words only go for an
+    equal one, and blank lines always stay. Null and empty texts have no lines to drop. Rows that share an id
     lose the same places.
     """
     lines = _lines(documents, min_words)
@@ -63,17 +63,17 @@ def deduplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """All lines long enough, with two hashes of the text and those of its halves."""
+    """All lines that are not blank, with two hashes of the text and, if it is long enough, those of its halves."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     words = F.split("line", " ")
     n = F.size("words")
     first, last = lambda k: F.xxhash64(F.lit(1), F.slice("words", 1, k)), lambda k: F.xxhash64(F.lit(2), F.slice("words", n - k + 1, k))
     half, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
     # The shorter of two lines, of m words, shares floor(m / 2) at the start or all the others at the end.
-    halves = F.array_distinct(F.array(first(half), last(n - half), first(less), last(n - 1 - less)))
+    halves = F.when(n >= min_words, F.array_distinct(F.array(first(half), last(n - half), first(less), last(n - 1 - less))))
     return (
         lines.withColumn("words", words)
-        .filter(n >= min_words)
+        .filter(F.col("line").rlike(r"\S"))
         .select("doc_id", "place", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(3), "line").alias("check"), halves.alias("halves"))
     )
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import lines_once
 from reelhouse.llm.decontamination import contamination
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
@@ -148,7 +149,20 @@ def test_line_dedup_keeps_the_earliest(spark):
     rows = [(1, f"{line}\nown words of the first one"), (2, f"{line}\nshort"), (3, "the quick red fox jumps over it"), (4, "the quick brown fox jumps over"),
             (5, "the quick red cat jumps over us"), (6, None), (7, ""), (8, "short")]
     got = {r.doc_id: r.text for r in deduplicate_lines(table(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: "short", 3: "", 4: "", 5: rows[4][1], 6: None, 7: "", 8: "short"}
+    assert got == {1: rows[0][1], 2: "short", 3: "", 4: "", 5: rows[4][1], 6: None, 7: "", 8: ""}
+
+
+def test_line_dedup_drops_equal_lines_of_any_length(spark):
+    # The long line is one word, as its script has no spaces.
+    rows = [(1, "Menu\n \n" + "日本語" * 50), (2, "Menu\n \nMenu two\n" + "日本語" * 50), (3, "Menu 2\n\n\nMenu")]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in deduplicate_lines(table(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (" \nMenu two", 2), 3: ("Menu 2\n\n", 1)}
+
+
+def test_lines_once_drops_documents_of_nothing_but_repeats_and_blank_lines(spark):
+    rows = [(1, "Menu\nHome"), (2, "Menu\n\n\nHome"), (3, "\n"), (4, "Menu\nown")]
+    docs = table(spark, rows).withColumn("n_chars", F.length("text"))
+    assert {r.doc_id: r.text for r in lines_once(spark, docs, "").collect()} == {1: rows[0][1], 3: "\n", 4: "own"}
 
 
 def test_languages_of_held_out_texts(spark):
