@@ -63,20 +63,33 @@ class Node(NamedTuple):
 
 
 def cover_tree(points: np.ndarray, members: np.ndarray, shrink: float = 1.5) -> Node:
-    """A cover tree over the given rows: each child covers a radius smaller by ``shrink``, centres are data points."""
+    """A cover tree over the given rows: each child covers a radius smaller by ``shrink``, centres are data points.
+
+    Where smaller balls would hold but a few points each, as in many
+    dimensions, the node is halved instead, so no leaf has more than ``LEAF``
+    rows.
+    """
     center = points[members[0]]
     away = np.sqrt(((points[members] - center) ** 2).sum(axis=1))
     radius = float(away.max())
-    children: list[Node] = []
-    if len(members) > LEAF and radius > 0:
+    parts: list[np.ndarray] = []
+    if len(members) > LEAF:
         rest, most = members, len(members) // 32
-        while len(rest) and len(children) <= most:
+        while radius > 0 and len(rest) and len(parts) <= most:
             near = ((points[rest] - points[rest[0]]) ** 2).sum(axis=1) <= (radius / shrink) ** 2
-            children.append(cover_tree(points, rest[near], shrink))
+            parts.append(rest[near])
             rest = rest[~near]
-        if len(rest):  # the points are too far apart for smaller balls to gather them
-            children = []
-    return Node(center, float(np.sqrt((center**2).sum())), radius, members, children)
+        if len(rest):  # the points are equal, or too far apart for smaller balls to gather them
+            parts = _halves(points, members, points[members[away.argmax()]])
+    return Node(center, float(np.sqrt((center**2).sum())), radius, members, [cover_tree(points, part, shrink) for part in parts])
+
+
+def _halves(points: np.ndarray, members: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """Two halves of the rows, by their place on the line from ``end`` to the point farthest from it."""
+    own = points[members]
+    other = own[((own - end) ** 2).sum(axis=1).argmax()]
+    order = np.argsort(own @ (other - end), kind="stable")
+    return [members[part] for part in np.array_split(order, 2)]
 
 
 def _search_cell(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -101,12 +114,16 @@ def _search_cell(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFr
         else:
             products = ask[q.members] @ points[x.members].T
             products[ask_ids[q.members][:, None] == ids[x.members][None, :]] = -np.inf
-            together = np.concatenate([scores[q.members], products], axis=1)
-            places = np.concatenate([found[q.members], np.broadcast_to(x.members, products.shape)], axis=1)
+            # Only queries and vectors with a product among the best so far are sorted.
+            among = products >= scores[q.members, -1:]
+            asked, near = q.members[among.any(axis=1)], x.members[among.any(axis=0)]
+            products = products[among.any(axis=1)][:, among.any(axis=0)]
+            together = np.concatenate([scores[asked], products], axis=1)
+            places = np.concatenate([found[asked], np.broadcast_to(near, products.shape)], axis=1)
             # Places follow the ids, so the smaller id wins among equal scores.
             order = np.lexsort((places, -together), axis=1)[:, :k]
-            scores[q.members] = np.take_along_axis(together, order, axis=1)
-            found[q.members] = np.take_along_axis(places, order, axis=1)
+            scores[asked] = np.take_along_axis(together, order, axis=1)
+            found[asked] = np.take_along_axis(places, order, axis=1)
     row, column = np.nonzero(found >= 0)
     row, column = row[np.isfinite(scores[row, column])], column[np.isfinite(scores[row, column])]
     return pd.DataFrame({"query_id": ask_ids[row], "vec_id": ids[found[row, column]], "score": scores[row, column].astype(np.int64)})

@@ -20,7 +20,7 @@ from reelhouse.llm.preference import preference_pairs
 from reelhouse.llm.resampling import resample
 from reelhouse.llm.sharding import shard_documents
 from reelhouse.llm.token_files import token_file_digest
-from reelhouse.llm.top_k import nearest_by_product, quantized
+from reelhouse.llm.top_k import LEAF, cover_tree, nearest_by_product, quantized
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -131,6 +131,18 @@ def test_nearest_matches_brute_force(spark):
     assert len(got) == 70
 
 
+@pytest.mark.parametrize("spread", [1, 0])
+def test_leaves_stay_small_however_far_apart_the_points_are(spread):
+    points = spread * np.random.default_rng(4).normal(size=(3000, 64))
+    stack, leaves = [cover_tree(points, np.arange(3000))], []
+    while stack:
+        node = stack.pop()
+        assert np.sqrt(((points[node.members] - node.center) ** 2).sum(axis=1)).max() <= node.radius
+        stack += node.children
+        leaves += [] if node.children else [node.members]
+    assert max(map(len, leaves)) <= LEAF and sorted(np.concatenate(leaves)) == list(range(3000))
+
+
 def test_contamination_marks_shared_windows(spark):
     item, short = text(50, 30), "tiny item"
     rows = [(10, f"a b {item} c"), (11, " ".join(item.split()[:12])), (12, "so Tiny, item it is"), (13, text(51, 100) + " " + " ".join(item.split()[3:16])), *ODD]
