@@ -39,8 +39,17 @@ def lines_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).filter("NOT kept"))
+    """Keep one document of each group of near-duplicates, and one row of each that is left.
+
+    Rows that share an id but not the text are no repeats and stay.
+    """
+    groups = stored(near_duplicates(docs), "near-duplicates")
+    left = _without(docs, groups.filter("NOT kept"))
+    repeated = stored(groups.filter("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    once = match(left, repeated, "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id", "text"])
+    return match(left, repeated, "doc_id", "left_anti", row_bytes=32).unionByName(once)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import lines_once
+from corpus_pipeline import distinct_documents, lines_once
 from reelhouse.llm.decontamination import contamination
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
@@ -59,6 +59,12 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: (len(sets[i]), lead[i], lead[i] == i) for i in sets}
 
 
+def test_distinct_documents_keeps_one_row_of_a_document_delivered_twice(spark):
+    rows = [(1, text(1, 40)), (1, text(1, 40)), (2, text(1, 40)), (2, text(1, 40)), (3, "alone"), (4, "an id"), (4, "used twice")]
+    got = distinct_documents(spark, table(spark, rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, got)) == [rows[0], *rows[4:]]
+
+
 def test_shards_hold_every_row_and_grow_by_moving_into_the_new_one(spark):
     rows = [*ODD, *[(100 + i, f"t{i}") for i in range(200)]]
     got = shard_documents(table(spark, rows)).collect()
