@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns the documents it keeps,
 with their columns; the last one returns the packed pieces. Between stages the
-documents are written and read again.
+documents are written and read again. The first stage gives an id to those
+without one, so that the others can tell them apart.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from reelhouse.llm.line_dedup import repeated_lines, without_lines
 from reelhouse.llm.near_dedup import near_duplicates
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.queries import tokenizer_file
-from reelhouse.llm.tables import match, stored
+from reelhouse.llm.tables import match, stored, with_ids
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -26,11 +27,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: no letters, or unlike any text of a known one."""
+    docs = with_ids(docs)
     return _without(docs, identify_languages(docs).filter("rejected"))
 
 
 def lines_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop repeated lines; a document of nothing else goes as a whole."""
+    docs = with_ids(docs)
     drops = stored(repeated_lines(docs), "dropped-lines")
     text = without_lines(F.col("text"), F.col("dropped"))
     cleaned = match(docs, drops, "doc_id", "left", row_bytes=128).withColumn("text", text)
@@ -43,6 +46,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Rows that share an id but not the text are no repeats and stay.
     """
+    docs = with_ids(docs)
     groups = stored(near_duplicates(docs), "near-duplicates")
     left = _without(docs, groups.filter("NOT kept"))
     repeated = stored(groups.filter("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1").select("doc_id"), "repeated")
@@ -54,6 +58,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
+    docs = with_ids(docs)
     return _without(docs, contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).filter("contaminated"))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import match, small_batches, stored
+from reelhouse.llm.tables import match, small_batches, stored, with_ids
 from reelhouse.llm.words import ALPHANUMERIC, distinct_grams, find_words, gram_hashes, slices, text_grams, word_hashes
 
 WINDOW = 13
@@ -35,7 +35,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     searched but not named. Returns a row for each document row: ``doc_id``,
     ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the sorted,
     comma-joined ids) and ``contaminated`` (at least a twentieth of the words
-    are hit). Rows that share an id share the hits of the one with most.
+    are hit). Rows that share an id share the hits of the one with most. A null
+    ``doc_id`` is replaced by the number that ``with_ids`` makes of the text,
+    also in the result.
     """
     small_batches(documents.sparkSession)
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL").distinct(), "items")
@@ -48,7 +50,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     known[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = with_ids(documents.select("doc_id", "text"))
     searched = stored(texts.mapInArrow(lambda batches: _document_marks(batches, shared.value, short), "doc_id long, n_words long, marks array<long>"), "document-marks")
     pairs = searched.select("doc_id", F.explode("marks").alias("mark")).join(marks.select("mark", "item_id", "text"), "mark").select("doc_id", "item_id", "text").distinct()
     suspects = stored(pairs.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "suspects")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.tables import match, stored
+from reelhouse.llm.tables import match, stored, with_ids
 
 #: In shorter lines, such as headings and greetings, another word often means another thing; only equal ones repeat.
 MIN_WORDS = 5
@@ -24,11 +24,13 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Lines end at line
     feeds, and words are what stands between single spaces. A line goes if an
-    equal one, or one within one word, comes earlier by ``doc_id`` and place;
-    null ids come first. Lines of fewer than ``min_words`` words only go for an
+    equal one, or one within one word, comes earlier by ``doc_id`` and place.
+    A null id is replaced by the number that ``with_ids`` makes of the text,
+    also in the result. Lines of fewer than ``min_words`` words only go for an
     equal one, and blank lines always stay. Null and empty texts have no lines to drop. Rows that share an id
     lose the same places.
     """
+    documents = with_ids(documents.select("doc_id", "text"))
     lines = _lines(documents, min_words)
     identity = ["hash", "check"]
     lines_once = lines.groupBy(*identity).agg(F.min(F.struct("doc_id", "place", "halves")).alias("first"), F.count("*").alias("copies"))
@@ -53,8 +55,9 @@ def deduplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     A document that loses all its lines keeps its row with an empty text.
     """
+    documents = with_ids(documents.select("doc_id", "text"))
     drops = stored(repeated_lines(documents, min_words), "dropped-lines")
-    return match(documents.select("doc_id", "text"), drops, "doc_id", "left", row_bytes=128).select(
+    return match(documents, drops, "doc_id", "left", row_bytes=128).select(
         "doc_id",
         without_lines(F.col("text"), F.col("dropped")).alias("text"),
         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
-from reelhouse.llm.tables import match, small_batches, stored
+from reelhouse.llm.tables import match, small_batches, stored, with_ids
 from reelhouse.llm.words import NOT_BLANK, distinct_grams, find_words, mix, slices, text_grams, word_hashes
 
 COORDINATES = 128
@@ -43,11 +43,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     shingle; a null or blank text has none and is linked with nothing. Returns
     one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable by links) and ``kept`` (true for that document).
-    Rows that repeat an id share its component. An empty table gives no rows.
+    Rows that repeat an id share its component. A null id is replaced by the
+    number that ``with_ids`` makes of the text, also in the result. An empty table gives no rows.
     """
     small_batches(documents.sparkSession)
+    documents = with_ids(documents.select("doc_id", "text"))
     sketched = stored(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        documents.mapInArrow(
             lambda batches: _sketch(batches, words),
             "doc_id long, n_shingles long, sum long, xor long, bands array<long>, sketch binary",
         ),
@@ -84,8 +86,7 @@ def _similar_pairs(documents: DataFrame, alone: DataFrame, words: int, percent:
     sized = families.join(alone.select("doc_id", "n_shingles"), "doc_id")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
     placed = _in_cells(families.join(sized.groupBy("group").agg(blocks.alias("blocks")), "group"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = stored(match(texts, families.select("doc_id"), "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id"]), "family-texts")
+    texts = stored(match(documents, families.select("doc_id"), "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id"]), "family-texts")
     return _sorted_by_cell(placed.join(texts, "doc_id"), "text").mapInArrow(
         lambda batches: _each_cell(batches, lambda rows: _alike_by_text(rows, words, percent)), "a long, b long"
     )

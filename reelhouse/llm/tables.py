@@ -32,6 +32,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, label))
 
 
+def with_ids(documents: DataFrame) -> DataFrame:
+    """The documents with ``doc_id`` as a long, and for a null id a number made of the text.
+
+    Results can so be joined back to every document. Equal texts without ids
+    share the number, as if one document came several times. It is 2**62 or
+    more, so that ids counted from 0 come first.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def match(large: DataFrame, small: DataFrame, on: list[str] | str, how: str, row_bytes: int = 64) -> DataFrame:
     """Join ``large`` with a stored table, without moving ``large`` if the other is small.
 

@@ -65,6 +65,17 @@ def test_distinct_documents_keeps_one_row_of_a_document_delivered_twice(spark):
     assert sorted(map(tuple, got)) == [rows[0], *rows[4:]]
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    rows = [(None, text(1, 40)), (7, text(1, 40)), (8, text(1, 40)), (None, text(1, 40)), (None, "of its own\nMenu"), (9, "Menu")]
+    docs = table(spark, rows)
+    got = sorted((r.component_id == 7, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(False, True)] * 2 + [(True, False)] * 3 + [(True, True)]
+    assert sorted(r.text for r in distinct_documents(spark, docs, "").collect()) == sorted([rows[1][1], rows[4][1], "Menu"])
+    assert sorted(r.text for r in deduplicate_lines(docs).collect() if "own" in r.text) == ["of its own"]
+    bench = spark.createDataFrame([(1, text(1, 40))], "item_id long, text string")
+    assert contamination(docs, bench).filter("contaminated").count() == 4
+
+
 def test_shards_hold_every_row_and_grow_by_moving_into_the_new_one(spark):
     rows = [*ODD, *[(100 + i, f"t{i}") for i in range(200)]]
     got = shard_documents(table(spark, rows)).collect()
