@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.decontamination import contamination
+from reelhouse.llm.hard_negatives import hard_negatives
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
+from reelhouse.llm.multi_index import nearest_by_index
 from reelhouse.llm.near_dedup import near_duplicates
 from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.phrases import collocations
 from reelhouse.llm.resampling import resample
 from reelhouse.llm.sharding import shard_documents
 from reelhouse.llm.token_files import token_file_digest
@@ -72,3 +75,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return deduplicate_lines(table(spark, folder, "documents"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels moves on by one first, as noise that mining must bear."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").select("vec_id", moved.alias("label"), quantized(F.col("embedding")).alias("vector"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that are bound together most in each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty of the nearest vectors for every twentieth one."""
+    return nearest_by_index(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
