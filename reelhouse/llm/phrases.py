@@ -1,8 +1,9 @@
 """Phrases whose words stand together far more often than chance, by partitioned mining.
 
-The corpus is cut into shards, and each is mined completely at a support that is
-lowered in proportion. A phrase that is frequent in the whole corpus must be so
-in at least one shard. The union of what the shards find is then counted in the
+The corpus is cut into shards, and the pairs of words in each are mined
+completely at a support that is lowered in proportion. A pair that is frequent in
+the whole corpus must be so in at least one shard. The union of what the shards
+find, and every longer phrase made of such pairs alone, is then counted in the
 whole corpus, exactly and by its text, so a clash of hashes changes nothing.
 """
 
@@ -25,7 +26,7 @@ from reelhouse.llm.words import Words, byte_class, find_words, gram_hashes, mix,
 BREAKS = byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 WORD = ~(BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
 LONGEST = 3
-#: Bits of the filter that tells phrases worth counting; 32 MiB at most.
+#: Bits of the filter that tells pairs worth counting; 32 MiB at most.
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 
 
@@ -56,21 +57,21 @@ def collocations(documents: DataFrame, min_count: int = 10, inside_percent: int
 
 
 def _worth_counting(texts: DataFrame, min_count: int, shards: int) -> np.ndarray:
-    """A filter of the phrases that the shards' own counts leave possible, as bits by the phrase's hash.
+    """A filter of the word pairs that the shards' own counts leave possible, as bits by the pair's hash.
 
-    A phrase that misses the local support in a shard has at most one less
+    A pair that misses the local support in a shard has at most one less
     there. With that, its counts in the other shards must reach ``min_count``.
     """
     local = -(-min_count // shards)
     mined = texts.mapInArrow(lambda batches: _mine(batches, shards), "shard int, gram long, n long").groupBy("shard", "gram").agg(F.sum("n").alias("n"))
     frequent = mined.filter(F.col("n") >= local).groupBy("gram").agg(F.sum("n").alias("n"), F.count("*").alias("seen"))
-    possible = stored(frequent.filter(F.col("n") + (shards - F.col("seen")) * (local - 1) >= min_count).select("gram"), "possible-phrases")
+    possible = stored(frequent.filter(F.col("n") + (shards - F.col("seen")) * (local - 1) >= min_count).select("gram"), "possible-pairs")
     bits = LEAST_BITS
     while bits < min(MOST_BITS, 8 * possible.count()):
         bits *= 2
     bit = F.pmod("gram", F.lit(bits))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
-    # At most MOST_BITS / 64 rows. With more phrases than bits the filter lets more pass, and the exact counts decide.
+    # At most MOST_BITS / 64 rows. With more pairs than bits the filter lets more pass, and the exact counts decide.
     rows = possible.groupBy(F.floor(bit / 64).alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
     wanted = np.zeros(bits // 64, dtype=np.int64)
     wanted[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
@@ -103,8 +104,8 @@ def _ranked(scored: DataFrame, counts: DataFrame, inside_percent: int, top: int)
     return kept.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _grams(rows: pa.RecordBatch) -> tuple[Words, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
-    """The words of a batch, the text of each, and for each length the places and hashes of the phrases.
+def _pairs(rows: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a batch, the text of each, and the places and hashes of the phrases of two words.
 
     The language is part of a hash.
     """
@@ -114,45 +115,42 @@ def _grams(rows: pa.RecordBatch) -> tuple[Words, np.ndarray, list[tuple[int, np.
     seeds = mix(np.array([zlib.crc32(name.encode()) for name in names.dictionary.to_pylist()] or [0], dtype=np.uint64))
     language = seeds[names.indices.to_numpy(zero_copy_only=False)][texts]
     piece = texts + np.cumsum(BREAKS[words.data])[words.begin] if len(texts) else texts
-    hashes, found = word_hashes(words), []
-    for n in range(2, LONGEST + 1):
-        grams = gram_hashes(hashes, n)
-        places = np.flatnonzero(piece[: len(grams)] == piece[len(piece) - len(grams) :])
-        found.append((n, places, mix(grams[places] ^ language[places]).view(np.int64)))
-    return words, texts, found
+    places = np.flatnonzero(piece[1:] == piece[:-1])
+    return words, texts, places, mix(gram_hashes(word_hashes(words), 2)[places] ^ language[places]).view(np.int64)
 
 
 def _mine(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of a partition, all of which belongs to one shard."""
+    """The phrases of two words in a partition, all of which belongs to one shard."""
     shard = TaskContext.get().partitionId() % shards
     for batch in batches:
         for rows in slices(batch, "text"):
-            for _, _, grams in _grams(rows)[2]:
-                distinct, counts = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), shard, dtype=np.int32)), pa.array(distinct), pa.array(counts)], ["shard", "gram", "n"])
+            distinct, counts = np.unique(_pairs(rows)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), shard, dtype=np.int32)), pa.array(distinct), pa.array(counts)], ["shard", "gram", "n"])
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Count single words and the phrases that the filter lets pass, by their text."""
+    """Count single words, and the phrases of which the filter lets every pair pass, by their text."""
     for batch in batches:
         for rows in slices(batch, "text"):
-            words, texts, found = _grams(rows)
+            words, texts, places, pairs = _pairs(rows)
             if not len(texts):
                 continue
             bounds = pa.py_buffer(np.append(0, np.cumsum(words.end - words.begin)).astype(np.int32))
             spelled = pa.Array.from_buffers(pa.string(), len(texts), [None, bounds, pa.py_buffer(words.data[WORD[words.data]])])
-            languages = rows.column("lang")
-            singles = pa.table([languages.take(pa.array(texts)), spelled], ["lang", "phrase"]).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
-            yield _counts(singles["lang"], 1, singles["phrase"], singles["count_all"])
-            for n, places, grams in found:
-                bit = grams % (len(wanted) * 64)
-                passed = (wanted[bit // 64] >> (bit % 64)) & 1 == 1
-                _, first, counts = np.unique(grams[passed], return_index=True, return_counts=True)
-                at = places[passed][first]
+            languages = rows.column("lang").take(pa.array(texts))
+            bit = pairs % (len(wanted) * 64)
+            passed = np.zeros(len(texts) + 1, dtype=bool)
+            passed[places] = (wanted[bit // 64] >> (bit % 64)) & 1 == 1
+            for n in range(1, LONGEST + 1):
+                at = np.arange(len(texts))
+                for k in range(n - 1):  # every two words in a row must pass
+                    at = at[passed[at + k]]
                 phrase = pc.binary_join_element_wise(*[spelled.take(pa.array(at + k)) for k in range(n)], " ")
-                yield _counts(languages.take(pa.array(texts[at])), n, phrase, pa.array(counts))
+                found = pa.table([languages.take(pa.array(at)), phrase], ["lang", "phrase"]).group_by(["lang", "phrase"]).aggregate([([], "count_all")])
+                if len(found):
+                    yield _counts(found["lang"], n, found["phrase"], found["count_all"])
 
 
-def _counts(lang: pa.Array, words: int, phrase: pa.Array, n: pa.Array) -> pa.RecordBatch:
+def _counts(lang: pa.ChunkedArray, words: int, phrase: pa.ChunkedArray, n: pa.ChunkedArray) -> pa.RecordBatch:
     table = pa.table([lang, pa.array(np.full(len(lang), words, dtype=np.int32)), phrase, n], ["lang", "words", "phrase", "n"])
-    return table.combine_chunks().to_batches()[0] if len(table) else pa.RecordBatch.from_pylist([], table.schema)
+    return table.combine_chunks().to_batches()[0]
