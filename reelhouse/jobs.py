@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import profiling
+from reelhouse.operators.dependencies import keys_and_dependencies
 from reelhouse.operators.quality import count_copies, split_counted
-from reelhouse.plans import analytics, audits, collaboration, gold, prep
+from reelhouse.plans import analytics, audits, collaboration, gold, influence, load_profiles, people, periods, prep, similarity, title_states
 from reelhouse.plans.refresh import export_extracts as _export_extracts
 from reelhouse.plans.refresh import warehouse_backfill as _warehouse_backfill
 from reelhouse.plans.refresh import warehouse_refresh as _warehouse_refresh
 from reelhouse.plans.warehouse import Warehouse
-from reelhouse.sources.schemas import FEEDS
+from reelhouse.sources.csv_text import write_crlf_csv
+from reelhouse.sources.schemas import CODE_LIST_SCHEMAS, FEED_COLUMNS, FEEDS, LINEAGE
 from reelhouse.sources.sinks import materialize
-from reelhouse.sources.workspace import lasting_dir, new_run_dir
+from reelhouse.sources.workspace import landing, lasting_dir, new_run_dir
+from reelhouse.streaming import gate
+from reelhouse.streaming.ratings import live_ratings as _live_ratings
 
 UTC = dt.timezone.utc
 
@@ -71,6 +75,23 @@ prep_title_akas = _prep("title_akas")
 prep_title_principals = _prep("title_principals")
 
 
+def clean_csv_files(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned feeds and code lists as CSV files for other tools, and report rows, quoted cells and bytes.
+
+    Each table gets a folder of its own in ``out_dir``, by default a new one.
+    """
+    wh = _wh(spark, raw_dir)
+    out_dir = out_dir or new_run_dir(spark, "clean_csv_files")
+    tables = {feed: wh.prep(feed).drop(*LINEAGE) for feed in FEEDS} | {name: wh.table(f"prep_{name}") for name in CODE_LIST_SCHEMAS}
+
+    def one(name: str) -> tuple:
+        return name, *write_crlf_csv(tables[name], f"{out_dir}/{name}.csv")
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        rows = list(pool.map(one, tables))
+    return spark.createDataFrame(rows, "file string, rows bigint, quoted_cells bigint, bytes bigint")
+
+
 def prep_language_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Drop language list rows holding neither a language nor a code; write the list."""
     wh = _wh(spark, raw_dir)
@@ -157,6 +178,23 @@ def dim_person_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _written(spark, "dim_person_history", gold.dim_person_history(wh.bronze("name_basics")), "gold")
 
 
+def incremental_title_history(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the title history up to date load by load, renewing only the titles touched, and report every load.
+
+    The history stays in ``root``, by default a folder that belongs to the landed tables.
+    """
+    wh = _wh(spark, raw_dir)
+    root = root or lasting_dir(spark, "title_history", [f"{raw_dir}/{feed}_raw.parquet" for feed in ("title_basics", "title_episode")])
+    return title_states.update_title_history(spark, wh.prep("title_basics"), wh.prep("title_episode"), root)
+
+
+def credit_details_over_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every credit with the title and person details in force together, one row per period."""
+    wh = _wh(spark, raw_dir)
+    titles = gold.title_history_changes_only(wh.dim_title_history)
+    return periods.credit_details_over_time(wh.title_principals_silver, titles, gold.dim_person_history(wh.bronze("name_basics")))
+
+
 def title_parent_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each current title with its parent series' title key."""
     return gold.title_parent_key(_wh(spark, raw_dir).dim_title)
@@ -167,6 +205,16 @@ def latest_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).latest_ratings
 
 
+def live_ratings(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Every title's current rating and its range so far, kept up to date by a stream.
+
+    The stream's state stays in ``root``, by default a folder that belongs to the landed table.
+    """
+    root = root or lasting_dir(spark, "live_ratings", [f"{raw_dir}/title_ratings_raw.parquet"])
+    folder, only = landing(spark, raw_dir, "title_ratings_raw")
+    return _live_ratings(spark, folder, root, file_glob=only)
+
+
 def fact_episode_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per series and season: episodes, ratings and votes; written as gold."""
     wh = _wh(spark, raw_dir)
@@ -230,6 +278,17 @@ def movie_performance_by_region(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.movie_performance_by_region(m, wh.title_akas_silver)
 
 
+def adjusted_movie_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Movie ratings within each genre, corrected for few votes."""
+    return analytics.adjusted_movie_ratings(_movies(spark, raw_dir)[1])
+
+
+def movie_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Movies, votes and rating for every combination of genre, region and decade, with all subtotals."""
+    wh, m = _movies(spark, raw_dir)
+    return analytics.movie_cube(m, wh.title_akas_silver)
+
+
 def weighted_rating_by_genre(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Vote-weighted movie rating per genre."""
     return analytics.weighted_rating_by_genre(_movies(spark, raw_dir)[1])
@@ -313,9 +372,34 @@ def collaboration_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return collaboration.collaboration_distance(wh.title_principals_silver, movies, new_run_dir(spark, "collaboration"))
 
 
+def similar_movies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every movie the ten others with the most people in common, for their size."""
+    wh = _wh(spark, raw_dir)
+    movies = wh.current_titles.where("title_type = 'movie'").select("title_id", "primary_title")
+    out_dir = new_run_dir(spark, "similar_movies")
+    return similarity.similar_movies(wh.title_principals_silver, materialize(movies, f"{out_dir}/movies"), out_dir)
+
+
+def crew_influence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How central each director and writer is among the people who make movies together."""
+    wh = _wh(spark, raw_dir)
+    named = materialize(gold.people(wh.name_profession_silver).select("person_id", "person_name"), new_run_dir(spark, "people"))
+    movies = wh.current_titles.where("title_type = 'movie'").select("title_id")
+    crew = wh.crew_members.join(movies, "title_id").join(named, "person_id", "left_semi")
+    return influence.crew_influence(crew, named, new_run_dir(spark, "crew_influence"))
+
+
+def person_master_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every person id with the one id that stands for all ids of that person."""
+    wh = _wh(spark, raw_dir)
+    out_dir = new_run_dir(spark, "person_master_ids")
+    current = gold.dim_person_history(wh.bronze("name_basics")).where("is_current_flag = 1").select("person_id", "primary_name", "birth_year")
+    return people.person_master_ids(materialize(current, f"{out_dir}/current"), out_dir)
+
+
 def _popular_crew(wh: Warehouse, role: str) -> DataFrame:
-    people = gold.people(wh.name_profession_silver)
-    return analytics.popular_crew(wh.crew_members, wh.current_titles, people, wh.latest_ratings, role)
+    named = gold.people(wh.name_profession_silver)
+    return analytics.popular_crew(wh.crew_members, wh.current_titles, named, wh.latest_ratings, role)
 
 
 def popular_directors(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -404,6 +488,37 @@ def load_change_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def stream_quality_gate(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Check newly landed rows of all feeds, part them into clean and quarantine tables, and report every landed file.
+
+    The tables and the streams' progress stay in ``root``, by default a folder that belongs to the landed tables.
+    """
+    root = root or lasting_dir(spark, "quality_gate", [f"{raw_dir}/{table}.parquet" for table in FEED_TABLES])
+    places = {feed: landing(spark, raw_dir, f"{feed}_raw") for feed in FEEDS}
+    for query in [gate.start_gate(spark, feed, folder, root, only) for feed, (folder, only) in places.items()]:
+        query.awaitTermination()
+    return reduce(DataFrame.unionByName, [gate.gate_report(spark, feed, root) for feed in FEEDS])
+
+
+def load_span_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Profile every run of consecutive loads of each feed from one stored profile per load."""
+    wh = _wh(spark, raw_dir)
+    return load_profiles.load_span_profile(spark, {feed: wh.raw(feed) for feed in FEEDS}, new_run_dir(spark, "load_profiles"))
+
+
+def feed_keys_and_dependencies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which columns identify a row of each feed, and which columns determine others."""
+    wh = _wh(spark, raw_dir)
+
+    def one(feed: str) -> list[tuple[str, str, str | None]]:
+        found = keys_and_dependencies(wh.raw(feed), [*FEED_COLUMNS[feed], "source_file_name"])
+        return [(feed, ",".join(columns), determined) for columns, determined in found]
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        rows = [row for found in pool.map(one, FEEDS) for row in found]
+    return spark.createDataFrame(rows, "feed string, column_set string, determines string")
+
+
 def _cells(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return audits.feed_cells({t: wh.raw(t.removesuffix("_raw")) for t in FEED_TABLES})
@@ -455,16 +570,28 @@ def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.verdicts(gated)
 
 
-def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Violation counts of the star schema's keys."""
+def _star_schema(spark: SparkSession, raw_dir: str, label: str) -> dict[str, DataFrame]:
+    """The tables of the star schema, written once and read back, as every check reads them again."""
     wh = _wh(spark, raw_dir)
-    names = [
-        "dim_year", "dim_genre", "dim_role", "dim_person", "dim_title", "dim_language", "dim_region",
-        "fact_title_credit", "fact_title_rating", "bridge_title_genre", "bridge_title_region_language",
-    ]
     wh.prepare(["dim_genre", "dim_role", "dim_person", "dim_title", "dim_language", "dim_region"])
     wh.prepare(["fact_title_credit", "fact_title_rating", "bridge_title_genre", "bridge_title_region_language"])
-    return audits.check_constraints({n: wh.table(n) for n in names})
+    out_dir = new_run_dir(spark, label)
+
+    def keep(name: str) -> DataFrame:
+        return materialize(wh.table(name), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(audits.REQUIRED_COLUMNS, pool.map(keep, audits.REQUIRED_COLUMNS)))
+
+
+def check_constraints(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violation counts of the star schema's keys."""
+    return audits.check_constraints(_star_schema(spark, raw_dir, "check_constraints"))
+
+
+def required_columns_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing values in every column that the star schema declares as required."""
+    return audits.required_columns_audit(_star_schema(spark, raw_dir, "required_columns"))
 
 
 def title_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -105,6 +105,51 @@ def weighted_rating_by_region(m: DataFrame, title_akas_silver: DataFrame) -> Dat
     return _weighted(release_codes(m, title_akas_silver, "region", "region_code"), ["region_code"])
 
 
+def adjusted_movie_ratings(m: DataFrame) -> DataFrame:
+    """Ratings of movies within each of their genres, drawn to the genre's mean the fewer votes there are.
+
+    The genre's mean rating weighs as much as the median number of votes in
+    it, so how far a rating moves follows from the data and no vote minimum is
+    needed.
+    """
+    rated = title_genres(m.where(F.col("average_rating").isNotNull() & (F.col("num_votes") >= 1)))
+    usual = rated.groupBy("genre").agg(F.avg("average_rating").alias("genre_rating"))
+    median = exact_median(rated.select("genre", "num_votes"), ["genre"], "num_votes", "genre_votes")
+    votes, weight = F.col("num_votes"), F.col("genre_votes")
+    adjusted = (votes * F.col("average_rating") + weight * F.col("genre_rating")) / (votes + weight)
+    return rated.join(usual.join(median, "genre"), "genre").select(
+        "genre", "title_id", "primary_title", "average_rating", "num_votes", "genre_rating", "genre_votes", adjusted.alias("adjusted_rating")
+    )
+
+
+def movie_cube(m: DataFrame, title_akas_silver: DataFrame) -> DataFrame:
+    """Movies, votes and weighted rating for every combination of genre, region and decade, with all subtotals.
+
+    A column that a cell does not fix is NULL. Every movie gives one row for
+    each cell it belongs to: its genres, its regions and its decade, each with
+    "all" (NULL) beside them. So it counts once everywhere, subtotals included,
+    and a single grouping without distinct counts does the rest.
+    """
+    regions = release_codes(m.select("title_id"), title_akas_silver, "region", "region_code").groupBy("title_id").agg(F.collect_set("region_code").alias("regions"))
+    everything = F.array(F.lit(None).cast("string"))
+    genre = F.concat(F.coalesce(list_items("genres"), F.array().cast("array<string>")), everything)
+    region = F.concat(F.coalesce("regions", F.array().cast("array<string>")), everything)
+    decade = _decade(F.col("year"))
+    decades = F.when(decade.isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.array(decade, F.lit(None).cast("int")))
+    cells = (
+        m.join(regions, "title_id", "left")
+        .select("average_rating", "num_votes", F.explode(genre).alias("genre"), "regions", "year")
+        .select("average_rating", "num_votes", "genre", F.explode(region).alias("region_code"), "year")
+        .select("average_rating", "num_votes", "genre", "region_code", F.explode(decades).alias("decade"))
+    )
+    return cells.groupBy("genre", "region_code", "decade").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.count("average_rating").alias("rated_movies"),
+        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+        weighted_mean("average_rating", "num_votes").alias("weighted_rating"),
+    )
+
+
 def top_rated_movies(m: DataFrame, k: int = 10, min_votes: int = 100) -> DataFrame:
     """Top ``k`` movies per (year, genre) by rating, votes, then title id.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,6 +210,32 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+#: Columns that the star schema declares as required.
+REQUIRED_COLUMNS = {
+    "dim_title": ["title_key", "title_id", "effective_start_date", "effective_end_date", "is_current_flag"],
+    "dim_person": ["person_key", "person_id"],
+    "dim_genre": ["genre_key"],
+    "dim_role": ["role_key"],
+    "dim_year": ["year_key"],
+    "dim_region": ["region_code"],
+    "dim_language": ["language_code"],
+    "fact_title_credit": ["title_credit_id", "title_key", "person_key", "role_key", "year_key"],
+    "fact_title_rating": ["rating_id", "title_key", "year_key"],
+    "bridge_title_genre": ["title_genre_key", "title_key", "genre_key"],
+    "bridge_title_region_language": ["title_region_language_key", "title_key", "region_code", "language_code"],
+}
+
+
+def required_columns_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Missing values in each required column; every table is read once for all of its columns."""
+
+    def one(name: str, columns: list[str]) -> DataFrame:
+        counts = tables[name].agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        return counts.unpivot("rows", columns, "column_name", "missing").select(F.lit(name).alias("table_name"), "column_name", "rows", "missing")
+
+    return reduce(DataFrame.unionByName, [one(name, columns) for name, columns in REQUIRED_COLUMNS.items()])
+
+
 SNAPSHOT_ATTRIBUTES = [
     "title_type", "primary_title", "original_title", "is_adult", "start_year", "end_year",
     "runtime_minutes", "genres",

@@ -142,7 +142,7 @@ def _complete(listed: DataFrame, akas: DataFrame, observed: str, code: str, name
     return complete_code_list(listed, akas, code, observed).select(code, name)
 
 
-def _title_versions(title_basics_silver: DataFrame) -> DataFrame:
+def title_versions(title_basics_silver: DataFrame) -> DataFrame:
     """One row per title, attributes and load instant, with its genres collapsed into one list.
 
     Rows are dealt by title first, so every later step on the versions of a
@@ -165,7 +165,7 @@ def dim_title_history(title_basics_silver: DataFrame, title_episode_silver: Data
     columns so that ties resolve the same way on every run.
     """
     episodes = title_episode_silver.where(F.col("title_id").isNotNull()).select("title_id", *EPISODE_ATTRIBUTES)
-    joined = _title_versions(title_basics_silver).join(episodes, "title_id", "left")
+    joined = title_versions(title_basics_silver).join(episodes, "title_id", "left")
     return validity_intervals(joined, "title_id", "load_ts", HISTORY_TIEBREAK).select(*HISTORY_COLUMNS)
 
 
@@ -187,7 +187,7 @@ def current_titles(title_basics_silver: DataFrame, title_episode_silver: DataFra
     Its version number is the number of versions times that of episode rows.
     """
     own = [c for c in HISTORY_TIEBREAK if c not in EPISODE_ATTRIBUTES]
-    latest = _title_versions(title_basics_silver).groupBy("title_id").agg(
+    latest = title_versions(title_basics_silver).groupBy("title_id").agg(
         F.max(F.struct("load_ts", *own)).alias("__v"), F.count(F.lit(1)).alias("__versions")
     )
     episodes = (

@@ -27,7 +27,7 @@ from reelhouse.plans import gold, prep, silver
 from reelhouse.sources.feeds import read_raw, read_raw_code_list
 from reelhouse.sources.schemas import FEEDS, LINEAGE, feed_schema
 from reelhouse.sources.sinks import materialize
-from reelhouse.sources.workspace import landed_file, new_run_dir
+from reelhouse.sources.workspace import landing, new_run_dir
 from reelhouse.streaming.ingest import finish_ingest, start_ingest, with_lineage
 
 SILVER_TABLES = [
@@ -170,8 +170,7 @@ class Warehouse:
         """Where a feed's files land: its own folder of files, or one file in ``raw_dir``."""
         if self.text_dir:
             return f"{self.text_dir}/{feed}", None
-        table = f"{self.raw_dir}/{feed}_raw.parquet"
-        return (self.raw_dir, f"{feed}_raw.parquet") if landed_file(self.spark, table) else (table, None)
+        return landing(self.spark, self.raw_dir, f"{feed}_raw")
 
     def _to_bronze(self, feed: str) -> Callable[[DataFrame], DataFrame]:
         clean = prep.PREP_JOBS[feed]

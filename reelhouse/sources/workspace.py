@@ -53,6 +53,12 @@ def landed_file(spark: SparkSession, path: str) -> str | None:
     return None if status.isDirectory() else f"{path} {status.getLen()} {status.getModificationTime()}"
 
 
+def landing(spark: SparkSession, raw_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a stream finds a landed table: its own folder of files, or ``raw_dir`` and the name of its only file."""
+    path = f"{raw_dir}/{table}.parquet"
+    return (raw_dir, f"{table}.parquet") if landed_file(spark, path) else (path, None)
+
+
 def lasting_dir(spark: SparkSession, label: str, landed: list[str]) -> str:
     """The folder that belongs to ``label`` over the landed tables, the same on every run.
 
