@@ -2,8 +2,9 @@
 
 Of every 7 consecutive 7-word grams the one with the least hash is kept, so any
 13 words that a document and an item share leave a fingerprint that both have.
-Documents and items with a common fingerprint are then compared in full: each
-13-word window of the item marks the words of the document where it occurs.
+Documents and pieces of items with a common fingerprint are then compared in
+full: each 13-word window of the item marks the words of the document where it
+occurs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import match, small_batches, stored, with_ids
@@ -22,6 +23,8 @@ WINDOW = 13
 GRAM = 7
 #: Bits of the filter that tells most grams of documents apart from all fingerprints of items; 2 MiB.
 FILTER_BITS = 1 << 24
+#: Long items are cut into pieces of so many windows, and a document is compared with so many pieces at a time.
+PIECE, AT_ONCE = 500, 64
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -40,8 +43,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     also in the result.
     """
     small_batches(documents.sparkSession)
-    items = stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL").distinct(), "items")
-    marks = stored(items.mapInArrow(_item_marks, "item_id string, text string, words int, mark long"), "item-marks")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL").distinct()
+    pieces = stored(items.mapInArrow(_pieces, "item_id string, text string").withColumn("piece", F.monotonically_increasing_id()), "item-pieces")
+    marks = stored(pieces.select("piece", "text").mapInArrow(_item_marks, "piece long, words int, mark long"), "item-marks")
     short = sorted(row[0] for row in marks.select("words").distinct().collect() if row[0] < WINDOW)
     # At most FILTER_BITS / 64 rows, however large the benchmark is.
     bit = F.pmod("mark", F.lit(FILTER_BITS))
@@ -52,13 +56,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = with_ids(documents.select("doc_id", "text"))
     searched = stored(texts.mapInArrow(lambda batches: _document_marks(batches, shared.value, short), "doc_id long, n_words long, marks array<long>"), "document-marks")
-    pairs = searched.select("doc_id", F.explode("marks").alias("mark")).join(marks.select("mark", "item_id", "text"), "mark").select("doc_id", "item_id", "text").distinct()
-    suspects = stored(pairs.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "suspects")
-    found = match(texts, suspects, "doc_id", "inner", row_bytes=2048).mapInArrow(_mark_hits, "doc_id long, n_hit long, items array<string>")
-    found = found.groupBy("doc_id").agg(F.max("n_hit").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    pairs = searched.select("doc_id", F.explode("marks").alias("mark")).join(marks.select("mark", "piece"), "mark").select("doc_id", "piece").distinct()
+    part = F.floor((F.row_number().over(Window.partitionBy("doc_id").orderBy("piece")) - 1) / AT_ONCE).alias("part")
+    suspects = pairs.select("doc_id", "piece", part).join(pieces, "piece").groupBy("doc_id", "part").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    suspects = stored(suspects, "suspects")
+    size = F.aggregate("items", F.lit(0).cast("long"), lambda total, item: total + F.octet_length(item["text"]) + 64)
+    found = match(texts, suspects, "doc_id", "inner", size=size).mapInArrow(_mark_hits, "doc_id long, of long, spans array<struct<begin: long, end: long>>, items array<string>")
+    found = stored(found, "hits")
+    hits = _covered(found).groupBy("doc_id").agg(F.max("n_hit").alias("n_hit"))
+    named = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
     hit = F.least(F.coalesce("n_hit", F.lit(0)), "n_words")
-    return searched.join(found, "doc_id", "left").select(
+    return searched.join(hits.join(named, "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_words",
         hit.alias("n_hit"),
@@ -68,6 +77,32 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _covered(found: DataFrame) -> DataFrame:
+    """The words of each text that lie in at least one span; ``of`` tells texts with one ``doc_id`` apart."""
+    spans = found.select("doc_id", "of", F.explode_outer("spans").alias("span")).select("doc_id", "of", "span.*")
+    before = Window.partitionBy("doc_id", "of").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.coalesce(F.max("end").over(before), F.lit(0))))
+    return spans.withColumn("fresh", fresh).groupBy("doc_id", "of").agg(F.coalesce(F.sum("fresh"), F.lit(0)).alias("n_hit"))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut items into pieces that overlap by a window less one word, so that every window lies in one piece.
+
+    What is stored and sent for an item so grows with its length, and no row is large.
+    """
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            words = find_words(rows.column("text"), ALPHANUMERIC)
+            names, texts = [], []
+            for i, name in enumerate(rows.column("item_id").to_pylist()):
+                first, last = int(words.first[i]), int(words.first[i + 1])
+                for start in range(first, max(last - WINDOW, first) + (last > first), PIECE):
+                    end = min(start + PIECE + WINDOW - 1, last)
+                    names.append(name)
+                    texts.append(words.data[words.begin[start] : words.end[end - 1]].tobytes().decode())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(texts, pa.string())], ["item_id", "text"])
+
+
 def winnow(hashes: np.ndarray, owners: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The least hash of every ``window`` consecutive ones of a text; a text of fewer gives its least one."""
     if not len(hashes):
@@ -100,8 +135,7 @@ def _item_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alone = counts[short] < WINDOW
             marks, owners = np.concatenate([marks[long], whole[alone]]), np.concatenate([owners[long], short[alone]])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("item_id").take(pa.array(owners)), rows.column("text").take(pa.array(owners)), pa.array(counts[owners].astype(np.int32)), pa.array(marks.view(np.int64))],
-                ["item_id", "text", "words", "mark"],
+                [rows.column("piece").take(pa.array(owners)), pa.array(counts[owners].astype(np.int32)), pa.array(marks.view(np.int64))], ["piece", "words", "mark"]
             )
 
 
@@ -125,18 +159,22 @@ def _document_marks(batches: Iterator[pa.RecordBatch], known: np.ndarray, short:
 
 
 def _mark_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of words that lie in windows of the given pieces, and the items whose windows occur."""
     for batch in batches:
         for rows in slices(batch, "text"):
             words = find_words(rows.column("text"), ALPHANUMERIC)
             hashes = word_hashes(words)
-            hits, names = [], []
+            which, spans, names = [], [], []
             for i, items in enumerate(rows.column("items").to_pylist()):
                 own = hashes[words.first[i] : words.first[i + 1]]
                 asked = find_words(pa.array([item["text"] for item in items], pa.string()), ALPHANUMERIC)
                 covered, occurring = hit_words(own, word_hashes(asked), asked.first)
-                hits.append(int(covered.sum()))
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
+                which.append(int(np.bitwise_xor.reduce(gram_hashes(own, 1) * np.arange(1, 2 * len(own), 2, dtype=np.uint64)).view(np.int64)))
+                spans.append([{"begin": begin, "end": end} for begin, end in edges.reshape(-1, 2).tolist()])
                 names.append([items[k]["item_id"] for k in occurring if items[k]["item_id"] is not None])
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(hits, pa.int64()), pa.array(names, pa.list_(pa.string()))], ["doc_id", "n_hit", "items"])
+            kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(which, pa.int64()), pa.array(spans, kind), pa.array(names, pa.list_(pa.string()))], ["doc_id", "of", "spans", "items"])
 
 
 def hit_words(document: np.ndarray, items: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.sources.sinks import materialize
@@ -43,13 +43,15 @@ def with_ids(documents: DataFrame) -> DataFrame:
     return documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
 
 
-def match(large: DataFrame, small: DataFrame, on: list[str] | str, how: str, row_bytes: int = 64) -> DataFrame:
+def match(large: DataFrame, small: DataFrame, on: list[str] | str, how: str, row_bytes: int = 64, size: Column | None = None) -> DataFrame:
     """Join ``large`` with a stored table, without moving ``large`` if the other is small.
 
-    ``small`` is counted; if it takes at most ``BROADCAST_BYTES`` at
-    ``row_bytes`` a row, every executor gets a copy of it. Otherwise both
-    sides are shuffled by the key as usual.
+    ``small`` is measured: ``row_bytes`` for each row, and ``size``, the bytes of
+    what has no fixed length in a row. If that is at most ``BROADCAST_BYTES``,
+    every executor gets a copy of it. Otherwise both sides are shuffled by the
+    key as usual.
     """
-    if small.count() * row_bytes <= BROADCAST_BYTES:
+    rows, more = small.agg(F.count("*"), F.sum(F.lit(0) if size is None else size)).first()
+    if rows * row_bytes + (more or 0) <= BROADCAST_BYTES:
         small = F.broadcast(small)
     return large.join(small, on, how)

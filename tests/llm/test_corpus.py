@@ -173,6 +173,29 @@ def test_contamination_marks_shared_windows(spark):
     assert got[1] == (0, 0, 0, digest(""), False) and len(got) == len(rows)
 
 
+def test_contamination_by_long_items_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    long = [str(w) for w in rng.integers(0, 10**6, 60_000)]  # one item of more than 400 kB
+    items = {"long": long, **{f"i{k:03}": [str(w) for w in rng.integers(0, 10**6, 3_500)] for k in range(100)}, "short": ["a", "b"]}
+    docs = [long[100:160] + ["x"] * 9, long[:12], long[505:518], long[-13:], long, ["y"] * 5 + items["i007"][498:530] + ["a", "b"], ["z", "a", "b", "a"]]
+    docs.append([w for k in range(100) for w in items[f"i{k:03}"][k * 30 : k * 30 + 20]])  # parts of more items than are compared at once
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id string, text string")
+    got = {r.doc_id: r for r in contamination(table(spark, [(i, " ".join(w)) for i, w in enumerate(docs)]), bench).collect()}
+    windows = {k: {tuple(w[i : i + 13]) for i in range(max(1, len(w) - 12))} for k, w in items.items()}
+    for i, words in enumerate(docs):
+        hit, names = set(), set()
+        for n in (2, 13):
+            at = {}
+            for k in range(len(words) - n + 1):
+                at.setdefault(tuple(words[k : k + n]), []).append(k)
+            for name, own in windows.items():
+                for common in own & at.keys():
+                    names.add(name)
+                    hit |= {k + j for k in at[common] for j in range(n)}
+        assert (got[i].n_words, got[i].n_hit, got[i].n_items) == (len(words), len(hit), len(names))
+        assert got[i].items_sha256 == hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
+
+
 def test_line_dedup_keeps_the_earliest(spark):
     line = "the quick brown fox jumps over it"
     rows = [(1, f"{line}\nown words of the first one"), (2, f"{line}\nshort"), (3, "the quick red fox jumps over it"), (4, "the quick brown fox jumps over"),
