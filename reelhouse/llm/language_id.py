@@ -126,15 +126,25 @@ def held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
+def set_aside(doc_id: Column) -> Column:
+    """Whether a document that is not held out is kept from the models to set the limits of rejection: one in eight."""
+    apart = F.floor(F.crc32(doc_id.cast("string").cast("binary")) / 4) % 8 == 0
+    return F.coalesce(apart, F.lit(False)) & ~held_out(doc_id)
+
+
 def identify_languages(documents: DataFrame) -> DataFrame:
-    """Train on three quarters of the labelled documents and predict every one.
+    """Learn from three quarters of the labelled documents and predict every one.
 
-    The quarter held out also says which entropy is usual in each language.
-    Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``rejected``.
+    The models learn from seven eighths of these, and the rest says which
+    entropy is usual in each language. The labels of the quarter held out are
+    never read. Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and
+    ``rejected``.
     """
-    model = train(documents.filter(~held_out(F.col("doc_id"))))
-    predicted = stored(predict(documents, model, labelled=True).withColumn("held_out", held_out(F.col("doc_id"))), "languages")
-    return with_rejection(predicted, F.col("held_out")).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+    doc_id = F.col("doc_id")
+    model = train(documents.filter(~held_out(doc_id) & ~set_aside(doc_id)))
+    seen = documents.select("doc_id", "text", F.when(set_aside(doc_id), F.col("lang")).alias("lang"))
+    predicted = stored(predict(seen, model, labelled=True).withColumn("held_out", held_out(doc_id)), "languages")
+    return with_rejection(predicted, set_aside(doc_id)).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def _step(total, code):

@@ -45,7 +45,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
     smallest id reachable by links) and ``kept`` (true for that document).
     Rows that repeat an id share its component. A null id is replaced by the
     number that ``with_ids`` makes of the text, also in the result. An empty table gives no rows.
+    The sketches are made for a ``percent`` of 75 or more; a lower one is refused.
     """
+    if percent < 75:
+        raise ValueError("near duplicates are found from a similarity of 75 % on")
     small_batches(documents.sparkSession)
     documents = with_ids(documents.select("doc_id", "text"))
     sketched = stored(

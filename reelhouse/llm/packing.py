@@ -30,13 +30,13 @@ GROUP = 30_000
 class Capacity(NamedTuple):
     """What fits in a sequence, and how much each residual counts in the choice of one.
 
-    By default the cost allows for one document that fills a sequence, which
-    no mixture of shorter ones exceeds, and the number of documents keeps
-    sequences from being crumbs alone.
+    By default only the tokens bind: a sequence can't hold more documents than
+    tokens, and no mixture of short documents costs more than one that fills
+    it. All three count in the choice of a sequence.
     """
 
     tokens: int = 2048
-    documents: int = 512
+    documents: int = 2048
     attention: int = 2048**2
     weights: tuple[float, float, float] = (1.0, 0.05, 0.05)
     rule: str = "norm"

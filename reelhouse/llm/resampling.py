@@ -19,8 +19,6 @@ from reelhouse.llm.tables import match, small_batches, stored
 from reelhouse.llm.words import NOT_BLANK, find_words, gram_hashes, slices, word_hashes
 
 BUCKETS = 10_000
-#: A document brings the evidence of at most so many n-grams, so that long ones don't drown the noise and the rest.
-EVIDENCE = 100
 
 
 def resample(documents: DataFrame, targets: DataFrame, share: float = 0.5, seed: int = 0) -> DataFrame:
@@ -101,7 +99,5 @@ def _weigh(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa
     for batch in batches:
         for rows in slices(batch, "text"):
             buckets, owners = _features(rows.column("text"))
-            total = np.bincount(owners, weights=ratios[buckets], minlength=rows.num_rows)
-            n = np.bincount(owners, minlength=rows.num_rows)
-            weight = total * np.minimum(1, EVIDENCE / np.maximum(n, 1))
+            weight = np.bincount(owners, weights=ratios[buckets], minlength=rows.num_rows)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(weight)], ["doc_id", "log_weight"])

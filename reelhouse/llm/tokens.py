@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelhouse.llm.words import Words, byte_class, text_bytes, word_hashes
@@ -41,17 +42,19 @@ def read_vocabulary(path: str) -> str:
 
 @functools.lru_cache(maxsize=2)
 def load(vocabulary: str) -> Tokenizer:
-    """The tokenizer, built once in each Python process.
-
-    The strings of special tokens inside a text count as ordinary text.
-    """
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    """The tokenizer, built once in each Python process."""
+    return Tokenizer.from_str(vocabulary)
 
 
 def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int | None = None) -> TokenIds:
     """The ids of every text, each followed by ``end_id`` if given; a null text counts as empty."""
+    whole = np.flatnonzero(_holds_added_token(texts, tokenizer))
+    if len(whole):  # such a token may reach over pieces, so these texts are encoded as they are
+        others = encode(pc.if_else(pa.array(np.isin(np.arange(len(texts)), whole)), None, texts), tokenizer)
+        parts = np.split(others.ids, others.bounds[1:-1])
+        for i, encoded in zip(whole, tokenizer.encode_batch_fast(texts.take(pa.array(whole)).to_pylist(), add_special_tokens=False), strict=True):
+            parts[i] = np.array(encoded.ids, dtype=np.uint32)
+        return _ended(np.concatenate(parts), np.append(0, np.cumsum([len(part) for part in parts])), end_id)
     bounds, data = text_bytes(texts)
     starts = _piece_starts(data, bounds)
     pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data))
@@ -61,10 +64,26 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int | None = None) ->
     lengths = known.length[codes]
     piece_ends = np.concatenate([[0], np.cumsum(lengths)])
     ids = known.ids[np.repeat(known.start[codes] - piece_ends[:-1], lengths) + np.arange(piece_ends[-1])]
-    text_ends = piece_ends[np.searchsorted(starts, bounds)]
+    return _ended(ids, piece_ends[np.searchsorted(starts, bounds)], end_id)
+
+
+def _ended(ids: np.ndarray, bounds: np.ndarray, end_id: int | None) -> TokenIds:
     if end_id is None:
-        return TokenIds(ids, text_ends)
-    return TokenIds(np.insert(ids, text_ends[1:], end_id).astype(np.uint32), text_ends + np.arange(len(text_ends)))
+        return TokenIds(ids, bounds)
+    return TokenIds(np.insert(ids, bounds[1:], end_id).astype(np.uint32), bounds + np.arange(len(bounds)))
+
+
+def _holds_added_token(texts: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+    """Which texts hold the string of a token that the tokenizer looks for before it splits a text."""
+    found = np.zeros(len(texts), dtype=bool)
+    for token in _added_tokens(tokenizer):
+        found |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+    return found
+
+
+@functools.lru_cache(maxsize=2)
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
 def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

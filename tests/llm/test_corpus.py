@@ -98,7 +98,6 @@ def test_packed_integers_round_trip(values):
 
 def expected_ids(name, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for i, t in ODD}
 
 
@@ -125,6 +124,11 @@ def test_packing_places_every_piece_without_gaps(spark):
         assert end <= 2048
 
 
+def test_documents_without_tokens_fill_their_sequences(spark):
+    got = pack_documents(table(spark, [(i, "") for i in range(4096)]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert got.select("sequence_id").distinct().count() == 2
+
+
 @pytest.mark.parametrize("rule", ["norm", "product"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.sort(np.random.default_rng(1).integers(1, 101, 500))[::-1]
@@ -215,6 +219,8 @@ def test_lines_once_drops_documents_of_nothing_but_repeats_and_blank_lines(spark
     rows = [(1, "Menu\nHome"), (2, "Menu\n\n\nHome"), (3, "\n"), (4, "Menu\nown")]
     docs = table(spark, rows).withColumn("n_chars", F.length("text"))
     assert {r.doc_id: r.text for r in lines_once(spark, docs, "").collect()} == {1: rows[0][1], 3: "\n", 4: "own"}
+    other = table(spark, rows).withColumns({"dropped": F.lit("mine"), "dropped_": F.lit(1)})
+    assert {(r.doc_id, r.text, r.dropped, r.dropped_) for r in lines_once(spark, other, "").collect()} == {(1, rows[0][1], "mine", 1), (3, "\n", "mine", 1), (4, "own", "mine", 1)}
 
 
 def test_languages_of_held_out_texts(spark):
@@ -238,6 +244,27 @@ def test_odd_texts_are_rejected_held_out_or_not(spark):
     assert {i for i, r in got.items() if r.rejected} == set(range(1000, 1012))
 
 
+def test_labels_of_held_out_documents_change_nothing(spark):
+    # Two made-up languages with letters of their own, and some odd texts.
+    say = lambda letters, i: " ".join("".join(np.random.default_rng(i * 99 + k).choice(list(letters), 5)) for k in range(30))
+    rows = [(i, say(["xyzkéüst", "aeioubdg"][i % 2], i), "one" if i % 2 else "two") for i in range(300)] + [(i, say("mnpqrlwj", i), None) for i in range(300, 310)]
+    hidden = [(i, t, lang if zlib.crc32(str(i).encode()) % 4 != 2 else ["one", None, "new"][i % 3]) for i, t, lang in rows]
+    results = [identify_languages(spark.createDataFrame(r, "doc_id long, text string, lang string")).collect() for r in (rows, hidden)]
+    assert sorted(results[0]) == sorted(results[1]) and any(r.rejected for r in results[0]) and not all(r.rejected for r in results[0])
+
+
+def test_weights_are_the_whole_ratio_of_the_models(spark):
+    rows = [(i, " ".join(["a b", "c d"][i % 2] for _ in range(10 ** (i // 2)))) for i in range(6)]
+    got = {r.doc_id: r.log_weight for r in resample(table(spark, rows), spark.createDataFrame([(4,)], "doc_id long")).collect()}
+    # Ten times the text has ten times the evidence, but for the pairs across repetitions.
+    assert got[4] / got[2] == pytest.approx(10, rel=0.1) and got[5] < got[3] < 0 < got[2] < got[4]
+
+
+def test_similarities_that_sketches_miss_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(table(spark, []), percent=50)
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     good = [(i, " ".join(np.random.default_rng(i).choice(WORDS[:50], 40))) for i in range(100)]
     bad = [(i, " ".join(np.random.default_rng(i).choice(WORDS[50:], 40))) for i in range(100, 200)]
