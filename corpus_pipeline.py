@@ -34,10 +34,15 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def lines_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop repeated lines; a document of nothing else goes as a whole."""
     docs = with_ids(docs)
-    drops = stored(repeated_lines(docs), "dropped-lines")
-    text = without_lines(F.col("text"), F.col("dropped"))
-    cleaned = match(docs, drops, "doc_id", "left", row_bytes=128).withColumn("text", text)
-    cleaned = cleaned.filter(F.col("dropped").isNull() | F.col("text").rlike(r"\S")).withColumn("n_chars", F.when(F.col("dropped").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    name = "dropped"
+    while name in docs.columns:
+        name += "_"
+    drops = stored(repeated_lines(docs).withColumnRenamed("dropped", name), "dropped-lines")
+    dropped = F.col(name)
+    cleaned = match(docs, drops, "doc_id", "left", row_bytes=128).withColumn("text", without_lines(F.col("text"), dropped))
+    cleaned = cleaned.filter(dropped.isNull() | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(dropped.isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(docs.columns)
 
 
