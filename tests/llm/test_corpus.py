@@ -257,7 +257,7 @@ def test_weights_are_the_whole_ratio_of_the_models(spark):
     rows = [(i, " ".join(["a b", "c d"][i % 2] for _ in range(10 ** (i // 2)))) for i in range(6)]
     got = {r.doc_id: r.log_weight for r in resample(table(spark, rows), spark.createDataFrame([(4,)], "doc_id long")).collect()}
     # Ten times the text has ten times the evidence, but for the pairs across repetitions.
-    assert got[4] / got[2] == pytest.approx(10, rel=0.1) and got[5] < got[3] < 0 < got[2] < got[4]
+    assert got[4] / got[2] == pytest.approx(10, rel=0.1) and got[5] / got[3] == pytest.approx(10, rel=0.1) and got[3] < got[2]
 
 
 def test_similarities_that_sketches_miss_are_refused(spark):
