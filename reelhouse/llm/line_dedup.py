@@ -3,13 +3,15 @@
 Every line with one word left out is a variant of it. Two lines within one
 substituted, added or missing word of each other have a variant in common, so
 equal variants are joined by hash, the pairs checked word by word, and the
-earliest line kept. Variants are only made for lines that share their first or
+earliest line kept. A line only goes if one that stays is that close to it. Variants are only made for lines that share their first or
 second half with another one, which any two such lines do. Everything runs on
 built-in functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Lines end at line
     feeds, and words are what stands between single spaces. A line goes if an
-    equal one, or one within one word, comes earlier by ``doc_id`` and place.
+    equal one, or one within one word that stays itself, comes earlier by
+    ``doc_id`` and place.
     A null id is replaced by the number that ``with_ids`` makes of the text,
     also in the result. Lines of fewer than ``min_words`` words only go for an
     equal one, and blank lines always stay. Null and empty texts have no lines to drop. Rows that share an id
@@ -82,7 +85,7 @@ def _lines(documents: DataFrame, min_words: int) -> DataFrame:
 
 
 def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``doc_id`` and ``place`` of first occurrences that are within one word of an earlier line."""
+    """``doc_id`` and ``place`` of first occurrences that are within one word of an earlier line that stays."""
     halves = distinct.select("doc_id", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).filter("lines > 1")
     suspects = halves.join(shared, "half").groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
@@ -99,19 +102,45 @@ def _near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     variants = stored(words.select("id", "size", "gap", before.bitwiseXOR(after).alias("variant")), "variants")
     whole = words.groupBy("id", "size").agg(F.bit_xor("here").alias("variant"))
 
-    # One word substituted: all lines with the same variant and gap are within one word of each other.
+    # Lines that sit at one key are neighbours: all that are equal but for the word at a gap, or a line and those with one word more.
     key = ["size", "gap", "variant"]
-    earliest = variants.groupBy(*key).agg(F.min("id").alias("kept"), F.count("*").alias("lines")).filter("lines > 1")
-    substituted = variants.join(earliest, key).filter("kept < id").select("id", "kept", "gap")
-    # One word more or less: a variant of the longer line is the shorter one.
+    shared = variants.groupBy(*key).agg(F.count("*").alias("lines")).filter("lines > 1")
+    substituted = variants.join(shared, key).select("id", F.xxhash64(*key).alias("key"), F.lit("equal").alias("side"), "gap")
     longer = variants.select(F.col("id").alias("long"), "gap", "variant", (F.col("size") - 1).alias("size"))
-    missing = longer.join(whole.withColumnRenamed("id", "short"), ["size", "variant"])
-    added = missing.groupBy("short").agg(F.min(F.struct("long", "gap")).alias("least"))
-    pairs = substituted.select("id", "kept", F.col("gap").alias("gap"), F.col("gap").alias("kept_gap")).unionByName(
-        missing.filter("short < long").select(F.col("long").alias("id"), F.col("short").alias("kept"), "gap", F.lit(-1).alias("kept_gap"))
-    ).unionByName(added.filter("least.long < short").select(F.col("short").alias("id"), F.col("least.long").alias("kept"), F.lit(-1).alias("gap"), F.col("least.gap").alias("kept_gap")))
+    missing = longer.join(whole.withColumnRenamed("id", "short"), ["size", "variant"]).withColumn("key", F.xxhash64("size", "variant"))
+    sides = F.array(
+        F.struct(F.col("long").alias("id"), "key", F.lit("longer").alias("side"), "gap"),
+        F.struct(F.col("short").alias("id"), "key", F.lit("shorter").alias("side"), F.lit(-1).alias("gap")),
+    )
+    pairs = _kept_neighbours(substituted.unionByName(missing.select(F.inline(sides)).distinct()))
 
     # The edit distance is at most one exactly if both lines are equal without the word at the gap.
     rest = lambda words, gap: F.when(gap < 0, words).otherwise(F.concat(F.slice(words, 1, gap), F.slice(words, gap + 2, F.size(words))))
     checked = pairs.join(lines, "id").join(lines.select(F.col("id").alias("kept"), F.col("words").alias("kept_words")), "kept")
     return checked.filter(rest(F.col("words"), F.col("gap")) == rest(F.col("kept_words"), F.col("kept_gap"))).select("id.*").distinct()
+
+
+def _kept_neighbours(seats: DataFrame) -> DataFrame:
+    """For each line to drop, an earlier one that stays: ``id``, ``kept``, and the gaps ``gap`` and ``kept_gap`` of both.
+
+    A line stays if no neighbour before it does. In each round the lines
+    without an undecided neighbour before them stay, and their neighbours go.
+    Two or three rounds settle nearly all; only a long chain of lines, each
+    changed from the one before, takes a round for every two of them.
+    """
+    across = {"equal": "equal", "longer": "shorter", "shorter": "longer"}
+    opposite = lambda: F.coalesce(*[F.when(F.col("side") == side, F.col(other)) for side, other in across.items()])
+    least = lambda value: [F.min(F.when(F.col("side") == side, value)).alias(side) for side in across]
+    dropped = []
+    while True:
+        seats = stored(seats, "undecided-lines")
+        if dropped and seats.isEmpty():
+            return reduce(DataFrame.unionByName, dropped)
+        earlier = F.coalesce(opposite() < F.col("id"), F.lit(False))
+        waits = seats.join(seats.groupBy("key").agg(*least(F.col("id"))), "key").groupBy("id").agg(F.bool_or(earlier).alias("waits"))
+        stay = stored(waits.filter("NOT waits").select("id"), "lines-that-stay")
+        nearest = seats.join(stay, "id").groupBy("key").agg(*least(F.struct("id", "gap")))
+        found = seats.join(nearest, "key").withColumn("other", opposite()).filter("other.id < id")
+        gone = found.groupBy("id").agg(F.min(F.struct(F.col("other.id").alias("kept"), "gap", F.col("other.gap").alias("kept_gap"))).alias("pair"))
+        dropped.append(stored(gone.select("id", "pair.*"), "lines-that-go"))
+        seats = seats.join(stay.unionByName(dropped[-1].select("id")), "id", "left_anti")

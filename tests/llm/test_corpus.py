@@ -208,6 +208,38 @@ def test_line_dedup_keeps_the_earliest(spark):
     assert got == {1: rows[0][1], 2: "short", 3: "", 4: "", 5: rows[4][1], 6: None, 7: "", 8: ""}
 
 
+def test_dropped_lines_have_a_kept_neighbour(spark):
+    """Lines drift word by word; a line goes exactly if an earlier one that stays is within one word."""
+    rng, lines = np.random.default_rng(3), []
+    for start in range(6):
+        words = [f"s{start}w{k}" for k in range(7)]
+        for step in range(12):
+            words = list(words)
+            at = int(rng.integers(len(words)))
+            change = rng.integers(4)
+            if change == 0 and len(words) > 5:
+                del words[at]
+            elif change == 1:
+                words.insert(at, f"a{rng.integers(3)}")
+            else:
+                words[at] = f"c{rng.integers(3)}"
+            lines.append(words)
+    rng.shuffle(lines := [" ".join(words) for words in lines])
+
+    def close(a, b):
+        a, b = sorted([a.split(" "), b.split(" ")], key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        return any(b[:k] + b[k + 1 :] == a for k in range(len(b)))
+
+    kept = []
+    for line in lines:
+        if not any(close(line, other) for other in kept):
+            kept.append(line)
+    got = deduplicate_lines(table(spark, list(enumerate(lines)))).filter("text <> ''").orderBy("doc_id").collect()
+    assert [r.text for r in got] == kept
+
+
 def test_line_dedup_drops_equal_lines_of_any_length(spark):
     # The long line is one word, as its script has no spaces.
     rows = [(1, "Menu\n \n" + "日本語" * 50), (2, "Menu\n \nMenu two\n" + "日本語" * 50), (3, "Menu 2\n\n\nMenu")]
