@@ -2,7 +2,7 @@
 
 One model per language gives the probability of a letter after up to three
 letters of the same word. All models stand side by side in arrays sorted by
-the n-gram's hash. A text gets the language with the lowest cross-entropy per
+the n-gram's key. A text gets the language with the lowest cross-entropy per
 letter, and is rejected if that is clearly higher than is usual for labelled
 texts of the language that the models have not seen.
 
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ from reelhouse.llm.tables import small_batches, stored
 from reelhouse.llm.words import byte_class, find_words, mix, slices
 
 ORDER = 4
-#: N-grams share this many places in the model of each order, which bounds what every task holds.
-PLACES = 1 << 22
 UNKNOWN = "und"
 #: Bytes that letters are made of, once A-Z are lower-cased; some other non-ASCII characters too.
 _MAYBE_LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
@@ -35,24 +34,33 @@ _MAYBE_LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
 _UNSEEN = -12.0
 
 
-class Model(NamedTuple):
-    """Per order from 1: sorted places, and a row for each with the log-probability in every language (NaN: unseen).
+class Entries(NamedTuple):
+    """Values of n-grams: sorted ``keys``, and from ``first`` on each one's ``language`` numbers and ``value`` in them.
 
-    ``backoffs`` likewise has the log-weight that a context passes on to the shorter one.
+    A language takes up room only for the n-grams it has.
     """
 
+    keys: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    value: np.ndarray
+
+
+class Model(NamedTuple):
+    """Per order from 1: the log-probability of each n-gram, and the log-weight that a context passes on to the shorter one."""
+
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    backoffs: list[tuple[np.ndarray, np.ndarray]]
+    grams: list[Entries]
+    backoffs: list[Entries]
 
 
 def train(documents: DataFrame) -> Model:
     """Estimate the models from all rows with non-null ``text`` and ``lang``.
 
     Counting, discounts and interpolation run as Spark jobs; only the finished
-    arrays come to the driver. Their size is bounded by ``ORDER`` times
-    ``PLACES`` entries for each language. Without any letters in the table the
-    model has no language.
+    arrays come to the driver. Their size follows the number of
+    different n-grams of letters, of which new texts bring ever fewer. Without
+    any letters in the table the model has no language.
     """
     small_batches(documents.sparkSession)
     counted = documents.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(_count_grams, "lang string, gram string, n long")
@@ -79,7 +87,7 @@ def train(documents: DataFrame) -> Model:
             rows = rows.withColumn("end", F.substring("gram", 2, order - 1)).join(lower, ["lang", "end"]).withColumn("p", own + F.col("backoff") * F.col("lower"))
         shorter = stored(rows.select("lang", "gram", "context", "p", "backoff"), f"grams-{order}")
         tables.append(shorter)
-    arrays = lambda key, value, order: _sorted_arrays(tables[order].groupBy(_place(F.col(key), order + (key == "gram")).alias("place"), "lang").agg(F.max(F.log(value)).alias("value")), languages)
+    arrays = lambda key, value, order: _sorted_arrays(tables[order].groupBy(_key(F.col(key), order + (key == "gram")).alias("key"), "lang").agg(F.max(F.log(value)).alias("value")), languages)
     return Model(languages, [arrays("gram", "p", k) for k in range(ORDER)], [arrays("context", "backoff", k) for k in range(ORDER)])
 
 
@@ -147,34 +155,37 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     return with_rejection(predicted, set_aside(doc_id)).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def _step(total, code):
-    """One more code point in the number of a gram; the same arithmetic on columns and arrays."""
-    return (total * 31_337 + code) % 2_147_483_647
+def _key(gram: Column, length: int) -> Column:
+    """A gram's code points side by side, 16 bits each: no two grams share a key, but for some with letters beyond U+FFFF."""
+    codes = [F.shiftleft(F.ascii(F.substring(gram, k + 1, 1)).cast("long"), 16 * k) for k in range(length)]
+    return functools.reduce(Column.bitwiseXOR, codes, F.lit(0).cast("long"))
 
 
-def _place(gram: Column, length: int) -> Column:
-    total = F.lit(7).cast("long")
-    for k in range(1, length + 1):
-        total = _step(total, F.ascii(F.substring(gram, k, 1)).cast("long"))
-    return total % PLACES
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """The same for rows of code points."""
+    codes = grams.astype(np.int64) << (16 * np.arange(grams.shape[1]))
+    return np.bitwise_xor.reduce(codes, axis=1)
 
 
-def _sorted_arrays(values: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_arrays(values: DataFrame, languages: list[str]) -> Entries:
     rows = values.toArrow()
-    places, row = np.unique(rows.column("place").to_numpy(), return_inverse=True)
-    table = np.full((len(places), len(languages)), np.nan, dtype=np.float32)
-    number = {language: i for i, language in enumerate(languages)}
-    table[row, [number[x] for x in rows.column("lang").to_pylist()]] = rows.column("value").to_numpy()
-    return places, table
+    keys = rows.column("key").to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys, first = np.unique(keys[order], return_index=True)
+    number = pc.index_in(rows.column("lang"), pa.array(languages, pa.string())).to_numpy()
+    return Entries(keys, np.append(first, len(order)), number[order].astype(np.int16), rows.column("value").to_numpy()[order].astype(np.float32))
 
 
-def _look_up(arrays: tuple[np.ndarray, np.ndarray], places: np.ndarray) -> np.ndarray:
-    """The rows of the given places; NaN throughout for a place that is empty."""
-    own, table = arrays
-    if not len(own):
-        return np.full((len(places), table.shape[1]), np.nan, dtype=np.float32)
-    at = np.minimum(np.searchsorted(own, places), len(own) - 1)
-    return np.where((own[at] == places)[:, None], table[at], np.float32(np.nan))
+def _look_up(entries: Entries, keys: np.ndarray, languages: int) -> np.ndarray:
+    """A row of values in all languages for each key; NaN where a language lacks it."""
+    table = np.full((len(keys), languages), np.nan, dtype=np.float32)
+    if len(entries.keys):
+        at = np.minimum(np.searchsorted(entries.keys, keys), len(entries.keys) - 1)
+        row = np.flatnonzero(entries.keys[at] == keys)
+        begin, count = entries.first[at[row]], entries.first[at[row] + 1] - entries.first[at[row]]
+        entry = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        table[np.repeat(row, count), entries.language[entry]] = entries.value[entry]
+    return table
 
 
 @functools.cache
@@ -220,13 +231,6 @@ def _word_events(texts: pa.Array) -> tuple[_Events, np.ndarray, np.ndarray]:
     return _Events(grams, own), np.repeat(np.arange(len(texts)), np.diff(words.first)), distinct.indices.to_numpy(zero_copy_only=False)
 
 
-def _number(grams: np.ndarray) -> np.ndarray:
-    total = np.full(len(grams), 7, dtype=np.int64)
-    for k in range(grams.shape[1]):
-        total = _step(total, grams[:, k])
-    return total
-
-
 def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct gram first occurs, and for every gram which distinct one it is."""
     packed = np.zeros(len(grams), dtype=np.uint64)
@@ -258,8 +262,8 @@ def _event_scores(grams: np.ndarray, model: Model) -> np.ndarray:
     """The log-probability of each event in every language: the longest known gram's, after the weights of longer contexts."""
     total = np.full((len(grams), len(model.languages)), _UNSEEN, dtype=np.float32)
     for order in range(1, ORDER + 1):
-        own = _look_up(model.grams[order - 1], _number(grams[:, ORDER - order :]) % PLACES)
-        passed = _look_up(model.backoffs[order - 1], _number(grams[:, ORDER - order : ORDER - 1]) % PLACES)
+        own = _look_up(model.grams[order - 1], _keys(grams[:, ORDER - order :]), len(model.languages))
+        passed = _look_up(model.backoffs[order - 1], _keys(grams[:, ORDER - order : ORDER - 1]), len(model.languages))
         total = np.where(np.isnan(own), total + np.nan_to_num(passed) * (order > 1), own)
     return total
 

@@ -43,7 +43,9 @@ def write_shards(documents: DataFrame, path: str, shards: int = 8, seed: int = 0
     )
     # Spark's shuffle of an array swaps each element with a random one of those not yet placed (Fisher-Yates).
     bucket = F.shuffle(F.collect_list(F.struct("doc_id", "text")), F.lit(seed))
-    shuffled = scattered.groupBy("shard", "bucket").agg(bucket.alias("records"))
+    # Every bucket is a partition of its own, so no task holds two of them.
+    apart = scattered.withColumn("number", F.col("shard") * F.lit(buckets).cast("int") + F.col("bucket")).repartitionById(int(shards * buckets), "number")
+    shuffled = apart.groupBy("number").agg(F.first("shard").alias("shard"), F.first("bucket").alias("bucket"), bucket.alias("records"))
     shuffled.select("shard", "bucket", F.posexplode("records").alias("place", "record")).select(
         "shard", "bucket", "place", "record.*"
     ).write.partitionBy("shard").parquet(path)

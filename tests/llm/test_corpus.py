@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import distinct_documents, lines_once
 from reelhouse.llm.decontamination import contamination
-from reelhouse.llm.language_id import identify_languages
+from reelhouse.llm.language_id import _key, _keys, identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
 from reelhouse.llm.near_dedup import near_duplicates
 from reelhouse.llm.packed_ints import pack, unpack, unpack_block
@@ -276,6 +276,14 @@ def test_odd_texts_are_rejected_held_out_or_not(spark):
     assert {i for i, r in got.items() if r.rejected} == set(range(1000, 1012))
 
 
+def test_every_letter_group_has_its_own_key(spark):
+    letters = "aäæбж日本एक"
+    grams = [a + b + c + d for a in letters for b in letters for c in letters for d in letters]
+    keyed = spark.createDataFrame([(g,) for g in grams], "gram string").select("gram", _key(F.col("gram"), 4).alias("key")).collect()
+    assert len({r.key for r in keyed}) == len(grams)
+    assert [r.key for r in keyed] == _keys(np.array([[ord(x) for x in r.gram] for r in keyed])).tolist()
+
+
 def test_labels_of_held_out_documents_change_nothing(spark):
     # Two made-up languages with letters of their own, and some odd texts.
     say = lambda letters, i: " ".join("".join(np.random.default_rng(i * 99 + k).choice(list(letters), 5)) for k in range(30))
