@@ -8,7 +8,7 @@ Documents whose sketches agree in a whole band of four coordinates are
 compared by sketch; those that may be similar enough form a family, and within
 it the full shingle sets decide. At a similarity of 0.75 about one pair in
 200,000 shares no band. Neither step gives a row for each similar pair: a group
-is passed on as a tree of links, however large it is.
+is passed on as links to one of its members, however large it is.
 
 Documents with equal shingle sets are one from the start: only the one with
 the smallest id is compared.
@@ -29,7 +29,7 @@ from reelhouse.llm.words import NOT_BLANK, distinct_grams, find_words, mix, slic
 
 COORDINATES = 128
 BAND = 4
-#: Members of a group that are compared in one go, and their shingles; larger groups are compared block by block.
+#: Members of a group that are compared in one go, and their shingles; larger groups are dealt into blocks.
 BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
 #: With fewer equal coordinates of 128 a similarity of 0.75 is out of the question (4.5 standard deviations).
 MAYBE = 74
@@ -79,27 +79,45 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) ->
 
 def _similar_pairs(documents: DataFrame, alone: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between documents with different sets, enough to join all that belong together."""
-    members = alone.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    buckets = members.join(shared.select("bucket", F.ceil(F.col("members") / BLOCK).alias("blocks")), "bucket")
-    sketches = _in_cells(buckets.withColumnRenamed("bucket", "group")).join(alone.select("doc_id", "sketch"), "doc_id")
-    maybe = _sorted_by_cell(sketches, "sketch").mapInArrow(lambda batches: _each_cell(batches, _alike_by_sketch), "a long, b long")
+    members = alone.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("group"))
+    shared = members.groupBy("group").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader")).filter("members > 1")
+    buckets = members.join(shared.withColumn("blocks", F.ceil(F.col("members") / BLOCK)), "group")
+    maybe = _compare(buckets, alone.select("doc_id", "sketch"), _alike_by_sketch)
 
     families = stored(components(maybe).select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "families")
     sized = families.join(alone.select("doc_id", "n_shingles"), "doc_id")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    placed = _in_cells(families.join(sized.groupBy("group").agg(blocks.alias("blocks")), "group"))
+    # A family is named for its smallest member.
+    placed = families.join(sized.groupBy("group").agg(F.count("*").alias("members"), F.col("group").alias("leader"), blocks.alias("blocks")), "group")
     texts = stored(match(documents, families.select("doc_id"), "doc_id", "left_semi", row_bytes=32).dropDuplicates(["doc_id"]), "family-texts")
-    return _sorted_by_cell(placed.join(texts, "doc_id"), "text").mapInArrow(
-        lambda batches: _each_cell(batches, lambda rows: _alike_by_text(rows, words, percent)), "a long, b long"
-    )
+    return _compare(placed, texts, lambda rows: _alike_by_text(rows, words, percent))
+
 
+def _compare(grouped: DataFrame, contents: DataFrame, alike: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links ``a``, ``b`` that join all members of each ``group`` that are alike, directly or through others.
 
-def _in_cells(grouped: DataFrame) -> DataFrame:
-    """Split each ``group`` into its number of ``blocks`` so that every two blocks meet in one ``cell``."""
+    A group is dealt into its number of ``blocks``, and its ``leader`` sits in
+    each. Only members that no block links to the leader then meet all the
+    others, so the work on a group of copies grows with its size, not with the
+    square of it.
+    """
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return grouped.withColumn("own", own).withColumn("other", other).select("doc_id", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    large = grouped.filter("blocks > 1")
+    leaders = large.filter("doc_id = leader").select("doc_id", "group", own.alias("own"), every("blocks").alias("block")).filter("block <> own")
+    seats = grouped.select("doc_id", "group", own.alias("block")).unionByName(leaders.drop("own"))
+    link = lambda cells: _sorted_by_cell(cells.join(contents, "doc_id"), contents.columns[1]).mapInArrow(lambda batches: _each_cell(batches, alike), "a long, b long")
+    links = stored(link(seats.select("doc_id", F.xxhash64("group", "block").alias("cell"))), "group-links")
+
+    led = links.select(F.col("a").alias("leader"), F.col("b").alias("doc_id")).distinct()
+    left = stored(large.filter("doc_id <> leader").join(led, ["leader", "doc_id"], "left_anti"), "without-leader")
+    if left.isEmpty():
+        return links
+    turns = left.groupBy("group").agg(F.ceil(F.count("*") * F.max("blocks") / F.max("members")).alias("turns"))
+    asking = left.join(turns, "group").select("doc_id", "group", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("turns")).alias("turn"), every("blocks").alias("block"))
+    others = large.join(turns, "group").select("doc_id", "group", every("turns").alias("turn"), own.alias("block"))
+    cells = asking.unionByName(others).select("doc_id", F.xxhash64("group", "turn", "block").alias("cell")).distinct()
+    return links.unionByName(link(cells))
 
 
 def _sorted_by_cell(placed: DataFrame, column: str) -> DataFrame:
@@ -179,7 +197,7 @@ def _each_cell(batches: Iterator[pa.RecordBatch], alike: Callable[[pa.Table], np
 
 
 def _links(rows: pa.Table, alike: Callable[[pa.Table], np.ndarray]) -> pa.RecordBatch:
-    """For each cell in ``rows`` a tree of links over every group of members that are alike, directly or through others."""
+    """For each cell in ``rows``, links from the first of all members that are alike, directly or through others, to the rest."""
     rows = rows.combine_chunks()
     cells, ids = rows.column("cell").to_numpy(), rows.column("doc_id").to_numpy()
     starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
@@ -198,7 +216,7 @@ def _links(rows: pa.Table, alike: Callable[[pa.Table], np.ndarray]) -> pa.Record
                 more = np.flatnonzero(near[node] & free)
                 free[more] = False
                 front.extend(more.tolist())
-                pairs += [(start + node, start + other) for other in more.tolist()]
+                pairs += [(start + root, start + other) for other in more.tolist()]
     linked = np.array(pairs, dtype=np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(ids[linked[:, 0]]), pa.array(ids[linked[:, 1]])], ["a", "b"])
 

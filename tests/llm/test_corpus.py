@@ -13,6 +13,7 @@ from corpus_pipeline import distinct_documents, lines_once
 from reelhouse.llm.decontamination import contamination
 from reelhouse.llm.language_id import _key, _keys, identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
+from reelhouse.llm import near_dedup
 from reelhouse.llm.near_dedup import near_duplicates
 from reelhouse.llm.packed_ints import pack, unpack, unpack_block
 from reelhouse.llm.packing import Capacity, best_fit, pack_documents
@@ -37,7 +38,10 @@ def table(spark, rows):
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "one"), (5, text(5, 3000)), (6, "one"), (7, "Ünï 日本 <|endoftext|>")]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 4])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    """Also with groups of several blocks, whose members are not all close to the first."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     base = text(1, 60).split(" ")
     rows = list(ODD)
     for k in range(12):  # copies with up to three words changed
@@ -45,6 +49,8 @@ def test_near_duplicates_match_brute_force(spark):
         for j in range(k % 4):
             copy[10 + 15 * j] = f"x{k}"
         rows.append((100 + k, " ".join(copy)))
+    for k in range(14):  # each differs from the next by two words, and the ends have little in common
+        rows.append((200 + (k * 5) % 14, " ".join([*base[: 60 - 2 * k], *[f"y{j}" for j in range(2 * k)]])))
     sets = {}
     for i, t in rows:
         w = (t or "").lower().split()
