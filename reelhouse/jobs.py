@@ -362,7 +362,7 @@ def multi_profession_people(spark: SparkSession, raw_dir: str) -> DataFrame:
 def person_careers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per credited person: titles, first and last year, and the role held in most titles."""
     wh = _wh(spark, raw_dir)
-    return analytics.person_careers(wh.fact_title_credit, wh.dim_person, wh.dim_role)
+    return analytics.person_careers(wh.resolved_credits, wh.dim_person, wh.dim_role)
 
 
 def collaboration_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -554,9 +554,9 @@ def record_hash(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct titles per stage from raw feed to facts, and the loss per stage."""
     wh = _wh(spark, raw_dir)
-    wh.prepare(["fact_title_rating", "fact_title_credit"])
+    wh.prepare(["dim_title", "dim_person", "dim_role"])
     return audits.title_reconcile_counts(
-        wh.raw("title_basics"), wh.title_basics_silver, wh.dim_title, wh.fact_title_rating, wh.fact_title_credit
+        wh.raw("title_basics"), wh.title_basics_silver, wh.dim_title, wh.resolved_ratings, wh.resolved_credits
     )
 
 

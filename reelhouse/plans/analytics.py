@@ -508,19 +508,22 @@ def missing_episodes(current_titles: DataFrame) -> DataFrame:
 def person_careers(credits: DataFrame, dim_person: DataFrame, dim_role: DataFrame) -> DataFrame:
     """Per credited person: titles, first and last year, and the role held in most titles.
 
-    ``credits`` are rows of the credit fact, whose year key is the year. Role
+    ``credits`` are the resolved credits, whose year key is the year. Role
     keys follow the order of role names, so the smallest key settles ties.
     """
-    held = credits.select("person_key", "title_key", "year_key", "role_key").distinct()
-    careers = held.groupBy("person_key", "title_key", "year_key").agg(F.lit(1)).groupBy("person_key").agg(
-        F.count(F.lit(1)).alias("titles"), F.min("year_key").alias("first_year"), F.max("year_key").alias("last_year")
+    per_title = credits.groupBy("person_key", "title_key", "year_key").agg(F.collect_set("role_key").alias("roles"))
+    # Beside its roles each title counts once without one, so one pass gives both totals.
+    counted = F.explode(F.concat(F.array(F.lit(None).cast("int")), "roles")).alias("role_key")
+    per_role = per_title.select("person_key", "year_key", counted).groupBy("person_key", "role_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("year_key").alias("first"), F.max("year_key").alias("last")
     )
-    per_role = held.groupBy("person_key", "role_key").agg(F.count(F.lit(1)).alias("n"))
-    main = per_role.groupBy("person_key").agg(F.max(F.struct("n", -F.col("role_key"))).alias("main")).select(
-        "person_key", F.col("main.n").alias("main_role_titles"), (-F.col("main.col2")).alias("role_key")
+    total = lambda column: F.max(F.when(F.col("role_key").isNull(), F.col(column)))
+    main = F.max(F.when(F.col("role_key").isNotNull(), F.struct("n", (-F.col("role_key")).alias("minus_key"))))
+    careers = per_role.groupBy("person_key").agg(
+        total("n").alias("titles"), total("first").alias("first_year"), total("last").alias("last_year"), main.alias("main")
     )
     return (
-        careers.join(main, "person_key")
+        careers.withColumns({"main_role_titles": F.col("main.n"), "role_key": -F.col("main.minus_key")})
         .join(dim_person.select("person_key", "person_id", "person_name"), "person_key")
         .join(dim_role.select("role_key", F.col("role_name").alias("main_role")), "role_key")
         .select("person_id", "person_name", "titles", "first_year", "last_year", "main_role", "main_role_titles")

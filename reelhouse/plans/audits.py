@@ -131,13 +131,16 @@ def title_reconcile_counts(
     raw: DataFrame,
     title_basics_silver: DataFrame,
     dim_title: DataFrame,
-    fact_title_rating: DataFrame,
-    fact_title_credit: DataFrame,
+    ratings: DataFrame,
+    credits: DataFrame,
 ) -> DataFrame:
-    """Distinct titles per stage, raw to facts, and the loss against each parent."""
+    """Distinct titles per stage, raw to facts, and the loss against each parent.
+
+    ``ratings`` and ``credits`` are the rows of the facts; their ids are not needed.
+    """
     titles = dim_title.select("title_key", "title_id")
-    rated = fact_title_rating.select("title_key").distinct().join(titles, "title_key")
-    credited = fact_title_credit.select("title_key").distinct().join(titles, "title_key")
+    rated = ratings.select("title_key").distinct().join(titles, "title_key")
+    credited = credits.select("title_key").distinct().join(titles, "title_key")
     return reconcile_counts(
         [
             ("raw", None, raw.select(F.col("tconst").alias("title_id"))),
@@ -295,12 +298,10 @@ def load_changes(raw: DataFrame, feed: str) -> DataFrame:
     key = [data[0], *[c for c in data[1:] if c == "ordering"]]
     # Hashes skip NULLs; the flags tell which cells they were in.
     cells = [*data, *[F.col(c).isNull() for c in data]]
-    lines = raw.groupBy(*load, *data).agg(F.count(F.lit(1)).alias("copies"))
-    content = F.struct(
-        F.count(F.lit(1)).alias("lines"),
-        F.bit_xor(F.xxhash64(F.lit(1), *cells)).alias("first"),
-        F.bit_xor(F.xxhash64(F.lit(2), *cells)).alias("second"),
-    )
+    # Hashed before the shuffle, so no text moves.
+    hashed = raw.select(*load, *key, F.xxhash64(F.lit(1), *cells).alias("first"), F.xxhash64(F.lit(2), *cells).alias("second"))
+    lines = hashed.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    content = F.struct(F.count(F.lit(1)).alias("lines"), F.bit_xor("first").alias("first"), F.bit_xor("second").alias("second"))
     records = lines.groupBy(*load, *key).agg(F.sum("copies").alias("copies"), content.alias("content"))
     before = F.lag("content").over(Window.partitionBy(*key).orderBy(*load))
     return (

@@ -233,25 +233,29 @@ def dim_person_history(prep_name_basics: DataFrame) -> DataFrame:
     )
 
 
-def fact_title_credit(
+def resolved_credits(
     title_principals_silver: DataFrame,
     dim_title_df: DataFrame,
     dim_person_df: DataFrame,
     dim_role_df: DataFrame,
     dim_year_df: DataFrame,
 ) -> DataFrame:
-    """One row per credit whose title, person, role and year resolve; the id ranks the four keys."""
+    """One row per credit whose title, person, role and year resolve, with their keys."""
     titles = dim_title_df.select("title_id", "title_key", F.col("year").alias("__year"))
     persons = dim_person_df.select("person_id", "person_key")
     roles = dim_role_df.select(F.col("role_name").alias("category"), "role_key")
     years = F.broadcast(dim_year_df.select(F.col("year").alias("__year"), "year_key"))
-    credits = (
+    return (
         title_principals_silver.select("title_id", "person_id", "category", "ordering", "characters")
         .join(titles, "title_id")
         .join(persons, "person_id")
         .join(roles, "category")
         .join(years, "__year")
     )
+
+
+def fact_title_credit(credits: DataFrame) -> DataFrame:
+    """The resolved credits with an id that ranks their four keys."""
     keyed = dense_key(
         credits, ["title_key", "person_key", "role_key", "year_key"], "title_credit_id", not_null=True
     )
@@ -261,11 +265,15 @@ def fact_title_credit(
     )
 
 
-def fact_title_rating(title_rating_silver: DataFrame, dim_title_df: DataFrame, dim_year_df: DataFrame) -> DataFrame:
-    """One row per rating row whose title and year resolve; all rows of a title share an id."""
+def resolved_ratings(title_rating_silver: DataFrame, dim_title_df: DataFrame, dim_year_df: DataFrame) -> DataFrame:
+    """One row per rating row whose title and year resolve, with their keys."""
     titles = dim_title_df.select("title_id", "title_key", F.col("year").alias("__year"))
     years = F.broadcast(dim_year_df.select(F.col("year").alias("__year"), "year_key"))
-    ratings = title_rating_silver.join(titles, "title_id").join(years, "__year")
+    return title_rating_silver.join(titles, "title_id").join(years, "__year")
+
+
+def fact_title_rating(ratings: DataFrame) -> DataFrame:
+    """The resolved ratings; all rows of a title share an id."""
     keyed = dense_key(ratings, ["title_key"], "rating_id", not_null=True)
     return keyed.select("rating_id", "title_key", "year_key", "average_rating", "num_votes")
 

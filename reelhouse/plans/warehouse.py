@@ -51,7 +51,9 @@ LAYERS = {name: "silver" for name in SILVER_TABLES} | {name: "gold" for name in
 # Keyed inputs of each table. Inputs that are not built yet are started
 # together, so independent key assignments run at the same time.
 KEYED_INPUTS = {
+    "resolved_credits": ["dim_title", "dim_person", "dim_role"],
     "fact_title_credit": ["dim_title", "dim_person", "dim_role"],
+    "resolved_ratings": ["dim_title"],
     "fact_title_rating": ["dim_title"],
     "bridge_title_genre": ["dim_title", "dim_genre"],
     "bridge_title_region_language": ["dim_title", "dim_region", "dim_language"],
@@ -246,10 +248,12 @@ class Warehouse:
             "dim_title_history": lambda: gold.dim_title_history(t("title_basics_silver"), t("title_episode_silver")),
             "dim_title": lambda: gold.dim_title(t("current_titles")),
             "current_titles": self._current_titles,
-            "fact_title_credit": lambda: gold.fact_title_credit(
+            "resolved_credits": lambda: gold.resolved_credits(
                 t("title_principals_silver"), t("dim_title"), t("dim_person"), t("dim_role"), t("dim_year")
             ),
-            "fact_title_rating": lambda: gold.fact_title_rating(t("title_rating_silver"), t("dim_title"), t("dim_year")),
+            "fact_title_credit": lambda: gold.fact_title_credit(t("resolved_credits")),
+            "resolved_ratings": lambda: gold.resolved_ratings(t("title_rating_silver"), t("dim_title"), t("dim_year")),
+            "fact_title_rating": lambda: gold.fact_title_rating(t("resolved_ratings")),
             "bridge_title_genre": lambda: gold.bridge_title_genre(t("title_basics_silver"), t("dim_title"), t("dim_genre")),
             "bridge_title_region_language": lambda: gold.bridge_title_region_language(
                 t("title_akas_silver"), t("dim_title"), t("dim_region"), t("dim_language")
