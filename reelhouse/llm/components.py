@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.tables import stored
 
+#: A node with more than this part of all links is joined by broadcast, so at most twice as many nodes are.
+HOT_PART = 1000
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
@@ -15,19 +18,19 @@ def components(links: DataFrame) -> DataFrame:
     larger neighbours on its smallest one, then its smaller neighbours
     likewise, until nothing changes; the number of rounds grows with the
     logarithm of the longest chain. A node's neighbours are never gathered in
-    one place: only their minimum is, which combines before the shuffle.
+    one place: only their minimum is, which combines before the shuffle. The
+    links of a node that has very many stay where they are.
     Returns ``node`` and ``component`` for every node with a link to another.
     """
     links = stored(_downward(links), "links")
     seen = _checksum(links)
     while seen[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = stored(_downward(large), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(_downward(small.unionByName(least.withColumnRenamed("least", "b"))), "links")
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n")), "least")
+        large = stored(_downward(_hung(both.filter("b > a"), least, seen[0])), "links")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")), "least")
+        small = _hung(large, least, large.count())
+        links = stored(_downward(small.unionByName(least.select("a", F.col("least").alias("b")))), "links")
         now = _checksum(links)
         if now == seen:
             break
@@ -37,6 +40,14 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _hung(links: DataFrame, least: DataFrame, total: int) -> DataFrame:
+    """The far end of each link, hung on the ``least`` of its near end; ``n`` counts the links that ``least`` was taken from."""
+    hot = F.col("n") * HOT_PART > total
+    many = F.broadcast(least.filter(hot))
+    few = links.join(many.select("a"), "a", "left_anti").join(least.filter(~hot), "a")
+    return links.join(many, "a").unionByName(few).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node, without loops."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()

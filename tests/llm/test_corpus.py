@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import distinct_documents, lines_once
+from reelhouse.llm import components as linked
 from reelhouse.llm.decontamination import contamination
 from reelhouse.llm.language_id import _key, _keys, identify_languages
 from reelhouse.llm.line_dedup import deduplicate_lines
@@ -339,3 +340,18 @@ def test_empty_tables_give_no_rows(spark):
     for result in (near_duplicates(none), shard_documents(none), token_file_digest(none, f"{path}/word_bpe_49k.json"), pack_documents(none, f"{path}/byte_bpe_50k.json"),
                    nearest_by_product(vectors, F.col("vec_id") % 50 == 0), contamination(none, bench), deduplicate_lines(none), identify_languages(labelled), resample(none, none)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("part", [1000, 1])
+def test_components_reach_the_smallest_node(spark, monkeypatch, part):
+    """A star, a long chain, a loop and random links, with nodes joined either way."""
+    monkeypatch.setattr(linked, "HOT_PART", part)
+    links = [(1000, 1001 + i) for i in range(300)] + [(2000 + i, 2001 + i) for i in range(40)] + [(3000, 3000), (3001, 3002), (3002, 3001)]
+    links += [tuple(map(int, pair)) for pair in np.random.default_rng(4).integers(0, 200, (120, 2))]
+    lead = {node: node for link in links for node in link if link[0] != link[1]}
+    for _ in lead:
+        for a, b in links:
+            if a != b:
+                lead[a] = lead[b] = min(lead[a], lead[b])
+    got = linked.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted(lead.items())
