@@ -457,9 +457,9 @@ def person_professions_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows, distinct rows and surplus rows per feed and file; writes both splits per feed.
 
-    Each feed's rows are counted per distinct row once and stored; the
-    report, the unique rows and the surplus copies all derive from that.
-    The feeds are independent, so their jobs are submitted together.
+    The unique rows of a feed are written with how many ``copies`` of each
+    there were; the report and the surplus copies derive from that. The feeds
+    are independent, so their jobs are submitted together.
     """
     wh = _wh(spark, raw_dir)
     out_dir = out_dir or new_run_dir(spark, "duplicate_lines")
@@ -467,11 +467,9 @@ def duplicate_lines(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     def one_feed(table: str) -> DataFrame:
         feed = table.removesuffix("_raw")
         raw = wh.raw(feed)
-        counted = materialize(count_copies(raw, raw.columns, "__copies"), f"{out_dir}/{feed}_counted")
-        unique, surplus = split_counted(counted, "__copies")
-        unique.write.parquet(f"{out_dir}/{feed}_unique")
-        surplus.write.parquet(f"{out_dir}/{feed}_surplus")
-        return audits.duplicate_lines_from_counts(counted, table, "__copies")
+        unique = materialize(count_copies(raw, raw.columns, "copies"), f"{out_dir}/{feed}_unique")
+        split_counted(unique, "copies")[1].write.parquet(f"{out_dir}/{feed}_surplus")
+        return audits.duplicate_lines_from_counts(unique, table, "copies")
 
     with ThreadPoolExecutor(max_workers=len(FEED_TABLES)) as pool:
         reports = list(pool.map(one_feed, FEED_TABLES))

@@ -15,6 +15,9 @@ while keeping the work spread out:
    per partition, so broadcasting it is bounded by the partition count);
 5. join the key back to the input rows with NULL-safe equality.
 
+Where no key holds many rows, the rows themselves are range-partitioned and
+ranked within their partition, which saves the join.
+
 Keys are INT, start at 1 and follow ascending order with NULLs first; text
 compares by code point because Spark orders strings by their UTF-8 bytes.
 """
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.sources.workspace import new_run_dir
@@ -57,8 +60,9 @@ def _freeze(ranked: DataFrame) -> DataFrame:
     return ranked.sparkSession.read.schema(ranked.schema).parquet(path)
 
 
-def _with_offsets(ranked: DataFrame, name: str) -> DataFrame:
-    counts = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+def _with_offsets(ranked: DataFrame, name: str, keys: Column | None = None) -> DataFrame:
+    """Add up the numbers of ``keys`` in earlier partitions, by default one per row."""
+    counts = ranked.groupBy(_PID).agg((F.count(F.lit(1)) if keys is None else keys).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
@@ -77,17 +81,25 @@ def dense_key(
     distinct_input: bool = False,
     num_partitions: int | None = None,
     not_null: bool = False,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Add ``name``: the dense rank of ``order_cols`` over the whole DataFrame.
 
     Set ``distinct_input`` when the rows are already unique on ``order_cols``;
     the rows are then ranked directly and no join back is needed. Set
     ``not_null`` when no key column can be NULL, so the join back can use
-    plain equality.
+    plain equality. Set ``few_repeats`` when no key holds many rows: all rows
+    of a key then meet in one task.
     """
     order_cols = list(order_cols)
     if distinct_input:
         return _with_offsets(_freeze(_ranked(df, order_cols, num_partitions)), name)
+    if few_repeats:
+        order = [F.col(c).asc_nulls_first() for c in order_cols]
+        ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+        rank = F.dense_rank().over(Window.partitionBy(_PID).orderBy(*order))
+        ranked = _freeze(ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_POS, rank - 1))
+        return _with_offsets(ranked, name, F.max(_POS) + 1)
     # The rows are read twice (distinct keys, then the join back); storing
     # them once keeps their upstream joins from running twice.
     rows = _freeze(df)

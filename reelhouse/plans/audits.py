@@ -67,11 +67,6 @@ def person_professions_audit(name_profession_silver: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def duplicate_lines(raw: DataFrame, feed: str) -> DataFrame:
-    """Rows, distinct rows and surplus rows per landed file (all columns compared)."""
-    return duplicate_lines_from_counts(count_copies(raw, raw.columns, "__copies"), feed, "__copies")
-
-
 def duplicate_lines_from_counts(copies: DataFrame, feed: str, n_col: str) -> DataFrame:
     """The duplicate report from one row per distinct row and its copy count."""
     return copies.groupBy("source_file_name").agg(
@@ -268,24 +263,6 @@ def title_snapshot_changes(prep_title_basics: DataFrame, old_at: dt.datetime, ne
     return states.select("title_id", change.alias("change_type")).where("change_type IS NOT NULL")
 
 
-__all__ = [
-    "audit_early_or_undated_titles",
-    "audit_orphan_codes",
-    "check_constraints",
-    "duplicate_lines",
-    "duplicate_lines_from_counts",
-    "feed_cells",
-    "person_professions_audit",
-    "judged_titles",
-    "verdicts",
-    "title_quality_rules",
-    "title_record_hash",
-    "title_reconcile_counts",
-    "title_snapshot_changes",
-    "title_state_at",
-]
-
-
 def load_changes(raw: DataFrame, feed: str) -> DataFrame:
     """Per landed file of a feed: rows, and how many records were new, changed or merely resent.
 
@@ -316,3 +293,21 @@ def load_changes(raw: DataFrame, feed: str) -> DataFrame:
         )
         .select(F.lit(feed).alias("feed"), "*")
     )
+
+
+__all__ = [
+    "audit_early_or_undated_titles",
+    "audit_orphan_codes",
+    "check_constraints",
+    "duplicate_lines_from_counts",
+    "feed_cells",
+    "load_changes",
+    "person_professions_audit",
+    "judged_titles",
+    "verdicts",
+    "title_quality_rules",
+    "title_record_hash",
+    "title_reconcile_counts",
+    "title_snapshot_changes",
+    "title_state_at",
+]

@@ -256,13 +256,10 @@ def resolved_credits(
 
 def fact_title_credit(credits: DataFrame) -> DataFrame:
     """The resolved credits with an id that ranks their four keys."""
-    keyed = dense_key(
-        credits, ["title_key", "person_key", "role_key", "year_key"], "title_credit_id", not_null=True
-    )
-    return keyed.select(
-        "title_credit_id", "title_key", "person_key", "role_key", "year_key",
-        F.col("ordering").alias("credit_order"), "characters",
-    )
+    keys = ["title_key", "person_key", "role_key", "year_key"]
+    rows = credits.select(*keys, F.col("ordering").alias("credit_order"), "characters")
+    keyed = dense_key(rows, keys, "title_credit_id", few_repeats=True)
+    return keyed.select("title_credit_id", *rows.columns)
 
 
 def resolved_ratings(title_rating_silver: DataFrame, dim_title_df: DataFrame, dim_year_df: DataFrame) -> DataFrame:
@@ -274,8 +271,8 @@ def resolved_ratings(title_rating_silver: DataFrame, dim_title_df: DataFrame, di
 
 def fact_title_rating(ratings: DataFrame) -> DataFrame:
     """The resolved ratings; all rows of a title share an id."""
-    keyed = dense_key(ratings, ["title_key"], "rating_id", not_null=True)
-    return keyed.select("rating_id", "title_key", "year_key", "average_rating", "num_votes")
+    rows = ratings.select("title_key", "year_key", "average_rating", "num_votes")
+    return dense_key(rows, ["title_key"], "rating_id", few_repeats=True).select("rating_id", *rows.columns)
 
 
 def bridge_title_genre(title_basics_silver: DataFrame, dim_title_df: DataFrame, dim_genre_df: DataFrame) -> DataFrame:

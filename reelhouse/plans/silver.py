@@ -32,7 +32,10 @@ def person_knownfor_title_silver(bronze: DataFrame) -> DataFrame:
 
 
 def title_basics_silver(bronze: DataFrame) -> DataFrame:
-    """One row per title row and genre, keeping NULL or post-1885 start years, with lineage."""
+    """One row per title row and genre, keeping NULL or post-1885 start years, with lineage.
+
+    The path of the source file comes along where bronze has it.
+    """
     kept = bronze.where(F.col("start_year").isNull() | (F.col("start_year") >= FIRST_RELEASE_YEAR))
     return explode_list(kept, "genres", "genre").select(
         "title_id",
@@ -45,6 +48,7 @@ def title_basics_silver(bronze: DataFrame) -> DataFrame:
         "genre",
         "load_dt",
         "source_file_name",
+        *[c for c in bronze.columns if c == "source_file_path"],
     )
 
 

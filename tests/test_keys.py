@@ -19,10 +19,11 @@ def _data(spark, seed):
     return spark.createDataFrame(rows, "id int, a string, b int")
 
 
+@pytest.mark.parametrize("few_repeats", [False, True])
 @pytest.mark.parametrize("seed,parts", [(1, 1), (2, 3), (3, 7), (4, None)])
-def test_dense_key_matches_window(spark, seed, parts):
+def test_dense_key_matches_window(spark, seed, parts, few_repeats):
     df = _data(spark, seed)
-    got = dense_key(df, ["a", "b"], "k", num_partitions=parts).select("id", "k")
+    got = dense_key(df, ["a", "b"], "k", num_partitions=parts, few_repeats=few_repeats).select("id", "k")
     want = dense_key_window(df, ["a", "b"], "k").select("id", F.col("k").alias("w"))
     joined = got.join(want, "id")
     assert joined.count() == df.count()
@@ -50,3 +51,4 @@ def test_empty_input_gets_no_keys(spark):
     empty = spark.createDataFrame([], "a string, b int")
     assert dense_key(empty, ["a", "b"], "k").count() == 0
     assert dense_key(empty, ["a"], "k", distinct_input=True).count() == 0
+    assert dense_key(empty, ["a"], "k", few_repeats=True).count() == 0

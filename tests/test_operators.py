@@ -180,7 +180,7 @@ def test_duplicate_outputs_add_back_to_each_feed(spark, data_dir, scratch):
     report = {(r.feed, r.source_file_name): r for r in jobs.duplicate_lines(spark, folder, out_dir=scratch).collect()}
     for feed in ["title_basics", "title_principals"]:
         raw = spark.read.parquet(f"{folder}/{feed}_raw.parquet")
-        unique = spark.read.parquet(f"{scratch}/{feed}_unique")
+        unique = spark.read.parquet(f"{scratch}/{feed}_unique").drop("copies")
         surplus = spark.read.parquet(f"{scratch}/{feed}_surplus")
         assert unique.count() == raw.distinct().count()
         both = unique.unionByName(surplus)

@@ -60,6 +60,7 @@ def test_refresh_from_text_files(spark, scratch):
     bronze = spark.read.parquet(f"{scratch}/warehouse/bronze/title_basics_bronze")
     assert {r.source_file_path.rsplit("/", 1)[1] for r in bronze.collect()} == {"title_basics.tsv"}
     register_published(spark, f"{scratch}/warehouse")
+    assert {r.source_file_path.rsplit("/", 1)[1] for r in spark.table("title_basics_silver").collect()} == {"title_basics.tsv"}
     assert spark.table("dim_title").where("title_id = 'tt5'").first().original_title == "Été"
 
     _write_text(f"{scratch}/text", "title_basics", "later.tsv", [r"tt8|movie|New|New|0|2020|\N|90|Drama"])
