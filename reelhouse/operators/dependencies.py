@@ -3,9 +3,10 @@
 Two rows that agree in some columns and differ in others are evidence: none of
 the columns they agree in determine any of the others. With every such set of
 agreeing columns known, all keys and dependencies follow. The search collects
-them in two steps. A bounded sample gives most at once. What the evidence so far
-leaves possible is then tested on the whole table, which either confirms it or
-adds evidence, until nothing untested is left.
+them step by step. A bounded sample gives most at once. What the evidence so far
+leaves possible is then tested, first on a few groups of rows, which is cheap and
+refutes most of what is wrong, and then on the whole table, which either confirms
+it or adds evidence, until nothing untested is left.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 #: Rows compared with each other on the driver to begin with.
 SAMPLE = 2_000
 
+#: One group of agreeing rows in so many takes part in the first test of a set.
+GROUPS = 128
+
+#: A column is spread out if its most common value holds at most this part of the sample.
+SPREAD = 0.05
+
 
 def keys_and_dependencies(df: DataFrame, columns: Sequence[str]) -> list[tuple[tuple[str, ...], str | None]]:
     """All minimal keys ``(columns, None)`` and minimal dependencies ``(columns, determined column)``.
@@ -29,18 +36,29 @@ def keys_and_dependencies(df: DataFrame, columns: Sequence[str]) -> list[tuple[t
     which there may be a dozen or so, and not with the rows.
     """
     columns = list(columns)
+    width = len(columns)
     # A hash skips NULLs, so a flag tells NULL from other values.
-    cells = df.select(*[F.xxhash64(F.col(c), F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
-    everything = (1 << len(columns)) - 1
-    evidence = _sampled_evidence(cells, len(columns)) - {everything}
+    cells = df.select(F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in columns]).alias("cells"))
+    everything = (1 << width) - 1
+    # Ordered by their cells, rows with the same first column come together and agree in more.
+    evidence = _sampled_evidence(_sample(cells, width, *[F.col("cells")[i] for i in range(width)])) - {everything}
+    anywhere = _sample(cells, width, F.xxhash64("cells"))
+    spread = [i for i in range(width) if len(anywhere) and np.unique(anywhere[:, i], return_counts=True)[1].max() <= SPREAD * len(anywhere)]
+    glanced: set[int] = set()
     tested: set[int] = set()
     while True:
-        found = _possible(len(columns), evidence)
-        untested = sorted({determinant for determinant, _ in found} - tested)
+        found = _possible(width, evidence)
+        untested = {determinant for determinant, _ in found} - tested
         if not untested:
             break
-        evidence |= _evidence(cells, len(columns), untested) - {everything}
-        tested |= set(untested)
+        if new := sorted(untested - glanced):
+            agreed = _agreed_in_some_groups(cells, width, new)
+            glanced |= set(new)
+        else:
+            agreed = _agreed(cells, width, sorted(untested), spread)
+            tested |= untested
+        # At most two to the power of the width.
+        evidence |= {row[0] for row in agreed.distinct().collect()} - {everything}
     names = lambda mask: tuple(c for i, c in enumerate(columns) if mask >> i & 1)
     return [(names(determinant), None if column is None else columns[column]) for determinant, column in found]
 
@@ -62,28 +80,60 @@ def _possible(width: int, evidence: set[int]) -> list[tuple[int, int | None]]:
     return found
 
 
-def _sampled_evidence(cells: DataFrame, width: int) -> set[int]:
-    """Where the rows of a bounded sample agree, pair by pair; rows with the same first column come together."""
-    rows = np.array([tuple(r) for r in cells.orderBy(*cells.columns).limit(SAMPLE).collect()], dtype=np.int64).reshape(-1, width)
+def _sample(cells: DataFrame, width: int, *order: Column) -> np.ndarray:
+    """The first rows in the given order, a bounded number."""
+    rows = cells.orderBy(*order).limit(SAMPLE).collect()
+    return np.array([row[0] for row in rows], dtype=np.int64).reshape(-1, width)
+
+
+def _sampled_evidence(rows: np.ndarray) -> set[int]:
+    """Where the rows of the sample agree, pair by pair."""
     seen: set[int] = set()
     for i in range(1, len(rows)):
-        seen |= set(np.unique((rows[:i] == rows[i]) @ (1 << np.arange(width))).tolist())
+        seen |= set(np.unique((rows[:i] == rows[i]) @ (1 << np.arange(rows.shape[1]))).tolist())
     return seen
 
 
-def _evidence(cells: DataFrame, width: int, sets: Sequence[int]) -> set[int]:
-    """For each of the given sets, the columns in which the rows that agree in the set all agree.
+def _key(mask: int, width: int, seed: int) -> Column:
+    """A hash of what a row holds in a set of columns."""
+    return F.xxhash64(F.lit(seed), F.lit(mask), *[F.col("cells")[i] for i in range(width) if mask >> i & 1])
+
 
-    Every row stands once for each set, by a hash of what it holds there, so all
-    sets are tested in one pass and one shuffle.
+def _in_common(groups: GroupedData, width: int) -> DataFrame:
+    """For each group, the columns in which all its rows agree."""
+    cells = [F.col("cells")[i] for i in range(width)]
+    return groups.agg(reduce(lambda a, b: a + b, [(F.min(c) == F.max(c)).cast("int") * (1 << i) for i, c in enumerate(cells)]).alias("agreed")).select("agreed")
+
+
+def _agreed_in_some_groups(cells: DataFrame, width: int, sets: Sequence[int]) -> DataFrame:
+    """For each of the given sets, the columns in which rows that agree in the set all agree, from some groups of such rows.
+
+    A group takes part as a whole or not at all.
     """
-    names = [f"c{i}" for i in range(width)]
+    tests = F.array(*[F.struct(_key(mask, width, 1).alias("first"), _key(mask, width, 2).alias("second")) for mask in sets])
+    some = F.filter(tests, lambda test: F.pmod(test["first"], F.lit(GROUPS)) == 0)
+    return _in_common(cells.select("cells", F.explode(some).alias("test")).groupBy("test"), width)
 
-    def key(mask: int, seed: int):
-        return F.xxhash64(F.lit(seed), F.lit(mask), *[F.col(c) for i, c in enumerate(names) if mask >> i & 1])
 
-    tests = F.explode(F.array(*[F.struct(F.lit(mask).alias("tested"), key(mask, 1).alias("first"), key(mask, 2).alias("second")) for mask in sets]))
-    groups = cells.select(*names, tests.alias("test")).groupBy("test").agg(*[F.min(c).eqNullSafe(F.max(c)).alias(c) for c in names])
-    agreed = reduce(lambda a, b: a + b, [F.col(c).cast("int") * (1 << i) for i, c in enumerate(names)])
-    # At most two to the power of the width.
-    return {row[0] for row in groups.select(agreed.alias("agreed")).distinct().collect()}
+def _agreed(cells: DataFrame, width: int, sets: Sequence[int], spread: Sequence[int]) -> DataFrame:
+    """For each of the given sets, the columns in which rows that agree in the set all agree.
+
+    Rows that agree in a set agree in each column of it. So once the rows are
+    dealt by one column, every set with that column is tested where they are,
+    and what is shuffled doesn't grow with the number of sets. A column that is
+    not spread out would bring too many rows together; sets of such columns
+    alone are tested one by one, by groups that are formed before the shuffle.
+    """
+    left, parts = list(sets), []
+    while left:
+        column = max(spread, key=lambda i: sum(mask >> i & 1 for mask in left), default=None)
+        together = [mask for mask in left if column is not None and mask >> column & 1]
+        if together:
+            # All tests read the same columns, so that Spark reuses the shuffle.
+            dealt = cells.select("cells", F.col("cells")[column].alias("dealt")).repartition("dealt")
+            parts += [_in_common(dealt.groupBy("dealt", _key(mask, width, 1), _key(mask, width, 2)), width) for mask in together]
+        else:
+            together = left
+            parts += [_in_common(cells.groupBy(_key(mask, width, 1), _key(mask, width, 2)), width) for mask in together]
+        left = [mask for mask in left if mask not in together]
+    return reduce(DataFrame.unionByName, [part.distinct() for part in parts])

@@ -41,6 +41,23 @@ def test_keys_and_dependencies_match_brute_force(spark, monkeypatch, sample):
     assert sorted(keys_and_dependencies(df, columns), key=str) == _brute(rows, columns)
 
 
+def test_sets_with_a_common_column_are_tested_with_one_shuffle_of_the_rows(spark, monkeypatch):
+    # Without a sample to speak of, every pair of columns that holds the id needs a test on the whole table.
+    monkeypatch.setattr(dependencies, "SAMPLE", 40)
+    full = []
+    agreed = dependencies._agreed
+    monkeypatch.setattr(dependencies, "_agreed", lambda *args: full.append(agreed(*args)) or full[-1])
+    rows = [(f"id{i // 4}", str(i % 2), str(i // 2 % 2), str(i % 4 // 3), str(i % 3)) for i in range(4000)]
+    columns = ["id", "a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    assert sorted(keys_and_dependencies(df, columns), key=str) == _brute(rows, columns)
+    tests = [tested for tested in full if tested.collect() and "ReusedExchange" in tested._jdf.queryExecution().executedPlan().toString()]
+    assert tests
+    for tested in tests:
+        plan = tested._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1
+
+
 def test_a_table_of_one_row_or_none_is_determined_by_nothing(spark):
     for rows in ([], [("x", None)]):
         got = keys_and_dependencies(spark.createDataFrame(rows, "a string, b string"), ["a", "b"])
