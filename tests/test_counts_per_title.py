@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelhouse.plans.analytics import crew_roles_per_title
+from reelhouse.plans.analytics import crew_roles_per_title, title_locale_diversity
 
 
 def _dealt_once(df) -> bool:
@@ -19,3 +19,10 @@ def test_crew_roles_count_distinct_credits_and_deal_the_rows_once(spark):
     got = crew_roles_per_title(credits)
     assert sorted(map(tuple, got.collect())) == [("t1", "actor", 3, 1, 1, 2, 0.75), ("t1", "writer", 1, 1, 1, 0, 0.25)]
     assert _dealt_once(got)
+
+
+def test_locale_diversity_counts_values_and_deals_the_rows_once(spark):
+    rows = [("t1", 1, "US", None), ("t1", 1, "US", None), ("t1", 2, "FR", "fr"), ("t2", None, None, None), (None, 1, "US", "en")]
+    got = title_locale_diversity(spark.createDataFrame(rows, "title_id string, ordering int, region string, language string"))
+    assert sorted(map(tuple, got.collect())) == [("t1", 2, 1, 2), ("t2", 0, 0, 0)]
+    assert _dealt_once(got)
