@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans.prep import prep_title_basics
 from reelhouse.sources.feeds import read_code_list, read_feed
 from reelhouse.sources.schemas import feed_schema
+from reelhouse.sources.sinks import materialize
 from reelhouse.streaming.ingest import ingest_files, with_lineage
 
 HEADER = "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres\n"
@@ -77,3 +78,9 @@ def test_code_list_infers_types_without_schema(spark, scratch):
         f.write("language,code\nEnglish,en\nFrench,fr\n")
     df = read_code_list(spark, path)
     assert sorted(r.code for r in df.collect()) == ["en", "fr"]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    materialize(spark.range(10), f"{scratch}/table")
+    files = [name for name in os.listdir(f"{scratch}/table") if name.startswith("part-")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
