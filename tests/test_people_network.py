@@ -1,10 +1,12 @@
 """People and movies as a network: influence, likeness, and people under several ids, against brute force."""
 
+import re
 import unicodedata
 
 import numpy as np
 import pytest
 
+from reelhouse.plans import similarity
 from reelhouse.plans.influence import crew_influence
 from reelhouse.plans.people import person_master_ids
 from reelhouse.plans.similarity import similar_movies
@@ -63,6 +65,16 @@ def test_similar_movies_match_brute_force(spark, scratch, busy):
     assert set(map(tuple, similar_movies(credits, movies, scratch + "/run", k=4, busy=busy).collect())) == expected
 
 
+def test_pairs_of_movies_are_dealt_to_tasks_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 1_000, raising=False)
+    credits = spark.range(100).selectExpr("concat('tt', id) AS title_id", "'nm1' AS person_id")
+    movies = credits.selectExpr("title_id", "title_id AS primary_title")
+    similar = similar_movies(credits, movies, scratch + "/run")
+    # 100 rows, but 10,000 pairs.
+    assert re.search(r"hashpartitioning\(title_id#\d+, 11\), REPARTITION_BY_NUM", similar._jdf.queryExecution().toString())
+    assert similar.count() == 1_000
+
+
 def _near(a, b):
     """At most one code point replaced, put in or left out."""
     if len(a) > len(b):
