@@ -72,6 +72,18 @@ def test_empty_cells_stay_text_and_short_lines_give_null(spark, scratch):
     assert rows["tt0000002"].source_file_name == "akas.tsv"
 
 
+def test_lines_are_read_without_regular_expressions(spark, scratch):
+    folder = os.path.join(scratch, "feed", "source_file_name=a=people.tsv")
+    os.makedirs(folder)
+    for name in ["part-0", "other.tsv"]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("tt1\t5\t7\r\n")
+    rows = read_feed(spark, os.path.join(scratch, "feed"), feed_schema("title_ratings", with_lineage=False), lineage=True)
+    assert {r.source_file_name for r in rows.collect()} == {"people.tsv", "other.tsv"}
+    # They would run for every line and take longer than all the rest.
+    assert "regexp" not in rows._jdf.queryExecution().toString()
+
+
 def test_code_list_infers_types_without_schema(spark, scratch):
     path = os.path.join(scratch, "languages.csv")
     with open(path, "w", encoding="utf-8") as f:
