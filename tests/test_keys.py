@@ -1,11 +1,16 @@
 """Parallel dense keys equal a single-task dense_rank on awkward inputs."""
 
+import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators import keys
+from reelhouse.operators.joins import join_in_ranges
 from reelhouse.operators.keys import dense_key, dense_key_window
+from reelhouse.plans import gold
 
 
 def _data(spark, seed):
@@ -52,3 +57,43 @@ def test_empty_input_gets_no_keys(spark):
     assert dense_key(empty, ["a", "b"], "k").count() == 0
     assert dense_key(empty, ["a"], "k", distinct_input=True).count() == 0
     assert dense_key(empty, ["a"], "k", few_repeats=True).count() == 0
+
+
+@pytest.fixture()
+def shuffles(monkeypatch):
+    """Number of shuffles behind each table that numbering rows stores."""
+    found = []
+    freeze = keys._freeze
+
+    def counted(ranked):
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        found.append(len(re.findall(r"(?<!Broadcast)Exchange ", plan)))
+        return freeze(ranked)
+
+    monkeypatch.setattr(keys, "_freeze", counted)
+    return found
+
+
+def test_rows_with_few_repeats_are_shuffled_once(spark, shuffles):
+    df = spark.createDataFrame([(2, "x"), (None, "y"), (2, "x"), (1, None)], "a int, v string")
+    got = dense_key(df, ["a"], "k", few_repeats=True)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, None, 2), (2, "x", 3), (2, "x", 3), (None, "y", 1)]
+    only_keys = dense_key(df.select("a"), ["a"], "k", few_repeats=True)
+    assert sorted(map(tuple, only_keys.collect()), key=str) == [(1, 2), (2, 3), (2, 3), (None, 1)]
+    assert shuffles == [1, 1]
+
+
+def test_join_in_ranges_equals_inner_join(spark):
+    rows = spark.createDataFrame([("b", 1), ("b", 1), ("a", None), ("z", 3), (None, 4)], "id string, n int")
+    dim = spark.createDataFrame([("a", 10, None), ("b", 20, "x"), ("c", 30, "y")], "id string, k int, t string")
+    got = join_in_ranges(rows, dim, "id").select("id", "n", "k", "t")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, rows.join(dim, "id").collect()), key=str)
+
+
+def test_ratings_are_shuffled_once_with_their_titles(spark, shuffles):
+    titles = spark.createDataFrame([("t1", 1, 1999), ("t2", 2, 1700), ("t3", 3, 2001)], "title_id string, title_key int, year int")
+    ratings = [("t3", 5.0, 7), ("t1", 6.5, 8), ("t1", 6.5, 8), ("t2", 1.0, 1), ("t9", 2.0, 2), (None, 3.0, 3)]
+    silver = spark.createDataFrame(ratings, "title_id string, average_rating double, num_votes long")
+    fact = gold.fact_title_rating(silver, titles, gold.dim_year(spark, dt.date(2025, 1, 1)))
+    assert sorted(map(tuple, fact.collect())) == [(1, 1, 1999, 6.5, 8), (1, 1, 1999, 6.5, 8), (2, 3, 2001, 5.0, 7)]
+    assert shuffles == [1]
