@@ -97,3 +97,14 @@ def test_ratings_are_shuffled_once_with_their_titles(spark, shuffles):
     fact = gold.fact_title_rating(silver, titles, gold.dim_year(spark, dt.date(2025, 1, 1)))
     assert sorted(map(tuple, fact.collect())) == [(1, 1, 1999, 6.5, 8), (1, 1, 1999, 6.5, 8), (2, 3, 2001, 5.0, 7)]
     assert shuffles == [1]
+
+
+def test_bridge_rows_are_shuffled_once_with_their_titles(spark, shuffles):
+    titles = spark.createDataFrame([("t1", 1), ("t2", 2)], "title_id string, title_key int")
+    rows = [("t2", "US", "en"), ("t1", "FR", "fr"), ("t1", "FR", "fr"), ("t1", "DE", "fr"), ("t1", "XX", "fr"), ("t9", "US", "en"), ("t1", None, "fr")]
+    akas = spark.createDataFrame(rows, "title_id string, region string, language string")
+    regions = spark.createDataFrame([("US",), ("FR",), ("DE",)], "region_code string")
+    languages = spark.createDataFrame([("en",), ("fr",)], "language_code string")
+    bridge = gold.bridge_title_region_language(akas, titles, regions, languages)
+    assert sorted(map(tuple, bridge.collect())) == [(1, 1, "DE", "fr"), (2, 1, "FR", "fr"), (3, 2, "US", "en")]
+    assert shuffles == [1]
