@@ -44,11 +44,10 @@ def pack(values: np.ndarray, percentile: float = 0.9) -> bytes:
         some = np.flatnonzero(width == bits)
         planes = np.unpackbits(distance[some].astype("<u4").view(np.uint8).reshape(len(some), BLOCK, 4), axis=2, bitorder="little")[:, :, :bits]
         body[starts[some, None] + _HEAD + np.arange(32 * bits)] = np.packbits(planes.reshape(len(some), -1), axis=1, bitorder="little")
-    for i in np.flatnonzero(exceptions):
-        places = np.flatnonzero(outside[i])
-        at = starts[i] + _HEAD + 32 * width[i]
-        body[at : at + len(places)] = places
-        body[at + len(places) : starts[i + 1]] = distance[i, places].astype("<u4").view(np.uint8)
+    block, place = np.nonzero(outside)
+    at, nth = _exceptions(starts, width, exceptions, block)
+    body[at + nth] = place
+    body[(at + exceptions[block] + 4 * nth)[:, None] + np.arange(4)] = distance[block, place].astype("<u4").view(np.uint8).reshape(-1, 4)
     return np.concatenate([np.array([count, n], "<u4"), starts[:-1].astype("<u4")]).tobytes() + body.tobytes()
 
 
@@ -60,7 +59,7 @@ def unpack(data: bytes) -> np.ndarray:
     head = body[starts[:, None] + np.arange(_HEAD)]
     least = np.ascontiguousarray(head[:, :4]).view("<u4").ravel()
     width = head[:, 4].astype(np.int64)
-    exceptions = np.ascontiguousarray(head[:, 5:]).view("<u2").ravel()
+    exceptions = np.ascontiguousarray(head[:, 5:]).view("<u2").ravel().astype(np.int64)
     distance = np.zeros((n, BLOCK), dtype=np.uint32)
     for bits in np.unique(width):
         some = np.flatnonzero(width == bits)
@@ -68,10 +67,10 @@ def unpack(data: bytes) -> np.ndarray:
         planes = np.zeros((len(some), BLOCK, 32), dtype=np.uint8)
         planes[:, :, :bits] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(some), BLOCK, bits)
         distance[some] = np.packbits(planes, axis=2, bitorder="little").view("<u4")[:, :, 0]
-    for i in np.flatnonzero(exceptions):
-        k = int(exceptions[i])
-        at = starts[i] + _HEAD + 32 * width[i]
-        distance[i, body[at : at + k]] = np.frombuffer(body[at + k : at + 5 * k].tobytes(), "<u4")
+    block = np.repeat(np.arange(n), exceptions)
+    at, nth = _exceptions(starts, width, exceptions, block)
+    whole = body[(at + exceptions[block] + 4 * nth)[:, None] + np.arange(4)]
+    distance[block, body[at + nth]] = whole.view("<u4").ravel()
     return (distance + least[:, None]).ravel()[:count]
 
 
@@ -84,6 +83,12 @@ def unpack_block(data: bytes, block: int) -> np.ndarray:
     return unpack(alone + data[8 + 4 * n + starts[block] : 8 + 4 * n + starts[block + 1]])
 
 
+def _exceptions(starts: np.ndarray, width: np.ndarray, exceptions: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each exception, of which ``block`` has the blocks in order: where its block's list starts, and its number there."""
+    first = np.cumsum(exceptions) - exceptions
+    return (starts[: len(width)] + _HEAD + 32 * width)[block], np.arange(len(block)) - first[block]
+
+
 def _bits(values: np.ndarray) -> np.ndarray:
     """The bits that each value takes, 0 for 0."""
     return np.ceil(np.log2(values.astype(np.float64) + 1)).astype(np.int64)

@@ -4,12 +4,13 @@ A text's ids are those of its pieces in a row, where a piece is a run of white
 space and the run of other characters after it, further cut where punctuation
 follows a letter: no token of a tokenizer that splits at white space and at
 punctuation reaches from one piece into the next. So each distinct piece goes
-through the tokenizer once, and each process remembers the latest ones.
+through the tokenizer once for each batch, and each process remembers the latest ones.
 """
 
 from __future__ import annotations
 
 import functools
+import os
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,10 @@ from reelhouse.llm.words import Words, byte_class, text_bytes, word_hashes
 
 #: Stands between pieces that are encoded as one text; a control character that no merge rule holds.
 _MARK = "\x01"
-#: Pieces that a process remembers; then it starts afresh.
-_MEMORY = 1_000_000
+#: Places for the pieces that a process remembers, a power of two, and the most ids of such a piece.
+_PLACES, _KEPT_IDS = 1 << 19, 8
+#: Pieces that go through the tokenizer as one text, and at once; it takes more time per piece of a longer text.
+_JOINED, _AT_ONCE = 200, 20_000
 _LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 _PUNCTUATION = byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 
@@ -42,7 +45,11 @@ def read_vocabulary(path: str) -> str:
 
 @functools.lru_cache(maxsize=2)
 def load(vocabulary: str) -> Tokenizer:
-    """The tokenizer, built once in each Python process."""
+    """The tokenizer, built once in each Python process.
+
+    A task has one core, so the tokenizer starts no threads of its own unless the environment says so.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Tokenizer.from_str(vocabulary)
 
 
@@ -98,7 +105,10 @@ def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         solid = (before > 0x20) & (before < 0x7F)
         solid[1:] |= (before[1:] >= 0x80) & (before[:-1] >= 0xC3) & (before[:-1] < 0xE0)
         cut[1:] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & solid
-        cut[1:] |= _PUNCTUATION[data[1:]] & _LETTER[before]
+        letter = _LETTER[before]
+        # The two-byte letters from U+00C0 to U+00FF, without the signs for times and divided by.
+        letter[1:] |= (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+        cut[1:] |= _PUNCTUATION[data[1:]] & letter
     begins = bounds[:-1]
     cut[begins[begins < len(data)]] = True
     return np.flatnonzero(cut)
@@ -113,39 +123,50 @@ class _Pieces(NamedTuple):
 
 
 class _Memory:
-    """Pieces by hash, with a check of their length and outer bytes, and their ids."""
+    """Pieces of few ids by hash, with a check of their length and outer bytes.
+
+    The hash names a piece's place, where a later piece replaces an earlier
+    one only if that was not looked up since a piece last tried. So the memory
+    never grows, and rare pieces leave the common ones in place.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys, self.checks = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.known = _Pieces(np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        self.keys, self.checks = np.zeros(_PLACES, np.uint64), np.zeros(_PLACES, np.int64)
+        self.ids, self.length = np.zeros((_PLACES, _KEPT_IDS), np.uint32), np.zeros(_PLACES, np.uint8)
+        self.latest, self.used = np.zeros(_PLACES, np.int32), np.zeros(_PLACES, dtype=bool)
 
     def look_up(self, pieces: pa.Array) -> _Pieces:
-        """The ids of distinct pieces; those not known yet are encoded."""
+        """The ids of distinct pieces; those not remembered are encoded."""
         bounds, data = text_bytes(pieces)
         keys = word_hashes(Words(data, bounds[:-1], bounds[1:], bounds))
         checks = np.diff(bounds) << 16 | data[bounds[:-1]].astype(np.int64) << 8 | data[bounds[1:] - 1]
-        fresh = ~self._find(keys, checks)[1]
-        if fresh.any():
-            if len(self.keys) + int(fresh.sum()) > _MEMORY:
-                self.forget()
-                fresh[:] = True
-            new = _encode_pieces(pieces.filter(pa.array(fresh)).to_pylist(), self.tokenizer)
-            order = np.argsort(all_keys := np.concatenate([self.keys, keys[fresh]]), kind="stable")
-            self.keys, self.checks = all_keys[order], np.concatenate([self.checks, checks[fresh]])[order]
-            start = np.concatenate([self.known.start, new.start + len(self.known.ids)])[order]
-            self.known = _Pieces(np.concatenate([self.known.ids, new.ids]), start, np.concatenate([self.known.length, new.length])[order])
-        at = self._find(keys, checks)[0]
-        return _Pieces(self.known.ids, self.known.start[at], self.known.length[at])
-
-    def _find(self, keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return at, (self.keys[at] == keys) & (self.checks[at] == checks)
+        places = (keys & np.uint64(_PLACES - 1)).astype(np.int64)
+        known = (self.keys[places] == keys) & (self.checks[places] == checks)
+        old, fresh = places[known], np.flatnonzero(~known)
+        self.used[old] = True
+        start, length = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        start[known], length[known] = np.arange(len(old)) * _KEPT_IDS, self.length[old]
+        ids = self.ids[old].ravel()
+        if len(fresh):
+            new = _encode_pieces(pieces.take(pa.array(fresh)).to_pylist(), self.tokenizer)
+            start[fresh], length[fresh] = new.start + len(ids), new.length
+            ids = np.concatenate([ids, new.ids])
+            self._keep(places[fresh], keys[fresh], checks[fresh], new)
+        return _Pieces(ids, start, length)
+
+    def _keep(self, places: np.ndarray, keys: np.ndarray, checks: np.ndarray, new: _Pieces) -> None:
+        short = np.flatnonzero(new.length <= _KEPT_IDS)
+        self.latest[places[short]] = short
+        kept = short[self.latest[places[short]] == short]  # one piece for each place
+        free = ~self.used[places[kept]]
+        self.used[places[kept]] = False
+        kept = kept[free]
+        at, length = places[kept], new.length[kept]
+        self.keys[at], self.checks[at], self.length[at] = keys[kept], checks[kept], length
+        for k in range(_KEPT_IDS):
+            more = length > k
+            self.ids[at[more], k] = new.ids[new.start[kept[more]] + k]
 
 
 @functools.lru_cache(maxsize=2)
@@ -160,10 +181,10 @@ def _encode_pieces(pieces: list[str], tokenizer: Tokenizer) -> _Pieces:
     mark = tokenizer.encode(f"a {_MARK}", add_special_tokens=False).ids[before:]
     start, length = np.zeros(len(pieces), np.int64), np.full(len(pieces), -1, np.int64)
     parts, total = [np.zeros(0, np.uint32)], 0
-    for k in range(0, len(joinable), 20_000):
-        some = np.array(joinable[k : k + 20_000])
-        text = "".join([f"{pieces[i]} {_MARK}" for i in some])
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+    for k in range(0, len(joinable), _AT_ONCE):
+        some = np.array(joinable[k : k + _AT_ONCE])
+        texts = ["".join([f"{pieces[i]} {_MARK}" for i in some[j : j + _JOINED]]) for j in range(0, len(some), _JOINED)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         ends = np.flatnonzero(ids == mark[-1]) + 1
         if len(ends) == len(some):
             start[some] = total + np.append(0, ends[:-1])

@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,7 @@ from reelhouse.llm.preference import preference_pairs
 from reelhouse.llm.resampling import resample
 from reelhouse.llm.sharding import shard_documents
 from reelhouse.llm.token_files import token_file_digest
+from reelhouse.llm.tokens import encode, load, read_vocabulary
 from reelhouse.llm.top_k import LEAF, cover_tree, nearest_by_product, quantized
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -108,6 +111,20 @@ def expected_ids(name, end):
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for i, t in ODD}
 
 
+def test_memory_of_token_ids_does_not_grow_with_the_words_seen():
+    tokenizer = load(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    texts = [" ".join(f"w{k:x}" for k in range(n, n + 30_000)) for n in (1 << 20, 1 << 21)]  # no word comes twice
+    encode(pa.array(texts[:1]), tokenizer)
+    tracemalloc.start()
+    try:
+        got = encode(pa.array(texts[1:]), tokenizer).ids.tolist()
+        assert got == tokenizer.encode(texts[1], add_special_tokens=False).ids
+        del got
+        assert tracemalloc.get_traced_memory()[0] < 300_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_file_gives_back_every_id(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     got, start = {r.doc_id: r for r in token_file_digest(table(spark, ODD), path).collect()}, 0
