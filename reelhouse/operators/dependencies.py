feed_keys_and_dependencies: find keys with fewer passes over the rows

Symptom: the search read each feed again for two samples, for several partial tests and for every group of full tests, and the driver ran out of memory over the many plans.
Evidence: on 0.01 GB of feeds it was stopped when the driver took 1,502 MB; by then it had read 3,964,200 rows and had not finished.
Fix: one sample now holds rows that share values as well as random ones, and sorted rows are compared with their neighbours, which tests several column sets at once and shows more of what differs, so the partial tests are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3710 -> 1520 s, shuffle 5.96 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 3.50 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 1040 -> 269 MB; at 6 GB of input CPU 13901 -> 4752 s, shuffle 25.88 -> 21.72 GB, spill 0.00 -> 0.00 GB, read 47.43 -> 19.08 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 873 -> 302 MB; with hot keys, at 1 GB of input CPU 2244 -> 1336 s, shuffle 3.82 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.18 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 1074 -> 269 MB.

@@ -4,27 +4,27 @@ Two rows that agree in some columns and differ in others are evidence: none of
 the columns they agree in determine any of the others. With every such set of
 agreeing columns known, all keys and dependencies follow. The search collects
 them step by step. A bounded sample gives most at once. What the evidence so far
-leaves possible is then tested, first on a few groups of rows, which is cheap and
-refutes most of what is wrong, and then on the whole table, which either confirms
-it or adds evidence, until nothing untested is left.
+leaves possible is then tested on the whole table, which either confirms it or
+adds evidence, until nothing untested is left.
+
+Once rows are sorted, those that agree in the first columns of the order stand
+together. If they don't all agree in another column, two neighbours differ in it.
+So comparing neighbours tests every set of columns that the order begins with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows compared with each other on the driver to begin with.
 SAMPLE = 2_000
 
-#: One group of agreeing rows in so many takes part in the first test of a set.
-GROUPS = 128
-
-#: A column is spread out if its most common value holds at most this part of the sample.
+#: Columns are spread out if their most common values hold at most this part of the sample.
 SPREAD = 0.05
 
 
@@ -38,27 +38,26 @@ def keys_and_dependencies(df: DataFrame, columns: Sequence[str]) -> list[tuple[t
     columns = list(columns)
     width = len(columns)
     # A hash skips NULLs, so a flag tells NULL from other values.
-    cells = df.select(F.array(*[F.xxhash64(F.col(c), F.col(c).isNull()) for c in columns]).alias("cells"))
+    cells = df.select(*[F.xxhash64(F.col(c), F.col(c).isNull()).alias(f"cell{i}") for i, c in enumerate(columns)])
     everything = (1 << width) - 1
-    # Ordered by their cells, rows with the same first column come together and agree in more.
-    evidence = _sampled_evidence(_sample(cells, width, *[F.col("cells")[i] for i in range(width)])) - {everything}
-    anywhere = _sample(cells, width, F.xxhash64("cells"))
-    spread = [i for i in range(width) if len(anywhere) and np.unique(anywhere[:, i], return_counts=True)[1].max() <= SPREAD * len(anywhere)]
-    glanced: set[int] = set()
-    tested: set[int] = set()
+    sample = _sample(cells)
+    evidence = _sampled_evidence(sample) - {everything}
+    # Rows that agree in all columns count as one.
+    tested = {everything}
     while True:
         found = _possible(width, evidence)
         untested = {determinant for determinant, _ in found} - tested
         if not untested:
             break
-        if new := sorted(untested - glanced):
-            agreed = _agreed_in_some_groups(cells, width, new)
-            glanced |= set(new)
+        if dealt := _shared_part(sample, untested):
+            orders = _orders(width, dealt, [mask for mask in untested if mask & dealt == dealt])
+            agreed = _agreed(cells, dealt.bit_count(), orders)
+            tested |= {sum(1 << i for i in order[:n]) for order in orders for n in range(dealt.bit_count(), width)}
         else:
-            agreed = _agreed(cells, width, sorted(untested), spread)
+            agreed = reduce(DataFrame.unionByName, [_in_common(cells, mask) for mask in untested])
             tested |= untested
         # At most two to the power of the width.
-        evidence |= {row[0] for row in agreed.distinct().collect()} - {everything}
+        evidence |= {row[0] for row in agreed.where("agreed IS NOT NULL").distinct().collect()} - {everything}
     names = lambda mask: tuple(c for i, c in enumerate(columns) if mask >> i & 1)
     return [(names(determinant), None if column is None else columns[column]) for determinant, column in found]
 
@@ -80,10 +79,12 @@ def _possible(width: int, evidence: set[int]) -> list[tuple[int, int | None]]:
     return found
 
 
-def _sample(cells: DataFrame, width: int, *order: Column) -> np.ndarray:
-    """The first rows in the given order, a bounded number."""
-    rows = cells.orderBy(*order).limit(SAMPLE).collect()
-    return np.array([row[0] for row in rows], dtype=np.int64).reshape(-1, width)
+def _sample(cells: DataFrame) -> np.ndarray:
+    """A bounded number of rows: some that share a value, for every column, and some from anywhere."""
+    # Rows with a value whose hash is among the least come together; the hash of a row's number picks any row.
+    anywhere = F.xxhash64(F.monotonically_increasing_id())
+    rows = cells.withColumn("least", F.least(anywhere, *cells.columns)).orderBy("least").limit(SAMPLE).drop("least").collect()
+    return np.array(rows, dtype=np.int64).reshape(-1, len(cells.columns))
 
 
 def _sampled_evidence(rows: np.ndarray) -> set[int]:
@@ -94,46 +95,52 @@ def _sampled_evidence(rows: np.ndarray) -> set[int]:
     return seen
 
 
-def _key(mask: int, width: int, seed: int) -> Column:
-    """A hash of what a row holds in a set of columns."""
-    return F.xxhash64(F.lit(seed), F.lit(mask), *[F.col("cells")[i] for i in range(width) if mask >> i & 1])
+def _shared_part(sample: np.ndarray, sets: Iterable[int]) -> int:
+    """The columns that most of the given sets have in common and that are spread out, or none (0)."""
+    width = sample.shape[1]
+    shared = {part: sum(mask & part == part for mask in sets) for part in range(1, 1 << width)}
+    for part in sorted((part for part, n in shared.items() if n), key=lambda part: (-shared[part], part.bit_count())):
+        _, counts = np.unique(sample[:, [i for i in range(width) if part >> i & 1]], axis=0, return_counts=True)
+        if max(counts, default=0) <= SPREAD * len(sample):
+            return part
+    return 0
+
 
+def _orders(width: int, dealt: int, sets: Iterable[int]) -> list[list[int]]:
+    """Orders of all columns that begin with the dealt ones, so that each given set is the beginning of one of them."""
+    chains: list[list[int]] = []
+    for mask in sorted(sets, key=int.bit_count):
+        chain = next((chain for chain in chains if chain[-1] & mask == chain[-1]), None)
+        if chain is None:
+            chains.append(chain := [dealt])
+        chain.append(mask)
+    place = lambda chain, i: next((n for n, mask in enumerate(chain) if mask >> i & 1), len(chain))
+    return [sorted(range(width), key=lambda i: place(chain, i)) for chain in chains]
 
-def _in_common(groups: GroupedData, width: int) -> DataFrame:
-    """For each group, the columns in which all its rows agree."""
-    cells = [F.col("cells")[i] for i in range(width)]
-    return groups.agg(reduce(lambda a, b: a + b, [(F.min(c) == F.max(c)).cast("int") * (1 << i) for i, c in enumerate(cells)]).alias("agreed")).select("agreed")
 
+def _mask(agree: Iterable[Column]) -> Column:
+    """The columns that agree, as a bit mask."""
+    return reduce(lambda a, b: a + b, [same.cast("int") * (1 << i) for i, same in enumerate(agree)]).alias("agreed")
 
-def _agreed_in_some_groups(cells: DataFrame, width: int, sets: Sequence[int]) -> DataFrame:
-    """For each of the given sets, the columns in which rows that agree in the set all agree, from some groups of such rows.
 
-    A group takes part as a whole or not at all.
+def _agreed(cells: DataFrame, dealt: int, orders: Sequence[Sequence[int]]) -> DataFrame:
+    """The columns in which neighbours agree when the rows are sorted in each of the given orders.
+
+    All orders begin with the same columns, as many as ``dealt``. Once the rows
+    are dealt by these, they are sorted in every order where they are, and what
+    is shuffled doesn't grow with the number of orders.
     """
-    tests = F.array(*[F.struct(_key(mask, width, 1).alias("first"), _key(mask, width, 2).alias("second")) for mask in sets])
-    some = F.filter(tests, lambda test: F.pmod(test["first"], F.lit(GROUPS)) == 0)
-    return _in_common(cells.select("cells", F.explode(some).alias("test")).groupBy("test"), width)
+    names = [[cells.columns[i] for i in order] for order in orders]
+    # All orders read the same columns, so that Spark reuses the shuffle.
+    rows = cells.repartition(*names[0][:dealt])
+    sorts = [Window.partitionBy(*order[:dealt]).orderBy(*order[dealt:]) for order in names]
+    return reduce(DataFrame.unionByName, [rows.select(_mask(F.col(c) == F.lag(c).over(by) for c in cells.columns)) for by in sorts])
 
 
-def _agreed(cells: DataFrame, width: int, sets: Sequence[int], spread: Sequence[int]) -> DataFrame:
-    """For each of the given sets, the columns in which rows that agree in the set all agree.
+def _in_common(cells: DataFrame, mask: int) -> DataFrame:
+    """For each group of rows that agree in a set of columns, the columns in which all of them agree.
 
-    Rows that agree in a set agree in each column of it. So once the rows are
-    dealt by one column, every set with that column is tested where they are,
-    and what is shuffled doesn't grow with the number of sets. A column that is
-    not spread out would bring too many rows together; sets of such columns
-    alone are tested one by one, by groups that are formed before the shuffle.
+    Groups are formed before the shuffle, which suits sets with very common values.
     """
-    left, parts = list(sets), []
-    while left:
-        column = max(spread, key=lambda i: sum(mask >> i & 1 for mask in left), default=None)
-        together = [mask for mask in left if column is not None and mask >> column & 1]
-        if together:
-            # All tests read the same columns, so that Spark reuses the shuffle.
-            dealt = cells.select("cells", F.col("cells")[column].alias("dealt")).repartition("dealt")
-            parts += [_in_common(dealt.groupBy("dealt", _key(mask, width, 1), _key(mask, width, 2)), width) for mask in together]
-        else:
-            together = left
-            parts += [_in_common(cells.groupBy(_key(mask, width, 1), _key(mask, width, 2)), width) for mask in together]
-        left = [mask for mask in left if mask not in together]
-    return reduce(DataFrame.unionByName, [part.distinct() for part in parts])
+    groups = cells.groupBy(*[c for i, c in enumerate(cells.columns) if mask >> i & 1])
+    return groups.agg(_mask(F.min(c) == F.max(c) for c in cells.columns)).select("agreed")

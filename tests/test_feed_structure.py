@@ -58,6 +58,34 @@ def test_sets_with_a_common_column_are_tested_with_one_shuffle_of_the_rows(spark
         assert plan.count("REPARTITION_BY_COL") - plan.count("ReusedExchange") <= 1
 
 
+def test_few_passes_over_the_rows(spark, monkeypatch):
+    # Without a sample to speak of, most of the evidence comes from tests on the whole table.
+    monkeypatch.setattr(dependencies, "SAMPLE", 40)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # One pair of rows in a thousand differs in a column that else follows from the id.
+    rows = [(f"id{i // 2}", str(i // 2 % 9), str(i // 2 % 5 + (i % 2000 == 1)), str(i % 2), str(i // 2 % 7 + (i % 2000 == 3))) for i in range(20_000)]
+    columns = ["id", "a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    assert sorted(keys_and_dependencies(df.mapInArrow(counted, df.schema), columns), key=str) == _brute(rows, columns)
+    assert read.value <= 3 * len(rows)
+
+
+def test_common_values_nulls_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "SAMPLE", 40)
+    # A third of the ids is the same and some are missing; every seventh row comes three times.
+    rows = [(None if i % 10 == 9 else f"id{i // 2 if i % 3 else 0}", None if i % 4 else "", f"n{i % 50}", str(i % 50 // 5)) for i in range(600)]
+    rows += 2 * rows[::7]
+    columns = ["id", "flag", "number", "tens"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    assert sorted(keys_and_dependencies(df, columns), key=str) == _brute(rows, columns)
+
+
 def test_a_table_of_one_row_or_none_is_determined_by_nothing(spark):
     for rows in ([], [("x", None)]):
         got = keys_and_dependencies(spark.createDataFrame(rows, "a string, b string"), ["a", "b"])
