@@ -160,6 +160,8 @@ def test_jobs_accept_empty_feeds(spark, scratch):
     assert jobs.field_summary(spark, scratch).count() == 0
     assert jobs.fact_title_credit(spark, scratch).count() == 0
     assert jobs.top_rated_movies(spark, scratch).count() == 0
+    report = {r.table_name: r.rows for r in warehouse_refresh(spark, scratch, f"{scratch}/warehouse").collect()}
+    assert len(report) == 28 and {name for name, rows in report.items() if rows} == {"dim_year"}
 
 
 def test_narrow_types_then_cast(spark):

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from reelhouse import jobs
-from reelhouse.plans.refresh import register_published, warehouse_backfill, warehouse_refresh
+from reelhouse.plans.refresh import published_tables, register_published, warehouse_backfill, warehouse_refresh
 from reelhouse.plans.text_feeds import ingest_text_feeds
 from reelhouse.sources.schemas import FEED_COLUMNS, feed_schema
 from tests.catalogue import FEEDS, land
@@ -67,6 +67,24 @@ def test_refresh_from_text_files(spark, scratch):
     assert refresh()["bronze_title_basics"] == 8
 
 
+def test_refresh_counts_rows_without_reading_tables_again(spark, scratch, monkeypatch):
+    folder = land(spark, f"{scratch}/landed", second_load=True)
+    # Rows that come twice, and one without any value.
+    episodes = [("tt6", "tt5", "1", "1", None, None)] * 2 + [(None,) * 6]
+    spark.createDataFrame(episodes, feed_schema("title_episode")).write.mode("append").parquet(f"{folder}/title_episode_raw.parquet")
+
+    def count(df):
+        raise AssertionError("a table is read again to count its rows")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.range(0)), "count", count)
+        for _ in range(2):
+            report = warehouse_refresh(spark, folder, f"{scratch}/warehouse").collect()
+    held = {r.table_name: spark.read.parquet(r.path).count() for r in published_tables(spark, f"{scratch}/warehouse").collect()}
+    assert {r.table_name: r.rows for r in report} == held
+    assert (len(held), held["bronze_title_episode"]) == (28, 4)
+
+
 def test_backfill_takes_each_load_once(spark, scratch):
     folder = land(spark, f"{scratch}/landed", second_load=True)
     dates = [dt.date(2025, 1, 15), dt.date(2025, 2, 1), dt.date(2025, 2, 1), dt.date(2030, 1, 1)]
